@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from visitflow.functions.sqltext import parsed_id_list
 from visitflow.functions.validation import (OUTCOMES, parse_action_time, parse_day, parse_id_list,
                                             validation_outcome)
 from visitflow.schemas import ACTION_COLUMNS
@@ -74,3 +75,36 @@ def dedupe_user_actions(actions: DataFrame, observation: Observation | None = No
     if observation is not None:
         actions = actions.observe(observation, F.count(F.lit(1)).alias("input_rows"))
     return actions.dropDuplicates(ACTION_COLUMNS)
+
+
+# ---------------------------------------------------------------- reference SQL
+
+_DAY_OK = "(regexp_full_match(date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND try_strptime(date, '%Y-%m-%d') IS NOT NULL)"
+_TIME_OK = ("(regexp_full_match(action_time, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{1,2}:[0-9]{2}:[0-9]{2}') "
+            "AND try_strptime(action_time, '%Y-%m-%d %H:%M:%S') IS NOT NULL)")
+
+# Typed valid actions (the body of every action-level statement).
+TYPED_ACTIONS_SQL = f"""SELECT CAST(try_strptime(date, '%Y-%m-%d') AS DATE) AS date, user_id, session_id, page_id,
+       CAST(try_strptime(action_time, '%Y-%m-%d %H:%M:%S') AS TIMESTAMP) AS action_time,
+       NULLIF(search_keyword, '') AS search_keyword, click_category_id, click_product_id,
+       {parsed_id_list('order_category_ids')} AS order_category_ids,
+       {parsed_id_list('order_product_ids')} AS order_product_ids,
+       {parsed_id_list('pay_category_ids')} AS pay_category_ids,
+       {parsed_id_list('pay_product_ids')} AS pay_product_ids
+FROM user_visit_action
+WHERE {_DAY_OK} AND session_id IS NOT NULL AND session_id <> '' AND {_TIME_OK}"""
+
+INGEST_USER_ACTIONS_SQL = TYPED_ACTIONS_SQL
+
+ACTION_QUALITY_COUNTS_SQL = f"""WITH o AS (
+  SELECT CASE WHEN date IS NULL OR NOT {_DAY_OK} THEN 'bad_date'
+              WHEN session_id IS NULL THEN 'null_session'
+              WHEN session_id = '' THEN 'empty_session'
+              WHEN action_time IS NULL OR NOT {_TIME_OK} THEN 'bad_time'
+              ELSE 'valid' END AS outcome
+  FROM user_visit_action),
+names(outcome) AS (VALUES ('bad_date'), ('null_session'), ('empty_session'), ('bad_time'), ('valid'))
+SELECT n.outcome, CAST(count(o.outcome) AS BIGINT) AS row_count
+FROM names n LEFT JOIN o ON o.outcome = n.outcome GROUP BY n.outcome"""
+
+DEDUPE_USER_ACTIONS_SQL = f"SELECT DISTINCT * FROM ({TYPED_ACTIONS_SQL})"

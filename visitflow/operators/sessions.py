@@ -129,3 +129,17 @@ def sessions_from_partials(partials: DataFrame) -> DataFrame:
     return merged.withColumn(
         "visit_length", F.unix_seconds("end_time") - F.unix_seconds("start_time")
     ).select(*SESSION_COLUMNS)
+
+
+# ---------------------------------------------------------------- reference SQL
+# Statements over a relation ``a`` of typed actions (see ingest.TYPED_ACTIONS_SQL).
+
+SESSION_SUMMARY_OVER_A = """SELECT session_id, min(user_id) AS user_id, min(action_time) AS start_time,
+       max(action_time) AS end_time, date_diff('second', min(action_time), max(action_time)) AS visit_length,
+       count(*) AS step_length, list_sort(list_distinct(list(search_keyword))) AS search_keywords,
+       list_sort(list_distinct(list(click_category_id))) AS click_category_ids
+FROM a GROUP BY session_id"""
+
+ENRICHED_OVER_S = """SELECT s.session_id, s.user_id, s.start_time, s.end_time, s.visit_length, s.step_length,
+       s.search_keywords, s.click_category_ids, u.age, u.professional, u.city, u.sex
+FROM s JOIN user_info u ON u.user_id = s.user_id"""

@@ -230,3 +230,135 @@ class TaskBatch:
         return (joined.where(F.col("date").between(F.col("start_date"), F.col("end_date")))
                 .select("task_id", *ACTION_COLUMNS))
 
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements of the task-scoped results. ``task_ctes(selection)``
+# builds, for the tasks matching ``selection``, their in-range actions
+# (``ta``), kept sessions (``kept``) and the in-range actions of kept
+# sessions (``fa``); the statements below read those relations.
+
+def task_ctes(selection: str) -> list[tuple[str, str]]:
+    from visitflow.operators.ingest import TYPED_ACTIONS_SQL
+    from visitflow.sources.tasks import TASK_SPEC_SQL
+    return [
+        ("spec", TASK_SPEC_SQL),
+        ("sel", f"SELECT * FROM spec WHERE valid AND ({selection})"),
+        ("a", TYPED_ACTIONS_SQL),
+        ("ta", "SELECT t.task_id, t.start_date, t.end_date, a.* FROM a JOIN sel t ON a.date BETWEEN t.start_date AND t.end_date"),
+        ("ts", """SELECT task_id, session_id, min(user_id) AS user_id, min(action_time) AS start_time,
+       max(action_time) AS end_time, date_diff('second', min(action_time), max(action_time)) AS visit_length,
+       count(*) AS step_length, list_sort(list_distinct(list(search_keyword))) AS search_keywords,
+       list_sort(list_distinct(list(click_category_id))) AS click_category_ids
+FROM ta GROUP BY task_id, session_id"""),
+        ("kept", """SELECT s.task_id, s.session_id, s.user_id, s.start_time, s.end_time, s.visit_length, s.step_length,
+       s.search_keywords, s.click_category_ids, u.age, u.professional, u.city, u.sex
+FROM ts s JOIN user_info u ON u.user_id = s.user_id JOIN sel t ON t.task_id = s.task_id
+WHERE (t.start_age IS NULL OR t.end_age IS NULL OR u.age BETWEEN t.start_age AND t.end_age)
+  AND (t.professionals IS NULL OR list_contains(t.professionals, u.professional))
+  AND (t.cities IS NULL OR list_contains(t.cities, u.city))
+  AND (t.sex IS NULL OR list_contains(t.sex, u.sex))
+  AND (t.keywords IS NULL OR s.search_keywords && t.keywords)
+  AND (t.category_ids IS NULL OR s.click_category_ids && t.category_ids)"""),
+        ("fa", "SELECT ta.* FROM ta SEMI JOIN kept ON kept.task_id = ta.task_id AND kept.session_id = ta.session_id"),
+        ("t", """SELECT task_id, session_id, date, click_category_id AS category_id, 'click' AS kind FROM fa
+WHERE click_category_id IS NOT NULL
+UNION ALL SELECT task_id, session_id, date, unnest(order_category_ids), 'order' FROM fa
+UNION ALL SELECT task_id, session_id, date, unnest(pay_category_ids), 'pay' FROM fa"""),
+        ("act", """SELECT task_id, category_id, count(*) FILTER (WHERE kind = 'click') AS click_count,
+       count(*) FILTER (WHERE kind = 'order') AS order_count, count(*) FILTER (WHERE kind = 'pay') AS pay_count
+FROM t GROUP BY task_id, category_id"""),
+        ("ranked", """SELECT *, CAST(row_number() OVER (PARTITION BY task_id
+       ORDER BY click_count DESC, order_count DESC, pay_count DESC, category_id) AS INTEGER) AS rank FROM act"""),
+        ("clicks", """SELECT task_id, click_category_id AS category_id, session_id, count(*) AS click_count
+FROM fa WHERE click_category_id IS NOT NULL GROUP BY ALL"""),
+        ("topcat", "SELECT * FROM ranked WHERE rank <= 10"),
+        ("topsess", """SELECT task_id, category_id, session_id, click_count FROM (
+  SELECT c.*, row_number() OVER (PARTITION BY c.task_id, c.category_id ORDER BY c.click_count DESC, c.session_id) AS rn
+  FROM clicks c SEMI JOIN topcat ON topcat.task_id = c.task_id AND topcat.category_id = c.category_id) WHERE rn <= 10"""),
+    ]
+
+
+def _task_sql(selection: str, body: str, extra: list[tuple[str, str]] | None = None) -> str:
+    from visitflow.functions.sqltext import with_ctes
+    return with_ctes(task_ctes(selection) + (extra or []), body)
+
+
+def _sample_extra() -> list[tuple[str, str]]:
+    from visitflow.operators.reference_sql import sample_ctes
+    return sample_ctes("kept", "task_id")
+
+
+def _stats_body(tasks_relation: str) -> str:
+    from visitflow.operators.reference_sql import BUCKET_COUNTS, bucket_share_columns
+    return (f"""SELECT r.task_id, coalesce(c.session_count, 0) AS session_count, {bucket_share_columns('c.session_count')}
+FROM {tasks_relation} r LEFT JOIN (SELECT task_id, count(*) AS session_count, {BUCKET_COUNTS} FROM kept GROUP BY task_id) c
+ON c.task_id = r.task_id""")
+
+
+_TASK2 = "task_id = 2"
+_RUNNABLE = "task_type = 'session_analysis'"
+_ACTION_COLS = ("date, user_id, session_id, page_id, action_time, search_keyword, click_category_id, "
+                "click_product_id, order_category_ids, order_product_ids, pay_category_ids, pay_product_ids")
+_DETAIL_COLS = _ACTION_COLS.replace("date, ", "", 1)
+_KEPT_COLS = ("session_id, user_id, start_time, end_time, visit_length, step_length, search_keywords, "
+              "click_category_ids, age, professional, city, sex")
+_SAMPLE_ROWS = """SELECT task_id, session_id, strftime(start_time, '%Y-%m-%d %H:%M:%S') AS start_time,
+       CASE WHEN len(search_keywords) > 0 THEN array_to_string(search_keywords, ',') END AS search_keywords,
+       CASE WHEN len(click_category_ids) > 0 THEN array_to_string(click_category_ids, ',') END AS click_category_ids
+FROM drawn"""
+_DETAIL_BODY = f"""SELECT fa.task_id, ids.origin, {', '.join('fa.' + c.strip() for c in _DETAIL_COLS.split(','))}
+FROM fa JOIN (SELECT DISTINCT task_id, session_id, 'sample' AS origin FROM drawn
+              UNION SELECT DISTINCT task_id, session_id, 'top' FROM topsess) ids
+  ON ids.task_id = fa.task_id AND ids.session_id = fa.session_id"""
+
+FILTER_SESSIONS_SQL = _task_sql(_TASK2, f"SELECT {_KEPT_COLS} FROM kept")
+FILTERED_SESSION_ACTIONS_SQL = _task_sql(_TASK2, f"SELECT {_ACTION_COLS} FROM fa")
+TOUCHED_CATEGORIES_SQL = _task_sql(_TASK2, "SELECT DISTINCT category_id FROM t")
+CATEGORY_CLICK_COUNTS_SQL = _task_sql(_TASK2, "SELECT category_id, count(*) AS click_count FROM t WHERE kind = 'click' GROUP BY 1")
+CATEGORY_ORDER_COUNTS_SQL = _task_sql(_TASK2, "SELECT category_id, count(*) AS order_count FROM t WHERE kind = 'order' GROUP BY 1")
+CATEGORY_PAY_COUNTS_SQL = _task_sql(_TASK2, "SELECT category_id, count(*) AS pay_count FROM t WHERE kind = 'pay' GROUP BY 1")
+CATEGORY_ACTIVITY_SQL = _task_sql(_TASK2, "SELECT category_id, click_count, order_count, pay_count FROM act")
+RANK_CATEGORIES_SQL = _task_sql(_TASK2, "SELECT category_id, click_count, order_count, pay_count, rank FROM ranked")
+SESSION_CATEGORY_CLICKS_SQL = _task_sql(_TASK2, "SELECT category_id, session_id, click_count FROM clicks")
+TOP_SESSIONS_PER_CATEGORY_SQL = _task_sql(_TASK2, """SELECT category_id, session_id, click_count FROM (
+  SELECT *, row_number() OVER (PARTITION BY category_id ORDER BY click_count DESC, session_id) AS rn FROM clicks)
+WHERE rn <= 10""")
+TOP_CATEGORY_SESSION_CLICKS_SQL = _task_sql(_TASK2, """SELECT c.category_id, c.session_id, c.click_count
+FROM clicks c SEMI JOIN topcat ON topcat.category_id = c.category_id""")
+TOP_SESSION_ACTIONS_SQL = _task_sql(_TASK2, f"SELECT {_ACTION_COLS} FROM fa SEMI JOIN topsess USING (session_id)")
+
+
+def _histogram(measure: str) -> str:
+    from visitflow.operators.reference_sql import BUCKET_TABLE
+    col = "visit_length" if measure == "duration" else "step_length"
+    return _task_sql(_TASK2, f"""SELECT b.bucket, count(kept.session_id) AS session_count
+FROM b LEFT JOIN kept ON kept.{col} >= b.lo AND (b.hi IS NULL OR kept.{col} <= b.hi)
+WHERE b.measure = '{measure}' GROUP BY b.bucket""", [("b", BUCKET_TABLE)])
+
+
+VISIT_LENGTH_HISTOGRAM_SQL = _histogram("duration")
+STEP_LENGTH_HISTOGRAM_SQL = _histogram("steps")
+SESSIONS_PER_HOUR_SQL = _task_sql(_TASK2, """SELECT CAST(start_time AS DATE) AS day, CAST(hour(start_time) AS INTEGER) AS hour,
+       count(*) AS session_count FROM kept GROUP BY 1, 2""")
+HOURLY_SAMPLE_QUOTA_SQL = _task_sql(_TASK2, """SELECT day, CAST(hour AS INTEGER) AS hour, hour_count, day_count, per_day,
+       quota FROM quota""", _sample_extra())
+SAMPLED_SESSION_ACTIONS_SQL = _task_sql(_TASK2, f"SELECT {_ACTION_COLS} FROM fa SEMI JOIN drawn USING (session_id)",
+                                        _sample_extra())
+
+SESSION_STATS_REPORT_SQL = _task_sql(_TASK2, _stats_body("sel"))
+RUN_SESSION_TASK_SQL = SESSION_STATS_REPORT_SQL
+SESSION_SAMPLE_REPORT_SQL = _task_sql(_TASK2, _SAMPLE_ROWS, _sample_extra())
+SESSION_DETAIL_REPORT_SQL = _task_sql(_TASK2, _DETAIL_BODY, _sample_extra())
+TOP_CATEGORIES_REPORT_SQL = _task_sql(_TASK2, "SELECT task_id, category_id, click_count, order_count, pay_count FROM topcat")
+TOP_SESSIONS_REPORT_SQL = _task_sql(_TASK2, "SELECT task_id, category_id, session_id, click_count FROM topsess")
+
+SESSION_STATS_ALL_TASKS_SQL = _task_sql(_RUNNABLE, _stats_body("sel"))
+TOP_CATEGORIES_ALL_TASKS_SQL = _task_sql(_RUNNABLE, "SELECT task_id, rank, category_id, click_count, order_count, pay_count FROM topcat")
+SESSION_SAMPLE_ALL_TASKS_SQL = _task_sql(_RUNNABLE, _SAMPLE_ROWS, _sample_extra())
+TOP_SESSIONS_ALL_TASKS_SQL = _task_sql(_RUNNABLE, "SELECT task_id, category_id, session_id, click_count FROM topsess")
+RUN_ALL_SESSION_TASKS_SQL = _task_sql(_RUNNABLE, """SELECT s.task_id,
+       CASE WHEN s.task_type IS DISTINCT FROM 'session_analysis' THEN 'skipped'
+            WHEN NOT s.valid THEN 'invalid' ELSE 'done' END AS status,
+       CASE WHEN s.valid AND s.task_type = 'session_analysis' THEN coalesce(c.n, 0) END AS session_count
+FROM spec s LEFT JOIN (SELECT task_id, count(*) AS n FROM kept GROUP BY task_id) c ON c.task_id = s.task_id""")

@@ -129,3 +129,59 @@ def task_spec(tasks: DataFrame, task_id: int) -> TaskSpec:
     if not spec.valid:
         raise InvalidTaskError(f"task {task_id} has no valid date range or unreadable parameters")
     return spec
+
+
+# ---------------------------------------------------------------- reference SQL
+
+def _sql_choices(key: str) -> str:
+    arr = f"CAST(json_extract(js, '$.{key}') AS VARCHAR[])"
+    pieces = f"list_sort(list_distinct(list_filter(flatten(list_transform({arr}, lambda v: string_split(v, ','))), lambda p: p <> '')))"
+    return f"CASE WHEN len({pieces}) > 0 THEN {pieces} END"
+
+
+def _sql_id_choices(key: str) -> str:
+    arr = f"CAST(json_extract(js, '$.{key}') AS VARCHAR[])"
+    ids = (f"list_sort(list_distinct(list_filter(list_transform(list_filter(flatten(list_transform({arr}, "
+           f"lambda v: string_split(v, ','))), lambda p: regexp_full_match(p, '[+-]?[0-9]+')), "
+           f"lambda p: TRY_CAST(p AS BIGINT)), lambda v: v IS NOT NULL)))")
+    return f"CASE WHEN len({ids}) > 0 THEN {ids} END"
+
+
+def _sql_day(expr: str) -> str:
+    return (f"CASE WHEN regexp_full_match({expr}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') "
+            f"THEN CAST(try_strptime({expr}, '%Y-%m-%d') AS DATE) END")
+
+
+def _sql_int(expr: str) -> str:
+    return f"CASE WHEN regexp_full_match({expr}, '[+-]?[0-9]+') THEN TRY_CAST({expr} AS INTEGER) END"
+
+
+_END_AGE = ("CASE WHEN json_exists(js, '$.endAge') THEN json_extract_string(js, '$.endAge[0]') "
+            "ELSE json_extract_string(js, '$.endage[0]') END")
+
+# Parsed task specs, one row per task (single-quoted JSON accepted).
+TASK_SPEC_SQL = f"""WITH j AS (
+  SELECT task_id, task_type,
+         CASE WHEN json_valid(task_param) AND json_type(task_param) = 'OBJECT' THEN task_param
+              WHEN json_valid(replace(task_param, '''', '"')) AND json_type(replace(task_param, '''', '"')) = 'OBJECT'
+                THEN replace(task_param, '''', '"') END AS js
+  FROM task),
+p AS (
+  SELECT task_id, task_type, js,
+         {_sql_day("json_extract_string(js, '$.startDate[0]')")} AS sd,
+         {_sql_day("json_extract_string(js, '$.endDate[0]')")} AS ed
+  FROM j),
+v AS (SELECT *, coalesce(js IS NOT NULL AND sd IS NOT NULL AND ed IS NOT NULL, false) AS valid FROM p)
+SELECT task_id, task_type, valid,
+       CASE WHEN valid THEN sd END AS start_date,
+       CASE WHEN valid THEN ed END AS end_date,
+       CASE WHEN valid THEN {_sql_int("json_extract_string(js, '$.startAge[0]')")} END AS start_age,
+       CASE WHEN valid THEN {_sql_int(_END_AGE)} END AS end_age,
+       CASE WHEN valid THEN {_sql_choices('professionals')} END AS professionals,
+       CASE WHEN valid THEN {_sql_choices('cities')} END AS cities,
+       CASE WHEN valid THEN {_sql_choices('sex')} END AS sex,
+       CASE WHEN valid THEN {_sql_choices('keywords')} END AS keywords,
+       CASE WHEN valid THEN {_sql_id_choices('categoryIds')} END AS category_ids
+FROM v"""
+
+LOAD_TASK_SPEC_SQL = TASK_SPEC_SQL
