@@ -94,3 +94,33 @@ def test_touches_keep_repeats(spark):
     actions = ingest.typed_actions(spark.createDataFrame(rows, RAW_ACTION_SCHEMA))
     got = sorted((r.category_id, r.kind) for r in categories.explode_category_touches(actions).collect())
     assert got == [(4, "click"), (4, "order"), (4, "order"), (5, "order")]
+
+
+def test_cheap_guards_equal_the_written_form(spark):
+    # Made-up near-miss texts around the two accepted forms.
+    import random
+
+    from visitflow.functions.validation import ACTION_TIME_PATTERN, DATE_PATTERN, parse_day
+
+    rng = random.Random(5)
+    alphabet = "0123456789-: T/+."
+    base = ["2026-03-02 7:03:21", "2026-03-02 07:03:21", "2026-02-28", "2026-03-02 23:59:59"]
+    texts = []
+    for _ in range(3000):
+        t = list(rng.choice(base))
+        for _ in range(rng.randint(0, 2)):
+            op, i = rng.randint(0, 2), rng.randrange(len(t) + 1)
+            if op == 0:
+                t.insert(i, rng.choice(alphabet))
+            elif op == 1 and i < len(t):
+                del t[i]
+            elif i < len(t):
+                t[i] = rng.choice(alphabet)
+        texts.append("".join(t))
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    strict_time = F.when(F.col("t").rlike(ACTION_TIME_PATTERN),
+                         F.try_to_timestamp(F.col("t"), F.lit("yyyy-MM-dd H:mm:ss")))
+    strict_day = F.when(F.col("t").rlike(DATE_PATTERN), F.try_to_date(F.col("t"), "yyyy-MM-dd"))
+    checked = df.select(parse_action_time(F.col("t")).eqNullSafe(strict_time).alias("a"),
+                        parse_day(F.col("t")).eqNullSafe(strict_day).alias("b"))
+    assert checked.where(~F.col("a") | ~F.col("b")).count() == 0

@@ -16,26 +16,37 @@ OUTCOMES = ["bad_date", "null_session", "empty_session", "bad_time", "valid"]
 
 
 def parse_day(text: Column) -> Column:
-    """``yyyy-MM-dd`` text to a date; NULL unless it is a real calendar date."""
-    return F.when(text.rlike(DATE_PATTERN), F.try_to_date(text, "yyyy-MM-dd"))
+    """``yyyy-MM-dd`` text to a date; NULL unless it is a real calendar date.
+
+    The strict parser accepts only four-digit years, two-digit months and
+    days and nothing around them, so with the length fixed at ten characters
+    it admits exactly the texts matching ``DATE_PATTERN``, for less than a
+    regular expression costs per row.
+    """
+    return F.when(F.length(text) == 10, F.try_to_date(text, "yyyy-MM-dd"))
 
 
-def parse_action_time(text: Column) -> Column:
+def parse_action_time(text: Column, session_is_utc: bool = False) -> Column:
     """``yyyy-MM-dd H:mm:ss`` wall-clock text to a timestamp read as UTC.
 
-    The explicit ``+0000`` offset makes the instant independent of the session
-    time zone; invalid calendar values (Feb 30, hour 24, second 60) give NULL.
+    The strict parser with the length held to 18 or 19 characters admits
+    exactly the texts matching ``ACTION_TIME_PATTERN`` that are real calendar
+    times (Feb 30, hour 24 and second 60 give NULL). Unless the session time
+    zone is known to be UTC, an explicit ``+0000`` offset pins the instant.
     """
-    return F.when(text.rlike(ACTION_TIME_PATTERN),
-                  F.try_to_timestamp(F.concat(text, F.lit(" +0000")), F.lit("yyyy-MM-dd H:mm:ss Z")))
+    if session_is_utc:
+        parsed = F.try_to_timestamp(text, F.lit("yyyy-MM-dd H:mm:ss"))
+    else:
+        parsed = F.try_to_timestamp(F.concat(text, F.lit(" +0000")), F.lit("yyyy-MM-dd H:mm:ss Z"))
+    return F.when(F.length(text).between(18, 19), parsed)
 
 
-def validation_outcome(date: Column, session_id: Column, action_time: Column) -> Column:
+def validation_outcome(date: Column, session_id: Column, action_time: Column, session_is_utc: bool = False) -> Column:
     """First failing check of a raw row, in precedence order, else ``valid``."""
     return (F.when(parse_day(date).isNull(), F.lit("bad_date"))
             .when(session_id.isNull(), F.lit("null_session"))
             .when(session_id == F.lit(""), F.lit("empty_session"))
-            .when(parse_action_time(action_time).isNull(), F.lit("bad_time"))
+            .when(parse_action_time(action_time, session_is_utc).isNull(), F.lit("bad_time"))
             .otherwise(F.lit("valid")))
 
 

@@ -11,19 +11,24 @@ from visitflow.functions.validation import (OUTCOMES, parse_action_time, parse_d
 from visitflow.schemas import ACTION_COLUMNS
 
 
+def _utc(df: DataFrame) -> bool:
+    return df.sparkSession.conf.get("spark.sql.session.timeZone", None) == "UTC"
+
+
 def with_outcome(raw: DataFrame) -> DataFrame:
     """Raw rows plus ``outcome``: the first failed check, or ``valid``."""
-    return raw.withColumn("outcome", validation_outcome(F.col("date"), F.col("session_id"), F.col("action_time")))
+    return raw.withColumn("outcome", validation_outcome(F.col("date"), F.col("session_id"), F.col("action_time"),
+                                                        _utc(raw)))
 
 
-def typed_columns() -> list:
+def typed_columns(session_is_utc: bool = False) -> list:
     """Typed projections of the raw columns, in the canonical action order."""
     return [
         parse_day(F.col("date")).alias("date"),
         F.col("user_id"),
         F.col("session_id"),
         F.col("page_id"),
-        parse_action_time(F.col("action_time")).alias("action_time"),
+        parse_action_time(F.col("action_time"), session_is_utc).alias("action_time"),
         F.nullif(F.col("search_keyword"), F.lit("")).alias("search_keyword"),
         F.col("click_category_id"),
         F.col("click_product_id"),
@@ -42,7 +47,7 @@ def typed_actions(raw: DataFrame) -> DataFrame:
     H:mm:ss`` time. Times are read as UTC; an empty keyword becomes NULL; id
     lists are parsed by :func:`parse_id_list`.
     """
-    typed = raw.select(*typed_columns())
+    typed = raw.select(*typed_columns(_utc(raw)))
     return typed.where(F.col("date").isNotNull() & F.col("session_id").isNotNull()
                        & (F.col("session_id") != F.lit("")) & F.col("action_time").isNotNull())
 

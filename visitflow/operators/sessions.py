@@ -116,9 +116,9 @@ def merge_set(col: str):
     return F.array_sort(F.array_distinct(F.flatten(F.collect_list(col))))
 
 
-def sessions_from_partials(partials: DataFrame) -> DataFrame:
-    """Session summaries from partial summaries (min, max, sum and set union)."""
-    merged = partials.groupBy("session_id").agg(
+def sessions_from_partials(partials: DataFrame, by: list[str] | tuple = ()) -> DataFrame:
+    """Session summaries from partial summaries (min, max, sum and set union), per ``by`` group."""
+    merged = partials.groupBy(*by, "session_id").agg(
         F.min("user_id").alias("user_id"),
         F.min("start_time").alias("start_time"),
         F.max("end_time").alias("end_time"),
@@ -128,7 +128,7 @@ def sessions_from_partials(partials: DataFrame) -> DataFrame:
     )
     return merged.withColumn(
         "visit_length", F.unix_seconds("end_time") - F.unix_seconds("start_time")
-    ).select(*SESSION_COLUMNS)
+    ).select(*by, *SESSION_COLUMNS)
 
 
 # ---------------------------------------------------------------- reference SQL

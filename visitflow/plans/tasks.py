@@ -19,27 +19,28 @@ per-task ranking and sampling are windows partitioned by task.
 from __future__ import annotations
 
 import datetime as dt
-from collections import defaultdict
-from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from visitflow.functions.buckets import BUCKET_LABELS
 from visitflow.operators.categories import explode_category_touches, kind_count_columns, ranking_order
-from visitflow.operators.filters import filter_sessions
+from visitflow.operators.filters import filter_sessions, task_condition
 from visitflow.operators.sampling import stratified_session_sample
 from visitflow.operators.scans import scan_actions_by_date
 from visitflow.operators.sessions import (daily_session_partials, enrich_sessions, session_summary,
                                           sessions_from_partials)
 from visitflow.operators.stats import bucket_stats
 from visitflow.plans.materialize import materialize
-from visitflow.schemas import ACTION_COLUMNS, DETAIL_COLUMNS, ENRICHED_SESSION_COLUMNS
+from visitflow.schemas import ACTION_COLUMNS, DETAIL_COLUMNS, ENRICHED_SESSION_COLUMNS, USER_ATTRIBUTES
 from visitflow.sources.tasks import TaskSpec
 
 # Id sets joined back to the log (sampled and top sessions) hold at most
 # tasks * (n + k * k) rows; below this bound they are broadcast.
 BROADCAST_ID_ROWS = 1_000_000
+# The (range, day) table holds one row per day of each task's range; below
+# this many rows it is broadcast.
+BROADCAST_RANGE_DAYS = 1_000_000
 
 
 # ---------------------------------------------------------------- one task
@@ -108,32 +109,49 @@ class TaskBatch:
             self._cache[name] = materialize(build(), f"{self.work}/{name}")
         return self._cache[name]
 
-    def partials(self) -> DataFrame:
-        return self._once("session_partials", lambda: daily_session_partials(self.actions))
-
     def kept_sessions(self) -> DataFrame:
-        """``task_id`` plus the enriched columns of every session each task keeps."""
+        """``task_id`` plus the enriched columns of every session each task keeps.
+
+        The plan has the same shape for any number of tasks. Sessions are
+        summarised once per distinct date range: straight from the log when
+        there is one range, else from per-(session, day) partial summaries
+        joined to a small (range, day) table and merged by (range, session).
+        After one user join, every session carries the ids of the tasks whose
+        range and conditions it meets (conditions are literals, evaluated in
+        one projection) and is exploded into one row per such task.
+        """
         def build():
-            partials = self.partials()
-            by_range: dict[tuple, list[TaskSpec]] = defaultdict(list)
+            ranges = sorted({(s.start_date, s.end_date) for s in self.specs})
+            range_id = {r: i for i, r in enumerate(ranges)}
+            if len(ranges) == 1:
+                start, end = ranges[0]
+                summaries = session_summary(scan_actions_by_date(self.actions, start, end)) \
+                    .withColumn("range_id", F.lit(0))
+            else:
+                range_days = self.spark.createDataFrame(
+                    [(i, a, b) for (a, b), i in range_id.items() if a <= b],
+                    "range_id int, start_date date, end_date date"
+                ).select("range_id", F.explode(F.sequence("start_date", "end_date")).alias("date"))
+                if sum(_days(s) for s in self.specs) <= BROADCAST_RANGE_DAYS:
+                    range_days = F.broadcast(range_days)  # one row per day of each distinct range
+                partials = daily_session_partials(self.actions).join(range_days, "date")
+                summaries = sessions_from_partials(partials, ["range_id"])
+            enriched = summaries.join(self.users.select("user_id", *USER_ATTRIBUTES), "user_id")
+            matches = []
             for s in self.specs:
-                by_range[(s.start_date, s.end_date)].append(s)
-            parts = []
-            for (start, end), group in sorted(by_range.items(), key=lambda kv: kv[0]):
-                in_range = partials.where(F.col("date").between(F.lit(start), F.lit(end)))
-                enriched = enrich_sessions(sessions_from_partials(in_range), self.users)
-                for s in group:
-                    kept = filter_sessions(enriched, s)
-                    parts.append(kept.select(F.lit(s.task_id).cast("long").alias("task_id"),
-                                             *ENRICHED_SESSION_COLUMNS))
-            return reduce(DataFrame.unionByName, parts)
+                cond = F.col("range_id") == F.lit(range_id[(s.start_date, s.end_date)])
+                task_cond = task_condition(s)
+                if task_cond is not None:
+                    cond = cond & F.coalesce(task_cond, F.lit(False))
+                matches.append(F.when(cond, F.lit(s.task_id).cast("long")))
+            tasks = F.array_compact(F.array(*matches))
+            return enriched.select(F.explode(tasks).alias("task_id"), *ENRICHED_SESSION_COLUMNS)
         return self._once("kept_sessions", build)
 
     def daily_touches(self) -> DataFrame:
         """Click, order and pay mentions per (log day, session, category)."""
-        return self._once("daily_touches", lambda: (
-            explode_category_touches(self.actions, "date")
-            .groupBy("date", "session_id", "category_id").agg(*kind_count_columns())))
+        return (explode_category_touches(self.actions, "date")
+                .groupBy("date", "session_id", "category_id").agg(*kind_count_columns()))
 
     def task_touches(self) -> DataFrame:
         """Mentions per (task, category, session) over the task's kept sessions and range."""
