@@ -124,3 +124,14 @@ def test_cheap_guards_equal_the_written_form(spark):
     checked = df.select(parse_action_time(F.col("t")).eqNullSafe(strict_time).alias("a"),
                         parse_day(F.col("t")).eqNullSafe(strict_day).alias("b"))
     assert checked.where(~F.col("a") | ~F.col("b")).count() == 0
+
+
+def test_catalog_tables_read_like_files(spark, sf001):
+    from visitflow.sources.tables import catalog_source, read_raw_actions, scan_users
+
+    spark.read.parquet(f"{sf001}/user_info.parquet").createOrReplaceTempView("users_view")
+    spark.read.parquet(f"{sf001}/user_visit_action.parquet").createOrReplaceTempView("log_view")
+    assert catalog_source(spark, "users_view").count() == scan_users(spark, "users_view").count()
+    by_name = read_raw_actions(spark, "log_view", "2026-03-09", "2026-03-09").count()
+    by_path = read_raw_actions(spark, f"{sf001}/user_visit_action.parquet", "2026-03-09", "2026-03-09").count()
+    assert by_name == by_path > 0

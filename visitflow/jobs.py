@@ -32,6 +32,8 @@ from visitflow.sources.tables import scan_users as read_users
 from visitflow.sources.tasks import TaskSpec, task_spec, task_specs
 from visitflow.streaming import jobs as stream
 
+log = logging.getLogger(__name__)
+
 DEFAULT_TASK = 2
 DEFAULT_SEED = 0
 
@@ -88,7 +90,14 @@ def _batch(spark, data_dir, specs: list[TaskSpec], n=100, k=10, seed=DEFAULT_SEE
 
 
 def _session_tasks(spark, data_dir) -> list[TaskSpec]:
-    return [s for s in task_specs(tasks(spark, data_dir)) if s.valid and s.is_session_task]
+    """Valid session-analysis tasks; the others are reported and left out."""
+    specs = task_specs(tasks(spark, data_dir))
+    for s in specs:
+        if not s.is_session_task:
+            log.info("task %s skipped: type %s is not %s", s.task_id, s.task_type, "session_analysis")
+        elif not s.valid:
+            log.info("task %s skipped: no valid date range or unreadable parameters", s.task_id)
+    return [s for s in specs if s.valid and s.is_session_task]
 
 
 # ------------------------------------------------------------------ ingestion and quality
@@ -107,7 +116,10 @@ def ingest_user_actions(spark: SparkSession, data_dir: str, output: str | None =
         F.count_if(F.col("outcome") != "valid").alias("quarantined"))
     ingest.typed_actions(checked.drop("outcome")).write.mode("overwrite").partitionBy("date").parquet(f"{out}/actions")
     ingest.quarantined_actions(raw).write.mode("overwrite").parquet(f"{out}/quarantine")
-    logging.getLogger(__name__).info("ingest counts: %s", obs.get)
+    counts = obs.get
+    log.info("ingest: %s rows read, %s valid, %s quarantined", counts["read"], counts["valid"], counts["quarantined"])
+    spark.createDataFrame([(counts["read"], counts["valid"], counts["quarantined"])],
+                          "read bigint, valid bigint, quarantined bigint").write.mode("overwrite").parquet(f"{out}/counts")
     return spark.read.parquet(f"{out}/actions").select(*ACTION_COLUMNS)
 
 
@@ -115,8 +127,16 @@ def action_quality_counts(spark, data_dir):
     return ingest.action_quality_counts(raw_actions(spark, data_dir))
 
 
-def dedupe_user_actions(spark, data_dir):
-    return ingest.dedupe_user_actions(actions(spark, data_dir))
+def dedupe_user_actions(spark, data_dir, output: str | None = None):
+    """Distinct typed actions, written once; the number of removed copies is logged and stored."""
+    out = output or work_dir(spark, "dedupe", key=data_dir)
+    obs = Observation("dedupe")
+    ingest.dedupe_user_actions(actions(spark, data_dir), obs).write.mode("overwrite").parquet(f"{out}/actions")
+    kept = spark.read.parquet(f"{out}/actions").select(*ACTION_COLUMNS)
+    removed = obs.get["input_rows"] - kept.count()
+    log.info("dedupe: %s repeated copies removed", removed)
+    spark.createDataFrame([(removed,)], "removed_copies bigint").write.mode("overwrite").parquet(f"{out}/counts")
+    return kept
 
 
 def load_task_spec(spark, data_dir):

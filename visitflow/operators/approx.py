@@ -9,8 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Relative standard deviation of the distinct-count sketches (HyperLogLog++).
-DISTINCT_RSD = 0.01
+# Distinct counts use theta sketches with 2^14 nominal entries: exact up to
+# 16,384 distinct values per group (so small groups carry no error at all),
+# and about 0.8% relative standard error above that.
+THETA_LG_NOM_ENTRIES = 14
 # Quantile sketch accuracy: rank error is about 1/accuracy of the group size.
 QUANTILE_ACCURACY = 10_000
 # Items tracked by the frequent-items sketch; count error is a few parts per
@@ -27,17 +29,23 @@ def approx_visit_length_quantiles(sessions: DataFrame) -> DataFrame:
                                                    for i, name in enumerate(["p50", "p90", "p99"])])
 
 
+def approx_distinct(col: str):
+    """Estimated distinct non-null values of ``col`` (0 when there are none)."""
+    estimate = F.theta_sketch_estimate(F.theta_sketch_agg(col, THETA_LG_NOM_ENTRIES))
+    return F.coalesce(estimate, F.lit(0)).cast("double")
+
+
 def approx_distinct_users_per_category(clicks: DataFrame) -> DataFrame:
     """Per clicked category, the estimated distinct non-null users who clicked it."""
     return (clicks.groupBy(F.col("click_category_id").alias("category_id"))
-            .agg(F.approx_count_distinct("user_id", DISTINCT_RSD).cast("double").alias("approx_users")))
+            .agg(approx_distinct("user_id").alias("approx_users")))
 
 
 def approx_daily_active_users(actions: DataFrame) -> DataFrame:
     """Per log day, estimated distinct users and sessions."""
     return actions.groupBy("date").agg(
-        F.approx_count_distinct("user_id", DISTINCT_RSD).cast("double").alias("approx_users"),
-        F.approx_count_distinct("session_id", DISTINCT_RSD).cast("double").alias("approx_sessions"),
+        approx_distinct("user_id").alias("approx_users"),
+        approx_distinct("session_id").alias("approx_sessions"),
     )
 
 

@@ -52,3 +52,15 @@ def scan_users(spark: SparkSession, source: str) -> DataFrame:
 def read_tasks(spark: SparkSession, source: str) -> DataFrame:
     """The task queue (one row per analysis request)."""
     return _read(spark, source, TASK_SCHEMA)
+
+
+def catalog_source(spark: SparkSession, name: str) -> DataFrame:
+    """A metastore table or temporary view by name (production runs keep the log in the catalog)."""
+    return spark.table(name)
+
+
+def read_tasks_jdbc(spark: SparkSession, url: str, table: str = TASK_TABLE,
+                    properties: dict | None = None) -> DataFrame:
+    """The task queue from a relational database, with the declared column types."""
+    df = spark.read.jdbc(url, table, properties=dict(properties or {}))
+    return df.select(*[F.col(f.name).cast(f.dataType) for f in TASK_SCHEMA.fields])
