@@ -80,3 +80,10 @@ def test_invalid_task_fails_before_writing(spark, golden):
         jobs.run_session_task(spark, golden, task_id=4)
     with pytest.raises(InvalidTaskError):
         jobs.run_session_task(spark, golden, task_id=99)
+
+
+def test_empty_results_are_written_and_read_back(spark, golden):
+    assert jobs.top_categories_report(spark, golden, task_id=5).count() == 0
+    assert jobs.session_sample_report(spark, golden, task_id=5).count() == 0
+    assert jobs.top_sessions_report(spark, golden, task_id=5).count() == 0
+    assert jobs.session_detail_report(spark, golden, task_id=5).count() == 0

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from visitflow.operators.scans import scan_actions_by_date
 from visitflow.operators.sessions import daily_session_partials
 from visitflow.schemas import SESSION_COLUMNS
+from visitflow.session import shared_root
 from visitflow.sinks.results import path_exists
 
 STORED_COLUMNS = ["session_id", "user_id", "start_time", "end_time", "step_length", "search_keywords",
@@ -56,6 +57,7 @@ def merge_day(actions: DataFrame, base: str, day: dt.date) -> bool:
     Returns False when the day had already been merged.
     """
     spark = actions.sparkSession
+    shared_root(spark)  # the merge checkpoints into the shared folder
     if day in merged_days(spark, base):
         return False
     new = (daily_session_partials(scan_actions_by_date(actions, day, day)).drop("date")
