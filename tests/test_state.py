@@ -71,3 +71,23 @@ def test_report_rerun_replaces_rows(spark, sf001):
     assert first == again and len(again) == 1
     target = jobs._target(spark, sf001)
     assert read_task_rows(spark, SESSION_AGGR_STAT, ParquetTarget(target.base), [2]).count() == 1
+
+
+def test_session_stream_compaction_keeps_latest_versions(spark, sf001, tmp_path):
+    raw = spark.read.schema(RAW_ACTION_SCHEMA).parquet(f"{sf001}/user_visit_action.parquet")
+    inbox = str(tmp_path / "inbox")
+    days = ["2026-03-10", "2026-03-11", "2026-03-12"]
+    for i, d in enumerate(days):
+        raw.where(F.col("date") == d).coalesce(1).write.parquet(f"{inbox}/p{i}")
+    os.makedirs(f"{inbox}/flat", exist_ok=True)
+    out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
+    for i in range(len(days)):
+        for f in os.listdir(f"{inbox}/p{i}"):
+            if f.endswith(".parquet"):
+                os.rename(f"{inbox}/p{i}/{f}", f"{inbox}/flat/{i}-{f}")
+        stream.await_all(stream.start_session_summary(stream.read_action_stream(spark, f"{inbox}/flat"), out, ck,
+                                                      compact_every=1))
+    assert os.path.isdir(f"{out}/compacted")
+    got = sorted(spark_rows(stream.read_session_summary(spark, out)), key=repr)
+    batch = ingest.typed_actions(raw.where(F.col("date").isin(days)))
+    assert got == sorted(spark_rows(sessions.session_summary(batch)), key=repr)

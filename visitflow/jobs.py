@@ -490,6 +490,6 @@ def stream_top_categories(spark, data_dir, k=10):
 
 
 def stream_session_summary(spark, data_dir):
-    out, ck = _stream_dirs(spark, data_dir, "session-summary")
+    out, ck = _stream_dirs(spark, data_dir, "session-changelog")
     stream.await_all(stream.start_session_summary(_action_stream(spark, data_dir), out, ck))
     return stream.read_session_summary(spark, out)

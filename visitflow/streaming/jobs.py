@@ -101,11 +101,15 @@ def start_top_categories(raw_stream: DataFrame, output: str, checkpoint: str, k:
                     .option("checkpointLocation", checkpoint), once).start()
 
 
-def start_session_summary(raw_stream: DataFrame, output: str, checkpoint: str, once: bool = True) -> StreamingQuery:
+def start_session_summary(raw_stream: DataFrame, output: str, checkpoint: str, once: bool = True,
+                          compact_every: int = 50) -> StreamingQuery:
     """Per-session summaries; each micro-batch appends the sessions it changed.
 
-    Rows go to ``output/batch=<id>``, overwritten if the batch is replayed
-    after a failure, so every batch is written exactly once.
+    Changed rows go to ``output/changes/batch=<id>``, overwritten if the batch
+    is replayed after a failure, so every batch is written exactly once.
+    Every ``compact_every`` batches the latest version of each session is
+    written to ``output/compacted/upto=<id>``, so readers merge one compacted
+    table and the few batches after it instead of the whole changelog.
     """
     spark = raw_stream.sparkSession
     if spark.conf.get("spark.sql.streaming.stateStore.providerClass", "") != ROCKSDB_PROVIDER:
@@ -119,19 +123,59 @@ def start_session_summary(raw_stream: DataFrame, output: str, checkpoint: str, o
     )
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{output}/batch={batch_id}")
+        batch.write.mode("overwrite").parquet(f"{output}/changes/batch={batch_id}")
+        if compact_every and batch_id > 0 and batch_id % compact_every == 0:
+            compact_session_summary(batch.sparkSession, output)
 
     return _trigger(rolled.writeStream.outputMode("update").foreachBatch(write)
                     .option("checkpointLocation", checkpoint), once).start()
 
 
+_VERSIONED = [c for c in SESSION_COLUMNS if c not in ("session_id", "visit_length")]
+
+
+def _latest_compaction(spark: SparkSession, output: str) -> int | None:
+    from visitflow.sinks.results import path_exists
+    folder = f"{output}/compacted"
+    if not path_exists(spark, folder):
+        return None
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    done = [st.getPath().getName() for st in fs.listStatus(path)
+            if st.isDirectory() and st.getPath().getName().startswith("upto=")
+            and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS"))]
+    return max((int(n.split("=", 1)[1]) for n in done), default=None)
+
+
+def _session_versions(spark: SparkSession, output: str) -> tuple[DataFrame, int | None]:
+    upto = _latest_compaction(spark, output)
+    changes = spark.read.parquet(f"{output}/changes").select("session_id", *_VERSIONED, "batch")
+    if upto is None:
+        return changes, None
+    compacted = (spark.read.parquet(f"{output}/compacted/upto={upto}")
+                 .select("session_id", *_VERSIONED, F.lit(upto).alias("batch")))
+    return compacted.unionByName(changes.where(F.col("batch") > upto)), upto
+
+
+def _latest_versions(versions: DataFrame) -> DataFrame:
+    latest = versions.groupBy("session_id").agg(F.max_by(F.struct(*_VERSIONED), F.col("batch")).alias("s"))
+    return latest.select("session_id", "s.*")
+
+
+def compact_session_summary(spark: SparkSession, output: str) -> None:
+    """Write the latest version of every session up to the newest batch."""
+    versions, _ = _session_versions(spark, output)
+    newest = versions.agg(F.max("batch")).first()[0]
+    if newest is not None:
+        _latest_versions(versions.where(F.col("batch") <= newest)).write.mode("overwrite").parquet(
+            f"{output}/compacted/upto={newest}")
+
+
 def read_session_summary(spark: SparkSession, output: str) -> DataFrame:
     """The latest version of every session written by the summary stream."""
-    versions = spark.read.parquet(output)
-    latest = versions.groupBy("session_id").agg(
-        F.max_by(F.struct(*[c for c in SESSION_COLUMNS if c not in ("session_id", "visit_length")]),
-                 F.col("batch")).alias("s"))
-    flat = latest.select("session_id", "s.*")
+    versions, _ = _session_versions(spark, output)
+    flat = _latest_versions(versions)
     return flat.withColumn("visit_length", F.unix_seconds("end_time") - F.unix_seconds("start_time")) \
         .select(*SESSION_COLUMNS)
 
