@@ -19,12 +19,14 @@ after a crash harmless.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from visitflow.operators.scans import scan_actions_by_date
 from visitflow.operators.sessions import daily_session_partials
+from visitflow.plans.materialize import materialize
 from visitflow.schemas import SESSION_COLUMNS
 from visitflow.session import shared_root
 from visitflow.sinks.results import path_exists
@@ -51,16 +53,19 @@ def _union_sets(a: str, b: str):
     return F.array_sort(F.array_distinct(F.concat(F.coalesce(F.col(a), F.array()), F.coalesce(F.col(b), F.array()))))
 
 
-def merge_day(actions: DataFrame, base: str, day: dt.date) -> bool:
+def merge_day(actions: DataFrame, base: str, day: dt.date, partials: DataFrame | None = None) -> bool:
     """Merge log day ``day`` of typed ``actions`` into the table under ``base``.
 
-    Returns False when the day had already been merged.
+    ``partials`` may hold precomputed per-(session, day) partial summaries
+    covering the day. Returns False when the day had already been merged.
     """
     spark = actions.sparkSession
     shared_root(spark)  # the merge checkpoints into the shared folder
     if day in merged_days(spark, base):
         return False
-    new = (daily_session_partials(scan_actions_by_date(actions, day, day)).drop("date")
+    if partials is None:
+        partials = daily_session_partials(scan_actions_by_date(actions, day, day))
+    new = (partials.where(F.col("date") == F.lit(day)).drop("date")
            .withColumn("merged_days", F.array(F.lit(day)))
            .withColumn("anchor_day", F.lit(day)))
     table = _table(base)
@@ -109,9 +114,13 @@ def upsert_session_summaries(actions: DataFrame, base: str, days: list[dt.date]
         # The distinct log days: one value per day of the log.
         days = sorted(r.date for r in actions.select("date").distinct().collect())
     done = merged_days(spark, base)
-    for day in days:
-        if day not in done:
-            merge_day(actions, base, day)
+    todo = [d for d in days if d not in done]
+    if todo:
+        # One scan of the log for every pending day; each merge then reads its own day.
+        pending = daily_session_partials(actions.where(F.col("date").isin(todo)))
+        partials = materialize(pending, f"{base.rstrip('/')}/_pending/{uuid.uuid4().hex}")
+        for day in todo:
+            merge_day(actions, base, day, partials)
     return read_session_table(spark, base)
 
 
