@@ -25,7 +25,7 @@ def test_action_time_forms(spark):
 def test_id_lists(spark):
     df = spark.createDataFrame([("1,2,",), ("1,1",), (" 3 , x,,4",), ("",), (None,), ("99999999999999999999,5",)],
                                "s string")
-    got = [r.ids for r in df.select(parse_id_list(F.col("s")).alias("ids")).collect()]
+    got = [r.ids for r in df.select(parse_id_list("s").alias("ids")).collect()]
     assert got == [[1, 2], [1, 1], [3, 4], [], None, [5]]
 
 

@@ -4,7 +4,7 @@ import pytest
 
 from tests.compare import diff, duck
 from visitflow import jobs
-from visitflow.operators import ingest
+from visitflow.operators import funnel, ingest
 from visitflow.operators import reference_sql as whole_log
 from visitflow.plans import tasks as task_plans
 from visitflow.sources import tasks as task_sources
@@ -52,6 +52,7 @@ CASES = [
     (jobs.category_reach, whole_log.CATEGORY_REACH_SQL),
     (jobs.stream_category_activity, whole_log.WHOLE_LOG_CATEGORY_ACTIVITY_SQL),
     (jobs.user_value_profile, whole_log.USER_VALUE_PROFILE_SQL),
+    (jobs.session_funnel, funnel.SESSION_FUNNEL_SQL),
     (jobs.filter_sessions, task_plans.FILTER_SESSIONS_SQL),
     (jobs.filtered_session_actions, task_plans.FILTERED_SESSION_ACTIONS_SQL),
     (jobs.touched_categories, task_plans.TOUCHED_CATEGORIES_SQL),

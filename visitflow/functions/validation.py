@@ -50,17 +50,17 @@ def validation_outcome(date: Column, session_id: Column, action_time: Column, se
             .otherwise(F.lit("valid")))
 
 
-def parse_id_list(text: Column) -> Column:
-    """Comma list of ids to ``array<bigint>``.
+def parse_id_list(column: str) -> Column:
+    """Comma list of ids in string column ``column`` to ``array<bigint>``.
 
     Pieces are trimmed of spaces; pieces that are not whole numbers fitting 64
     bits (empty ones included) are dropped; order and repeats are kept. NULL
-    stays NULL and a list with no valid piece becomes empty.
+    stays NULL and a list with no valid piece becomes empty. Written as one
+    SQL expression, which builds in one call instead of one per lambda.
     """
-    pieces = F.transform(F.split(text, ","), lambda p: F.trim(p))
-    numeric = F.filter(pieces, lambda p: p.rlike(INTEGER_PATTERN))
-    ids = F.transform(numeric, lambda p: p.try_cast("bigint"))
-    return F.filter(ids, lambda v: v.isNotNull())
+    return F.expr(
+        f"filter(transform(filter(transform(split(`{column}`, ','), p -> trim(p)), "
+        f"p -> p rlike '{INTEGER_PATTERN}'), p -> try_cast(p AS BIGINT)), v -> v IS NOT NULL)")
 
 
 def parse_integer(text: Column, type_name: str = "int") -> Column:

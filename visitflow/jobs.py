@@ -16,7 +16,7 @@ import logging
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from visitflow.operators import approx, categories, ingest, labels, profiles, records, sampling, scans, sessions
+from visitflow.operators import approx, categories, funnel, ingest, labels, profiles, records, sampling, scans, sessions
 from visitflow.operators import filters as flt
 from visitflow.operators import stats as st
 from visitflow.operators import topsessions as ts
@@ -361,6 +361,10 @@ def category_reach(spark, data_dir):
     return categories.category_reach(actions(spark, data_dir))
 
 
+def session_funnel(spark, data_dir):
+    return funnel.session_funnel(actions(spark, data_dir))
+
+
 def user_value_profile(spark, data_dir):
     return profiles.user_value_profile(users(spark, data_dir))
 

@@ -32,10 +32,10 @@ def typed_columns(session_is_utc: bool = False) -> list:
         F.nullif(F.col("search_keyword"), F.lit("")).alias("search_keyword"),
         F.col("click_category_id"),
         F.col("click_product_id"),
-        parse_id_list(F.col("order_category_ids")).alias("order_category_ids"),
-        parse_id_list(F.col("order_product_ids")).alias("order_product_ids"),
-        parse_id_list(F.col("pay_category_ids")).alias("pay_category_ids"),
-        parse_id_list(F.col("pay_product_ids")).alias("pay_product_ids"),
+        parse_id_list("order_category_ids").alias("order_category_ids"),
+        parse_id_list("order_product_ids").alias("order_product_ids"),
+        parse_id_list("pay_category_ids").alias("pay_category_ids"),
+        parse_id_list("pay_product_ids").alias("pay_product_ids"),
     ]
 
 
