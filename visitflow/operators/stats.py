@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from visitflow.functions.buckets import (BUCKET_LABELS, DURATION_BUCKETS, STEP_BUCKETS, bucket_count_columns,
+from visitflow.functions.buckets import (BUCKET_LABELS, DURATION_BUCKETS, bucket_count_columns,
                                          half_up_share)
 
 STAT_COLUMNS = ["session_count", *BUCKET_LABELS]

@@ -18,7 +18,6 @@ per-task ranking and sampling are windows partitioned by task.
 
 from __future__ import annotations
 
-import datetime as dt
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
