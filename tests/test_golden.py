@@ -87,3 +87,31 @@ def test_empty_results_are_written_and_read_back(spark, golden):
     assert jobs.session_sample_report(spark, golden, task_id=5).count() == 0
     assert jobs.top_sessions_report(spark, golden, task_id=5).count() == 0
     assert jobs.session_detail_report(spark, golden, task_id=5).count() == 0
+
+
+def test_failed_task_leaves_no_rows_and_stops_no_other(spark, golden, tmp_path, monkeypatch):
+    from visitflow.plans import runs
+    from visitflow.sinks.results import RESULT_TABLES, TOP10_SESSION, ParquetTarget, path_exists
+
+    original = runs.result_frame
+
+    def failing(batch, table):
+        # Made-up failure: the top-session table of any batch holding task 2 cannot be built.
+        if table == TOP10_SESSION and any(s.task_id == 2 for s in batch.specs):
+            raise RuntimeError("made-up failure for the test")
+        return original(batch, table)
+
+    monkeypatch.setattr(runs, "result_frame", failing)
+    target = ParquetTarget(str(tmp_path / "results"))
+    acts, usrs, tsk = jobs.actions(spark, golden), jobs.users(spark, golden), jobs.tasks(spark, golden)
+    status = {r.task_id: r.status for r in
+              runs.run_all_session_tasks(acts, usrs, tsk, target, str(tmp_path / "work")).collect()}
+    assert status == {2: "failed", 3: "skipped", 4: "invalid", 5: "done"}
+    for table in RESULT_TABLES:
+        assert not path_exists(spark, target.task_path(table, 2))
+    assert path_exists(spark, target.task_path("session_aggr_stat", 5))
+
+    monkeypatch.setattr(runs, "result_frame", original)
+    again = {r.task_id: r.status for r in
+             runs.run_all_session_tasks(acts, usrs, tsk, target, str(tmp_path / "work")).collect()}
+    assert again == {2: "done", 3: "skipped", 4: "invalid", 5: "done"}

@@ -32,17 +32,19 @@ def result_frame(batch: TaskBatch, table: str) -> DataFrame:
     raise ValueError(f"unknown result table {table}")
 
 
-def write_batch(batch: TaskBatch, target, tables: list[str] | None = None) -> list[tuple[str, int]]:
+def write_batch(batch: TaskBatch, target, tables: list[str] | None = None,
+                written: list[tuple[str, int]] | None = None) -> list[tuple[str, int]]:
     """Write the batch's rows of ``tables``; each task's earlier rows are replaced.
 
     Parquet: one dynamic-partition-overwrite job per table over the
     ``task_id`` partitions, plus an explicit empty write for tasks that have
-    no rows in that table (so their stale rows disappear too). Returns the
-    (table, task_id) folders written, for cleanup if a later step fails.
+    no rows in that table (so their stale rows disappear too). Every
+    (table, task_id) folder is appended to ``written`` before it is written,
+    so a caller can remove them if this or a later step fails.
     """
     tables = tables or RESULT_TABLES
     task_ids = [s.task_id for s in batch.specs]
-    written: list[tuple[str, int]] = []
+    written = [] if written is None else written
     for table in tables:
         rows = materialize(result_frame(batch, table), f"{batch.work}/result_{table}")
         if isinstance(target, JdbcTarget):
@@ -52,12 +54,12 @@ def write_batch(batch: TaskBatch, target, tables: list[str] | None = None) -> li
         present = {r.task_id for r in rows.select("task_id").distinct().collect()}  # <= tasks in batch
         for t in task_ids:
             if t not in present:
-                rows.where(F.lit(False)).drop("task_id").write.mode("overwrite").parquet(target.task_path(table, t))
                 written.append((table, t))
+                rows.where(F.lit(False)).drop("task_id").write.mode("overwrite").parquet(target.task_path(table, t))
         if present:
+            written.extend((table, t) for t in present)
             (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy("task_id").parquet(target.table_path(table)))
-            written.extend((table, t) for t in present)
     return written
 
 
@@ -74,7 +76,7 @@ def run_task_batch(actions: DataFrame, users: DataFrame, specs: list[TaskSpec],
     batch = TaskBatch(actions, users, specs, work, n=n, k=k, seed=seed)
     written: list[tuple[str, int]] = []
     try:
-        written = write_batch(batch, target)
+        write_batch(batch, target, written=written)
     except Exception:
         discard(actions.sparkSession, target, written)
         raise
