@@ -41,6 +41,7 @@ DEFAULT_SEED = 0
 # ------------------------------------------------------------------ inputs
 
 def raw_actions(spark: SparkSession, data_dir: str, start_date=None, end_date=None) -> DataFrame:
+    """The raw log with the declared schema, narrowed at the scan to the given log days."""
     pin_time_zone(spark)
     s = start_date.isoformat() if isinstance(start_date, dt.date) else start_date
     e = end_date.isoformat() if isinstance(end_date, dt.date) else end_date
@@ -54,15 +55,18 @@ def actions(spark: SparkSession, data_dir: str, start_date=None, end_date=None)
 
 
 def users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The user dimension."""
     pin_time_zone(spark)
     return read_users(spark, table_path(data_dir, USER_TABLE))
 
 
 def tasks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The task queue."""
     return read_tasks(spark, table_path(data_dir, TASK_TABLE))
 
 
 def spec(spark: SparkSession, data_dir: str, task_id: int) -> TaskSpec:
+    """One task's parsed conditions; fails for an unknown or invalid task."""
     return task_spec(tasks(spark, data_dir), task_id)
 
 
@@ -124,6 +128,7 @@ def ingest_user_actions(spark: SparkSession, data_dir: str, output: str | None =
 
 
 def action_quality_counts(spark, data_dir):
+    """Row count per validation outcome (bad_date, null_session, empty_session, bad_time, valid)."""
     return ingest.action_quality_counts(raw_actions(spark, data_dir))
 
 
@@ -140,6 +145,7 @@ def dedupe_user_actions(spark, data_dir, output: str | None = None):
 
 
 def load_task_spec(spark, data_dir):
+    """Every task with its parameters parsed into typed conditions and a validity flag."""
     from visitflow.sources.tasks import load_task_spec as parse
     return parse(tasks(spark, data_dir))
 
@@ -147,72 +153,89 @@ def load_task_spec(spark, data_dir):
 # ------------------------------------------------------------------ scans
 
 def scan_actions_by_date(spark, data_dir, start_date="2026-03-09", end_date="2026-03-09"):
+    """Valid typed actions whose log day lies in [start_date, end_date]."""
     return actions(spark, data_dir, start_date, end_date)
 
 
 def scan_users(spark, data_dir):
+    """The user dimension, values exactly as stored."""
     return users(spark, data_dir)
 
 
 def actions_of_kind(spark, data_dir, kind="click"):
+    """Valid actions that are clicks, orders or payments (by which payload is present)."""
     return scans.actions_of_kind(actions(spark, data_dir), kind)
 
 
 def project_session_detail(spark, data_dir):
+    """Valid actions in the session-detail layout (no log day)."""
     return scans.project_session_detail(actions(spark, data_dir))
 
 
 def explode_category_touches(spark, data_dir):
+    """One row per category mention: each click and each order- or pay-list element."""
     return categories.explode_category_touches(actions(spark, data_dir))
 
 
 # ------------------------------------------------------------------ sessions
 
 def session_summary(spark, data_dir, start_date=None, end_date=None):
+    """One summary per session over [start_date, end_date] (all days by default)."""
     return sessions.session_summary(actions(spark, data_dir, start_date, end_date))
 
 
 def session_interest_sets(spark, data_dir):
+    """Per session, its sorted distinct keywords and clicked categories."""
     return sessions.session_interest_sets(actions(spark, data_dir))
 
 
 def enrich_sessions(spark, data_dir, start_date=None, end_date=None):
+    """Session summaries with the user's age, profession, city and sex; unknown users dropped."""
     return sessions.enrich_sessions(session_summary(spark, data_dir, start_date, end_date), users(spark, data_dir))
 
 
 def orphan_sessions(spark, data_dir):
+    """Sessions the user join drops, with reason null_user or unknown_user."""
     return sessions.orphan_sessions(session_summary(spark, data_dir), users(spark, data_dir))
 
 
 def session_user_conflicts(spark, data_dir):
+    """Sessions whose actions name two or more distinct users."""
     return sessions.session_user_conflicts(actions(spark, data_dir))
 
 
 def user_session_activity(spark, data_dir):
+    """Per user: sessions, total steps and seconds, first start and last end."""
     return sessions.user_session_activity(session_summary(spark, data_dir))
 
 
 def keyword_session_counts(spark, data_dir):
+    """Per keyword: the sessions that searched it and their distinct users."""
     return sessions.keyword_session_counts(session_summary(spark, data_dir))
 
 
 def session_time_labels(spark, data_dir, start_date=None, end_date=None):
+    """Per session: start day, start clock time and date-hour bucket (UTC)."""
     return labels.session_time_labels(session_summary(spark, data_dir, start_date, end_date))
 
 
 def actions_relative_to(spark, data_dir, as_of="2026-03-16 12:00:00"):
+    """Each valid action placed before or after an instant, with offset and day flags."""
     return labels.actions_relative_to(actions(spark, data_dir), as_of)
 
 
 def late_action_report(spark, data_dir):
+    """Actions per (log day, calendar day of action time), exposing late rows."""
     return labels.late_action_report(actions(spark, data_dir))
 
 
 def unpack_session_records(spark, data_dir):
+    """Fields read back out of packed key=value session records."""
     return records.unpack_session_records(records.packed_session_records(session_summary(spark, data_dir)))
 
 
 def update_session_records(spark, data_dir, field="visitLength", value="0"):
+    """Packed session records with one named field rewritten."""
     return records.update_session_records(records.packed_session_records(session_summary(spark, data_dir)),
                                           field, value)
 
@@ -220,68 +243,84 @@ def update_session_records(spark, data_dir, field="visitLength", value="0"):
 # ------------------------------------------------------------------ filters
 
 def filter_sessions(spark, data_dir, task_id=DEFAULT_TASK):
+    """Enriched sessions meeting every condition of a task."""
     return _kept_and_filtered(spark, data_dir, task_id)[2]
 
 
 def filter_age(spark, data_dir, lo=10, hi=50):
+    """Enriched sessions whose user's age lies in [lo, hi]."""
     return flt.filter_age(enrich_sessions(spark, data_dir), lo, hi)
 
 
 def filter_professionals(spark, data_dir, values=("engineer", "teacher")):
+    """Enriched sessions whose user's profession is one of ``values``."""
     return flt.filter_professionals(enrich_sessions(spark, data_dir), values)
 
 
 def filter_cities(spark, data_dir, values=("Ashford", "青川镇")):
+    """Enriched sessions whose user's city is one of ``values``."""
     return flt.filter_cities(enrich_sessions(spark, data_dir), values)
 
 
 def filter_sex(spark, data_dir, value="female"):
+    """Enriched sessions whose user's sex equals ``value``."""
     return flt.filter_sex(enrich_sessions(spark, data_dir), value)
 
 
 def filter_keywords(spark, data_dir, values=("tea", "green tea")):
+    """Enriched sessions that searched any of ``values``."""
     return flt.filter_keywords(enrich_sessions(spark, data_dir), values)
 
 
 def filter_click_categories(spark, data_dir, ids=(0, 1, 2)):
+    """Enriched sessions that clicked any of ``ids``."""
     return flt.filter_click_categories(enrich_sessions(spark, data_dir), ids)
 
 
 # ------------------------------------------------------------------ one task: actions and categories
 
 def filtered_session_actions(spark, data_dir, task_id=DEFAULT_TASK):
+    """In-range actions of the sessions a task keeps."""
     return _kept_and_filtered(spark, data_dir, task_id)[3]
 
 
 def touched_categories(spark, data_dir, task_id=DEFAULT_TASK):
+    """Distinct categories clicked, ordered or paid within a task's kept sessions."""
     return categories.touched_categories(filtered_session_actions(spark, data_dir, task_id))
 
 
 def category_click_counts(spark, data_dir, task_id=DEFAULT_TASK):
+    """Clicks per category within a task's kept sessions."""
     return categories.category_click_counts(filtered_session_actions(spark, data_dir, task_id))
 
 
 def category_order_counts(spark, data_dir, task_id=DEFAULT_TASK):
+    """Order-list mentions per category within a task's kept sessions."""
     return categories.category_order_counts(filtered_session_actions(spark, data_dir, task_id))
 
 
 def category_pay_counts(spark, data_dir, task_id=DEFAULT_TASK):
+    """Pay-list mentions per category within a task's kept sessions."""
     return categories.category_pay_counts(filtered_session_actions(spark, data_dir, task_id))
 
 
 def category_activity(spark, data_dir, task_id=DEFAULT_TASK):
+    """Click, order and pay counts of every category a task's kept sessions touched."""
     return categories.category_activity(filtered_session_actions(spark, data_dir, task_id))
 
 
 def rank_categories(spark, data_dir, task_id=DEFAULT_TASK):
+    """Every category of a task with its rank by clicks, then orders, then payments."""
     return categories.rank_categories(category_activity(spark, data_dir, task_id))
 
 
 def session_category_clicks(spark, data_dir, task_id=DEFAULT_TASK):
+    """Clicks per (category, session) within a task's kept sessions."""
     return ts.session_category_clicks(filtered_session_actions(spark, data_dir, task_id))
 
 
 def top_sessions_per_category(spark, data_dir, task_id=DEFAULT_TASK, k=10):
+    """For every clicked category of a task, its k sessions with most clicks."""
     return ts.top_sessions_per_category(session_category_clicks(spark, data_dir, task_id), k)
 
 
@@ -290,11 +329,13 @@ def _top_of_task(filtered: DataFrame, k: int) -> DataFrame:
 
 
 def top_category_session_clicks(spark, data_dir, task_id=DEFAULT_TASK, k=10):
+    """Per-session click counts restricted to a task's leading k categories."""
     filtered = filtered_session_actions(spark, data_dir, task_id)
     return ts.top_category_session_clicks(filtered, _top_of_task(filtered, k))
 
 
 def top_session_actions(spark, data_dir, task_id=DEFAULT_TASK, k=10):
+    """In-range actions of a task's top sessions, once per session."""
     filtered = filtered_session_actions(spark, data_dir, task_id)
     clicks = ts.top_category_session_clicks(filtered, _top_of_task(filtered, k))
     ids = ts.top_sessions_per_category(clicks, k).select("session_id").distinct()  # <= k * k rows
@@ -304,22 +345,27 @@ def top_session_actions(spark, data_dir, task_id=DEFAULT_TASK, k=10):
 # ------------------------------------------------------------------ one task: statistics and sampling
 
 def visit_length_histogram(spark, data_dir, task_id=DEFAULT_TASK):
+    """A task's kept sessions per duration bucket (all nine buckets)."""
     return st.visit_length_histogram(filter_sessions(spark, data_dir, task_id))
 
 
 def step_length_histogram(spark, data_dir, task_id=DEFAULT_TASK):
+    """A task's kept sessions per step bucket (all six buckets)."""
     return st.step_length_histogram(filter_sessions(spark, data_dir, task_id))
 
 
 def sessions_per_hour(spark, data_dir, task_id=DEFAULT_TASK):
+    """A task's kept sessions per (day, hour) of their start."""
     return sampling.sessions_per_hour(filter_sessions(spark, data_dir, task_id))
 
 
 def hourly_sample_quota(spark, data_dir, task_id=DEFAULT_TASK, n=100):
+    """Per (day, hour), how many sessions a task's proportional sample of n takes."""
     return sampling.hourly_sample_quota(filter_sessions(spark, data_dir, task_id), n)
 
 
 def sampled_session_actions(spark, data_dir, task_id=DEFAULT_TASK, n=100, seed=DEFAULT_SEED):
+    """In-range actions of the sessions in a task's proportional sample."""
     s, acts, kept, filtered = _kept_and_filtered(spark, data_dir, task_id)
     hours = 24 * max(0, (s.end_date - s.start_date).days + 1)
     ids = sampling.stratified_session_sample(kept, n, seed, expected_hours=hours).select("session_id")
@@ -329,59 +375,73 @@ def sampled_session_actions(spark, data_dir, task_id=DEFAULT_TASK, n=100, seed=D
 # ------------------------------------------------------------------ whole-log statistics and rankings
 
 def session_stats(spark, data_dir):
+    """All sessions and their fifteen bucket shares, no task filter."""
     return st.session_stats(session_summary(spark, data_dir))
 
 
 def bucket_shares(spark, data_dir):
+    """Every bucket's session count and rounded share of all sessions."""
     return st.bucket_shares(session_summary(spark, data_dir))
 
 
 def daily_session_stats(spark, data_dir):
+    """Session count and bucket shares per start day, over all sessions."""
     return st.daily_session_stats(session_summary(spark, data_dir))
 
 
 def session_stats_by_city(spark, data_dir):
+    """Session count and bucket shares per home city of the user."""
     return st.session_stats_by_city(enrich_sessions(spark, data_dir))
 
 
 def stratified_session_sample(spark, data_dir, n=100, seed=DEFAULT_SEED):
+    """A reproducible proportional sample of all sessions by start hour."""
     sample = sampling.stratified_session_sample(session_summary(spark, data_dir), n, seed)
     return sample.select("session_id", F.date_format("start_time", "yyyy-MM-dd_HH").alias("date_hour"))
 
 
 def top_categories(spark, data_dir, k=10):
+    """The leading k categories over the whole log, with rank."""
     return categories.top_categories(actions(spark, data_dir), k)
 
 
 def category_activity_by_day(spark, data_dir):
+    """Click, order and pay counts per (log day, category)."""
     return categories.category_activity_by_day(actions(spark, data_dir))
 
 
 def category_reach(spark, data_dir):
+    """Per category: distinct sessions and users that touched it, and clicking sessions."""
     return categories.category_reach(actions(spark, data_dir))
 
 
 def session_funnel(spark, data_dir):
+    """Per start day: sessions that searched, clicked, ordered and paid, with conversion shares."""
     return funnel.session_funnel(actions(spark, data_dir))
 
 
 def user_value_profile(spark, data_dir):
+    """Users per stored value of profession, city and sex, as a guide for task filters."""
     return profiles.user_value_profile(users(spark, data_dir))
 
 
 def approx_visit_length_quantiles(spark, data_dir):
+    """Per start day: session count and approximate p50, p90, p99 of duration."""
     return approx.approx_visit_length_quantiles(session_summary(spark, data_dir))
 
 
 def approx_top_keywords(spark, data_dir, k=20):
+    """The most searched keywords with estimated counts (frequent-items sketch)."""
     return approx.approx_top_keywords(actions(spark, data_dir), k)
 
 
 def approx_distinct_users_per_category(spark, data_dir):
+    """Per clicked category, estimated distinct users (theta sketch)."""
     return approx.approx_distinct_users_per_category(scans.actions_of_kind(actions(spark, data_dir), "click"))
 
 
 def approx_daily_active_users(spark, data_dir):
+    """Per log day, estimated distinct users and sessions (theta sketches)."""
     return approx.approx_daily_active_users(actions(spark, data_dir))
 
 
@@ -396,30 +456,36 @@ def _report(spark, data_dir, task_id, table, columns, n=100, k=10, seed=DEFAULT_
 
 
 def session_stats_report(spark, data_dir, task_id=DEFAULT_TASK):
+    """Write and return a task's statistics row (session_aggr_stat)."""
     return _report(spark, data_dir, task_id, SESSION_AGGR_STAT, ["task_id", *st.STAT_COLUMNS])
 
 
 def session_sample_report(spark, data_dir, task_id=DEFAULT_TASK, n=100, seed=DEFAULT_SEED):
+    """Write and return a task's proportional sample (session_random_extract)."""
     return _report(spark, data_dir, task_id, SESSION_RANDOM_EXTRACT,
                    ["task_id", "session_id", "start_time", "search_keywords", "click_category_ids"], n=n, seed=seed)
 
 
 def session_detail_report(spark, data_dir, task_id=DEFAULT_TASK, n=100, k=10, seed=DEFAULT_SEED):
+    """Write and return the actions of a task's sampled and top sessions (session_detail)."""
     return _report(spark, data_dir, task_id, SESSION_DETAIL, ["task_id", "origin", *DETAIL_COLUMNS],
                    n=n, k=k, seed=seed)
 
 
 def top_categories_report(spark, data_dir, task_id=DEFAULT_TASK, k=10):
+    """Write and return a task's leading k categories (top10_category)."""
     return _report(spark, data_dir, task_id, TOP10_CATEGORY,
                    ["task_id", "category_id", "click_count", "order_count", "pay_count"], k=k)
 
 
 def top_sessions_report(spark, data_dir, task_id=DEFAULT_TASK, k=10):
+    """Write and return the top sessions of a task's leading categories (top10_session)."""
     return _report(spark, data_dir, task_id, TOP10_SESSION, ["task_id", "category_id", "session_id", "click_count"],
                    k=k)
 
 
 def run_session_task(spark, data_dir, task_id=DEFAULT_TASK, n=100, k=10, seed=DEFAULT_SEED):
+    """Run one task end to end, writing all five tables; returns its statistics row."""
     s = spec(spark, data_dir, task_id)
     key = f"{data_dir}|run|{task_id}|{n}|{k}|{seed}"
     stats = runs.run_session_task(_task_actions(spark, data_dir, s), users(spark, data_dir), s,
@@ -428,6 +494,7 @@ def run_session_task(spark, data_dir, task_id=DEFAULT_TASK, n=100, k=10, seed=DE
 
 
 def run_all_session_tasks(spark, data_dir, n=100, k=10, seed=DEFAULT_SEED):
+    """Run every session task of the queue; one status row per task, resumable."""
     key = f"{data_dir}|all|{n}|{k}|{seed}"
     return runs.run_all_session_tasks(actions(spark, data_dir), users(spark, data_dir), tasks(spark, data_dir),
                                       ParquetTarget(work_dir(spark, "results-all", key=data_dir)),
@@ -437,24 +504,29 @@ def run_all_session_tasks(spark, data_dir, n=100, k=10, seed=DEFAULT_SEED):
 # ------------------------------------------------------------------ all tasks at once (no writes)
 
 def session_stats_all_tasks(spark, data_dir):
+    """The statistics row of every valid session task, from one scan."""
     return _batch(spark, data_dir, _session_tasks(spark, data_dir)).stats()
 
 
 def top_categories_all_tasks(spark, data_dir):
+    """The leading ten categories of every valid session task, from one scan."""
     return _batch(spark, data_dir, _session_tasks(spark, data_dir)).top_categories()
 
 
 def session_sample_all_tasks(spark, data_dir, n=100, seed=DEFAULT_SEED):
+    """The proportional sample of every valid session task, from one scan."""
     return _batch(spark, data_dir, _session_tasks(spark, data_dir), n=n, seed=seed).sample_rows()
 
 
 def top_sessions_all_tasks(spark, data_dir):
+    """The top sessions of every valid session task's leading categories."""
     return _batch(spark, data_dir, _session_tasks(spark, data_dir)).top_sessions()
 
 
 # ------------------------------------------------------------------ incremental and streaming
 
 def upsert_session_summaries(spark, data_dir, base: str | None = None):
+    """Merge each log day into a stored session table (resumable) and return it."""
     base = base or work_dir(spark, "session-table", key=data_dir)
     return upsert.upsert_session_summaries(actions(spark, data_dir), base)
 
@@ -470,30 +542,35 @@ def _action_stream(spark, data_dir):
 
 
 def stream_ingest_user_actions(spark, data_dir):
+    """Ingest the log as a file stream (exactly once) and return the typed rows."""
     out, ck = _stream_dirs(spark, data_dir, "ingest")
     stream.await_all(stream.start_ingest(_action_stream(spark, data_dir), f"{out}/actions", f"{out}/quarantine", ck))
     return stream.read_ingested(spark, f"{out}/actions")
 
 
 def stream_action_quality_counts(spark, data_dir):
+    """Running outcome counts over the log as a file stream."""
     out, ck = _stream_dirs(spark, data_dir, "quality")
     stream.await_all(stream.start_quality_counts(_action_stream(spark, data_dir), out, ck))
     return stream.read_quality_counts(spark, out)
 
 
 def stream_category_activity(spark, data_dir):
+    """Running click, order and pay counts per category over the log as a stream."""
     out, ck = _stream_dirs(spark, data_dir, "category-activity")
     stream.await_all(stream.start_category_activity(_action_stream(spark, data_dir), out, ck))
     return spark.read.parquet(out).select("category_id", "click_count", "order_count", "pay_count")
 
 
 def stream_top_categories(spark, data_dir, k=10):
+    """The leading k categories kept current over the log as a stream."""
     out, ck = _stream_dirs(spark, data_dir, "top-categories")
     stream.await_all(stream.start_top_categories(_action_stream(spark, data_dir), out, ck, k=k))
     return spark.read.parquet(out).select("rank", "category_id", "click_count", "order_count", "pay_count")
 
 
 def stream_session_summary(spark, data_dir):
+    """Per-session summaries maintained over the log as a stream."""
     out, ck = _stream_dirs(spark, data_dir, "session-changelog")
     stream.await_all(stream.start_session_summary(_action_stream(spark, data_dir), out, ck))
     return stream.read_session_summary(spark, out)
