@@ -46,6 +46,12 @@ def write_batch(batch: TaskBatch, target, tables: list[str] | None = None,
     task_ids = [s.task_id for s in batch.specs]
     written = [] if written is None else written
     for table in tables:
+        if table == SESSION_AGGR_STAT and isinstance(target, ParquetTarget):
+            # One row per task of the batch by construction: no empty task to clear.
+            written.extend((table, t) for t in task_ids)
+            (result_frame(batch, table).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy("task_id").parquet(target.table_path(table)))
+            continue
         rows = materialize(result_frame(batch, table), f"{batch.work}/result_{table}")
         if isinstance(target, JdbcTarget):
             for t in task_ids:
