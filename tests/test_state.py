@@ -91,3 +91,14 @@ def test_session_stream_compaction_keeps_latest_versions(spark, sf001, tmp_path)
     got = sorted(spark_rows(stream.read_session_summary(spark, out)), key=repr)
     batch = ingest.typed_actions(raw.where(F.col("date").isin(days)))
     assert got == sorted(spark_rows(sessions.session_summary(batch)), key=repr)
+
+
+def test_dedupe_and_ingest_store_their_counts(spark, sf001, tmp_path):
+    deduped = jobs.dedupe_user_actions(spark, sf001, output=str(tmp_path / "dedupe"))
+    typed = jobs.actions(spark, sf001).count()
+    removed = spark.read.parquet(str(tmp_path / "dedupe" / "counts")).first().removed_copies
+    assert removed == typed - deduped.count() > 0
+    jobs.ingest_user_actions(spark, sf001, output=str(tmp_path / "ingest"))
+    c = spark.read.parquet(str(tmp_path / "ingest" / "counts")).first()
+    assert c.valid == typed and c.read == c.valid + c.quarantined
+    assert spark.read.parquet(str(tmp_path / "ingest" / "quarantine")).count() == c.quarantined

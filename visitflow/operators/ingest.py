@@ -71,15 +71,20 @@ def action_quality_counts(raw: DataFrame) -> DataFrame:
     return counts.unpivot([], OUTCOMES, "outcome", "row_count")
 
 
-def dedupe_user_actions(actions: DataFrame, observation: Observation | None = None) -> DataFrame:
+def dedupe_user_actions(actions: DataFrame, observation: Observation | None = None,
+                        kept: Observation | None = None) -> DataFrame:
     """One row per distinct typed action, rows compared on every column.
 
-    Pass an ``Observation`` to have the input and output row counts (and
-    hence the removed copies) reported once the result is computed.
+    Pass ``observation`` (and ``kept``) to have the input (and output) row
+    counts, and hence the removed copies, gathered by the job that computes
+    the result.
     """
     if observation is not None:
         actions = actions.observe(observation, F.count(F.lit(1)).alias("input_rows"))
-    return actions.dropDuplicates(ACTION_COLUMNS)
+    distinct = actions.dropDuplicates(ACTION_COLUMNS)
+    if kept is not None:
+        distinct = distinct.observe(kept, F.count(F.lit(1)).alias("output_rows"))
+    return distinct
 
 
 # ---------------------------------------------------------------- reference SQL
