@@ -62,3 +62,17 @@ def test_per_group_top_k_uses_group_limit(spark, sf001):
     assert "WindowGroupLimit" in plan
     sample = jobs.stratified_session_sample(spark, sf001)
     assert "WindowGroupLimit" in sample._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_category_activity_equals_three_left_joins(spark, sf001):
+    from visitflow.operators import categories
+
+    acts = jobs.filtered_session_actions(spark, sf001, task_id=1)
+    joined = (categories.touched_categories(acts)
+              .join(categories.category_click_counts(acts), "category_id", "left")
+              .join(categories.category_order_counts(acts), "category_id", "left")
+              .join(categories.category_pay_counts(acts), "category_id", "left")
+              .fillna(0, ["click_count", "order_count", "pay_count"]))
+    one_pass = categories.category_activity(acts)
+    cols = ["category_id", "click_count", "order_count", "pay_count"]
+    assert sorted(joined.select(*cols).collect()) == sorted(one_pass.select(*cols).collect())
