@@ -9,11 +9,14 @@ results are computed from the sessions it keeps:
 * the sessions that clicked each leading category most;
 * every action of the sampled and of the top sessions.
 
-``TaskBatch`` computes these for any number of tasks from one scan of the
-log: per-(session, day) partial summaries and per-(day, session, category)
-touch counts are built once and written to the shared folder; each task's
-date range is then merged from them. Every result carries ``task_id``, so
-per-task ranking and sampling are windows partitioned by task.
+``TaskBatch`` computes these for any number of tasks with a plan whose shape
+does not depend on the number of tasks: the sessions of every distinct date
+range come from one pass over the log, each session is exploded into the
+tasks whose conditions it meets, and per-(day, session, category) touch
+counts are joined with those (task, session) pairs. The kept sessions and the
+per-task touch counts are written to the shared folder, which cuts lineage
+and fixes one consistent set for all five results. Every result carries
+``task_id``, so per-task ranking and sampling are windows partitioned by task.
 """
 
 from __future__ import annotations
