@@ -135,3 +135,11 @@ def test_catalog_tables_read_like_files(spark, sf001):
     by_name = read_raw_actions(spark, "log_view", "2026-03-09", "2026-03-09").count()
     by_path = read_raw_actions(spark, f"{sf001}/user_visit_action.parquet", "2026-03-09", "2026-03-09").count()
     assert by_name == by_path > 0
+
+
+def test_command_line_shows_a_job(spark, sf0001, capsys):
+    from visitflow.__main__ import main
+
+    main(["show", "user_value_profile", "--data", sf0001, "--limit", "3"])
+    out = capsys.readouterr().out
+    assert "attribute" in out and "user_count" in out

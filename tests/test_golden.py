@@ -115,3 +115,13 @@ def test_failed_task_leaves_no_rows_and_stops_no_other(spark, golden, tmp_path,
     again = {r.task_id: r.status for r in
              runs.run_all_session_tasks(acts, usrs, tsk, target, str(tmp_path / "work")).collect()}
     assert again == {2: "done", 3: "skipped", 4: "invalid", 5: "done"}
+
+
+def test_all_task_queries_with_no_runnable_task(spark, tmp_path):
+    from tests.fixture_tables import golden_raw_actions as raw_rows
+
+    folder = write_tables(spark, str(tmp_path / "none"), raw_rows(), GOLDEN_USERS, [GOLDEN_TASKS[1], GOLDEN_TASKS[2]])
+    for job in (jobs.session_stats_all_tasks, jobs.top_categories_all_tasks, jobs.session_sample_all_tasks,
+                jobs.top_sessions_all_tasks):
+        df = job(spark, folder)
+        assert df.count() == 0 and df.columns[0] == "task_id"

@@ -503,24 +503,41 @@ def run_all_session_tasks(spark, data_dir, n=100, k=10, seed=DEFAULT_SEED):
 
 # ------------------------------------------------------------------ all tasks at once (no writes)
 
+_ALL_TASK_SCHEMAS = {
+    "stats": "task_id bigint, session_count bigint, " + ", ".join(f"`{b}` double" for b in st.STAT_COLUMNS[1:]),
+    "top_categories": "task_id bigint, rank int, category_id bigint, click_count bigint, order_count bigint, "
+                      "pay_count bigint",
+    "sample_rows": "task_id bigint, session_id string, start_time string, search_keywords string, "
+                   "click_category_ids string",
+    "top_sessions": "task_id bigint, category_id bigint, session_id string, click_count bigint",
+}
+
+
+def _all_tasks(spark, data_dir, result: str, n=100, seed=DEFAULT_SEED) -> DataFrame:
+    specs = _session_tasks(spark, data_dir)
+    if not specs:
+        return spark.createDataFrame([], _ALL_TASK_SCHEMAS[result])
+    return getattr(_batch(spark, data_dir, specs, n=n, seed=seed), result)()
+
+
 def session_stats_all_tasks(spark, data_dir):
     """The statistics row of every valid session task, from one scan."""
-    return _batch(spark, data_dir, _session_tasks(spark, data_dir)).stats()
+    return _all_tasks(spark, data_dir, "stats")
 
 
 def top_categories_all_tasks(spark, data_dir):
     """The leading ten categories of every valid session task, from one scan."""
-    return _batch(spark, data_dir, _session_tasks(spark, data_dir)).top_categories()
+    return _all_tasks(spark, data_dir, "top_categories")
 
 
 def session_sample_all_tasks(spark, data_dir, n=100, seed=DEFAULT_SEED):
     """The proportional sample of every valid session task, from one scan."""
-    return _batch(spark, data_dir, _session_tasks(spark, data_dir), n=n, seed=seed).sample_rows()
+    return _all_tasks(spark, data_dir, "sample_rows", n=n, seed=seed)
 
 
 def top_sessions_all_tasks(spark, data_dir):
     """The top sessions of every valid session task's leading categories."""
-    return _batch(spark, data_dir, _session_tasks(spark, data_dir)).top_sessions()
+    return _all_tasks(spark, data_dir, "top_sessions")
 
 
 # ------------------------------------------------------------------ incremental and streaming
