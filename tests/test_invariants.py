@@ -76,3 +76,15 @@ def test_category_activity_equals_three_left_joins(spark, sf001):
     one_pass = categories.category_activity(acts)
     cols = ["category_id", "click_count", "order_count", "pay_count"]
     assert sorted(joined.select(*cols).collect()) == sorted(one_pass.select(*cols).collect())
+
+
+def test_global_rank_matches_a_plain_sort(spark):
+    from visitflow.operators.ranking import global_rank
+
+    # Many ties on the first keys; the unique id makes the order total.
+    df = spark.range(5000).select(F.col("id"), (F.col("id") % 7).alias("a"), (F.col("id") % 3).alias("b"))
+    order = [F.col("a").desc(), F.col("b").asc(), F.col("id").asc()]
+    ranked = global_rank(df.repartition(11), order, partitions=6).collect()
+    expected = [r.id for r in df.orderBy(*order).collect()]
+    assert [r.id for r in sorted(ranked, key=lambda r: r["rank"])] == expected
+    assert sorted(r["rank"] for r in ranked) == list(range(1, 5001))
