@@ -125,3 +125,16 @@ def test_all_task_queries_with_no_runnable_task(spark, tmp_path):
                 jobs.top_sessions_all_tasks):
         df = job(spark, folder)
         assert df.count() == 0 and df.columns[0] == "task_id"
+
+
+def test_run_all_in_chunks_matches_one_batch(spark, golden, tmp_path):
+    from visitflow.plans import runs
+    from visitflow.sinks.results import SESSION_AGGR_STAT, ParquetTarget, read_task_rows
+
+    acts, usrs, tsk = jobs.actions(spark, golden), jobs.users(spark, golden), jobs.tasks(spark, golden)
+    one, many = ParquetTarget(str(tmp_path / "one")), ParquetTarget(str(tmp_path / "many"))
+    a = sorted(runs.run_all_session_tasks(acts, usrs, tsk, one, str(tmp_path / "w1")).collect())
+    b = sorted(runs.run_all_session_tasks(acts, usrs, tsk, many, str(tmp_path / "w2"), chunk_size=1).collect())
+    assert a == b
+    assert sorted(read_task_rows(spark, SESSION_AGGR_STAT, one).collect()) == \
+        sorted(read_task_rows(spark, SESSION_AGGR_STAT, many).collect())

@@ -107,14 +107,17 @@ def _params_key(n: int, k: int, seed: int) -> str:
 
 
 def run_all_session_tasks(actions: DataFrame, users: DataFrame, tasks: DataFrame, target: ParquetTarget,
-                          work: str, n: int = 100, k: int = 10, seed: int = 0) -> DataFrame:
+                          work: str, n: int = 100, k: int = 10, seed: int = 0,
+                          chunk_size: int | None = None) -> DataFrame:
     """Run every session task of the queue; one status row per task.
 
     Status is ``done``, ``invalid`` (a session task without a valid date
     range), ``skipped`` (another task type) or ``failed``. Finished tasks are
     recorded in ``<target>/_task_status``; a rerun with the same parameters
-    skips them. Tasks run as one batch; if that fails they are retried one by
-    one, so a bad task stops no other and leaves no partial rows.
+    skips them. Tasks run as one batch (one scan of the log), or in batches of
+    ``chunk_size`` so that progress is recorded after each; if a batch fails
+    its tasks are retried one by one, so a bad task stops no other and leaves
+    no partial rows.
     """
     spark = actions.sparkSession
     status_path = f"{target.base.rstrip('/')}/_task_status"
@@ -143,13 +146,15 @@ def run_all_session_tasks(actions: DataFrame, users: DataFrame, tasks: DataFrame
             spark.createDataFrame([(t, status, key)], STATUS_SCHEMA).write.mode("overwrite").parquet(
                 f"{status_path}/task={t}")
 
-    if todo:
+    size = chunk_size or max(1, len(todo))
+    for start in range(0, len(todo), size):
+        chunk = todo[start:start + size]
         try:
-            run_task_batch(actions, users, todo, target, f"{work}/batch", n=n, k=k, seed=seed)
-            record([s.task_id for s in todo], "done")
+            run_task_batch(actions, users, chunk, target, f"{work}/batch_{start}", n=n, k=k, seed=seed)
+            record([s.task_id for s in chunk], "done")
         except Exception:
             log.exception("task batch failed; retrying its tasks one by one")
-            for s in todo:
+            for s in chunk:
                 try:
                     run_task_batch(actions, users, [s], target, f"{work}/task_{s.task_id}", n=n, k=k, seed=seed)
                     record([s.task_id], "done")
