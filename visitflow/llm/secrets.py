@@ -109,9 +109,11 @@ def find_secrets(docs: DataFrame, key: str = "doc_id", ledger: str | None = None
                                                     s["end"].alias("end"), F.col("rule").alias("rule")))
     found = stored(rows.groupBy("blob").agg(F.array_sort(F.flatten(F.collect_list(spans))).alias("secrets")),
                    "secret-findings")
-    joined = docs.alias("d").join(found.alias("f"), blob_id(F.col("d.text")) == F.col("f.blob"), "left")
+    # The address is a column of its own, so that the text moves only if the caller keeps it.
+    addressed = docs.withColumn("__blob", blob_id(F.col("text")))
+    joined = addressed.alias("d").join(found.alias("f"), F.col("d.__blob") == F.col("f.blob"), "left").drop("__blob", "blob")
     none = F.array().cast("array<struct<start: bigint, number: int, end: bigint, rule: string>>")
-    return joined.select("d.*", F.coalesce("f.secrets", none).alias("secrets"))
+    return joined.withColumn("secrets", F.coalesce("secrets", none))
 
 
 def redact(found: DataFrame, mark: str = "[secret]") -> DataFrame:
