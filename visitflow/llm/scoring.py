@@ -18,6 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,7 +28,7 @@ from visitflow.llm.tables import read_table, stored
 
 PIECE_VOCABULARY = "piece_bpe_32k.model"
 # Tokens of whole documents whose distinct words are looked up together.
-CHUNK_TOKENS = 2_000_000
+CHUNK_TOKENS = 8_000_000
 # The end of a text, as a token: no word holds white space.
 END = b"\n"
 
@@ -161,7 +162,7 @@ def _chunked(docs: DataFrame) -> DataFrame:
                 self[word] = len(self)
                 return self[word]
 
-        numbers, trained = Numbers(), []
+        numbers, trained, compress = Numbers(), [], zstandard.ZstdCompressor(level=1).compress
 
         def finish() -> Iterator[pd.DataFrame]:
             counts = np.bincount(np.concatenate([np.zeros(0, "<i4"), *trained]), minlength=len(numbers))
@@ -177,7 +178,7 @@ def _chunked(docs: DataFrame) -> DataFrame:
                 for doc, held, text in zip(some["doc_id"].astype("Int64"), some["held_out"], some["text"]):
                     found = [*(text or "").encode().lower().split(), END]
                     ids = np.fromiter(map(numbers.__getitem__, found), "<i4", len(found))
-                    rows.append((part << 32 | turn, doc, held, ids.tobytes(), None, None, None))
+                    rows.append((part << 32 | turn, doc, held, compress(ids.tobytes()), None, None, None))
                     size += len(ids)
                     if not held:
                         trained.append(ids)
@@ -229,25 +230,26 @@ def score_texts(docs: DataFrame, held_out: Column, vocabulary: str) -> DataFrame
 
     def weighed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            known = batch["count"].to_numpy()
+            counts = batch["count"].to_numpy()
             # New tokens share what (distinct + 1) training tokens would have.
             spelled = lattice.log_probabilities(batch["word"].tolist()) + np.log((distinct + 1) / (distinct + 2))
             spelled[batch["word"] == END] = -np.log(distinct + 2)
             with np.errstate(divide="ignore"):
-                mixed = np.logaddexp(np.log(known), np.log(distinct + 1) + spelled) - np.log(total + distinct + 1)
-            yield pd.DataFrame({"word": batch["word"], "known": known > 0, "score": mixed / np.log(10),
-                                "base": np.log10((known + 1) / (total + distinct + 1))})
+                mixed = np.logaddexp(np.log(counts), np.log(distinct + 1) + spelled) - np.log(total + distinct + 1)
+            yield pd.DataFrame({"word": batch["word"], "total": counts, "score": mixed / np.log(10)})
 
-    values = stored(words.mapInPandas(weighed, "word binary, known boolean, score double, base double"), "scoring-values")
-    answers = asked.join(values, "word").select(F.col("chunk").alias("asker"), "number", "known", "base", "score")
+    values = stored(words.mapInPandas(weighed, "word binary, total long, score double"), "scoring-values")
+    answers = asked.join(values, "word").select(F.col("chunk").alias("asker"), "number", "total", "score")
 
     def scored(texts: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
-        answers = answers.sort_values("number")
-        table = np.stack([answers["known"].to_numpy(float), answers["base"].to_numpy(), answers["score"].to_numpy()])
-        sums = [table[:, np.frombuffer(t, "<i4")].sum(axis=1) for t in texts["tokens"]]
+        answers, decompress = answers.sort_values("number"), zstandard.ZstdDecompressor().decompress
+        counts = answers["total"].to_numpy()
+        table = np.stack([counts > 0, np.log10((counts + 1) / (total + distinct + 1)), answers["score"].to_numpy()])
+        tokens = [np.frombuffer(decompress(t), "<i4") for t in texts["tokens"]]
+        sums = [table[:, t].sum(axis=1) for t in tokens]
         known, base, score = np.array(sums).reshape(-1, 3).T
         return pd.DataFrame({"doc_id": texts["doc_id"].astype("Int64"), "held_out": texts["held_out"],
-                             "n_tokens": texts["tokens"].str.len() // 4, "n_known": known.astype(np.int64),
+                             "n_tokens": [len(t) for t in tokens], "n_known": known.astype(np.int64),
                              "train_tokens": total, "base_score": base, "score": score})
 
     texts = chunks.where("word IS NULL").select("chunk", "doc_id", "held_out", "tokens")
