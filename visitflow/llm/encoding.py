@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 import re
+from itertools import chain
 
 import numpy as np
 
@@ -76,7 +77,7 @@ class WordEncoder:
         if word not in self.cache:
             spelled = (word.replace(" ", chr(BYTE_SYMBOLS[0x20])) if word.isascii()
                        else word.encode().decode("latin-1").translate(BYTE_SYMBOLS))
-            self.cache[word] = np.array([t.id for t in self.tokenizer.model.tokenize(spelled)], dtype="<u4").tobytes()
+            self.cache[word] = b"".join([t.id.to_bytes(4, "little") for t in self.tokenizer.model.tokenize(spelled)])
         return self.cache[word]
 
     def _learn(self, words: set[str]) -> None:
@@ -84,7 +85,7 @@ class WordEncoder:
         for w in words:
             core = w.rstrip(".,")
             letters = core.removeprefix(" ") if self.spaced else core
-            if letters.isalpha() and max(letters) <= "\xff":
+            if letters.isalpha() and (letters.isascii() or max(letters) <= "\xff"):
                 end = w[len(core):]
                 if end not in self.ends:
                     self.ends[end] = self._plain(end)
@@ -108,7 +109,7 @@ class WordEncoder:
         if len(self.cache) > CACHED_WORDS:
             self.cache.clear()
         known = self.cache
-        new = {w for words in split if words for w in words if w not in known}
+        new = set(chain.from_iterable(filter(None, split))).difference(known)
         if new:
             self._learn(new)
         return [self._plain(t) if words is None else b"".join(map(known.__getitem__, words))

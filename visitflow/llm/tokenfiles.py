@@ -32,7 +32,7 @@ DICTIONARY_BYTES = 65536
 BLOCK_BYTES = 4 << 20
 
 _BLOCKS = ("part int, block int, first_doc bigint, last_doc bigint, doc_ids array<bigint>, frame_ends array<bigint>, "
-           "token_counts array<bigint>, tokens bigint, id_bytes int, dictionary_sha256 string, payload binary")
+           "token_counts array<bigint>, tokens_before bigint, tokens bigint, id_bytes int, dictionary_sha256 string, payload binary")
 
 
 def _serialized(ids: bytes, id_bytes: int) -> bytes:
@@ -76,14 +76,14 @@ def write_token_files(docs: DataFrame, path: str, vocabulary: str) -> None:
 
     def blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoder = WordEncoder(vocabulary, spaced=True)
-        compress = zstandard.ZstdCompressor(level=3, dict_data=zstandard.ZstdCompressionDict(dictionary)).compress
+        compress = zstandard.ZstdCompressor(level=1, dict_data=zstandard.ZstdCompressionDict(dictionary)).compress
         end = np.array([END_ID], dtype="<u4").tobytes()
-        part, block, frames, ids_of, counts, held = None, 0, [], [], [], 0
+        part, block, before, frames, ids_of, counts, held = None, 0, 0, [], [], [], 0
 
         def flush() -> pd.DataFrame:
             known = [i for i in ids_of if i is not None]
             return pd.DataFrame([(part, block, min(known, default=None), max(known, default=None), ids_of,
-                                  np.cumsum([len(f) for f in frames]), counts, sum(counts), id_bytes, digest,
+                                  np.cumsum([len(f) for f in frames]), counts, before, sum(counts), id_bytes, digest,
                                   b"".join(frames))], columns=[c.split()[0] for c in _BLOCKS.split(", ")])
 
         for batch in batches:
@@ -93,6 +93,7 @@ def write_token_files(docs: DataFrame, path: str, vocabulary: str) -> None:
                 for doc, p, tokens in zip(ids[at:at + 200], some["part"], encoder.encode(some["text"].tolist())):
                     if frames and (p != part or held > BLOCK_BYTES):
                         yield flush()
+                        before = before + sum(counts) if p == part else 0
                         block, frames, ids_of, counts, held = block + 1, [], [], [], 0
                     part = p
                     tokens += end
@@ -116,11 +117,8 @@ def read_token_files(spark: SparkSession, path: str, doc_ids: list[int] | None =
     dictionaries = {r["sha256"]: bytes(r["dictionary"]) for r in spark.read.parquet(f"{path}/dictionary").collect()}
     blocks = spark.read.schema(_BLOCKS).parquet(f"{path}/blocks")
     wanted = None if doc_ids is None else set(doc_ids)
-    # Block sums first by partition, then by block within it: both small beside the payload.
-    before_part = running_totals(blocks, "part", "tokens", "part_start")
-    before_block = F.expr("sum(tokens) OVER (PARTITION BY part ORDER BY block) - tokens")
-    starts = (blocks.select("part", "block", before_block.alias("block_start")).join(F.broadcast(before_part), "part")
-              .select("part", "block", (F.col("part_start") + F.col("block_start")).alias("first")))
+    # One row per partition of the writer.
+    starts = running_totals(blocks, "part", "tokens", "first")
     if wanted is not None:
         blocks = blocks.where(" OR ".join(f"{int(i)} BETWEEN first_doc AND last_doc" for i in sorted(wanted)) or "false")
 
@@ -129,19 +127,18 @@ def read_token_files(spark: SparkSession, path: str, doc_ids: list[int] | None =
                    for k, d in dictionaries.items()}
         for batch in batches:
             for b in batch.itertuples():
-                decompress, rows, at, start = readers[b.dictionary_sha256].decompress, [], 0, 0
+                decompress, rows, at, start = readers[b.dictionary_sha256].decompress, [], 0, b.tokens_before
                 for doc, stop, n in zip(b.doc_ids, b.frame_ends, b.token_counts):
                     doc = None if doc is None or doc != doc else int(doc)
                     if wanted is None or doc in wanted:
                         ids = np.frombuffer(decompress(b.payload[at:stop]), dtype=f"<u{b.id_bytes}").astype("<u4")
-                        rows.append((b.part, b.block, doc, start, int(n), ids.tobytes()))
+                        rows.append((b.part, doc, start, int(n), ids.tobytes()))
                     at, start = stop, start + int(n)
-                yield pd.DataFrame(rows, columns=["part", "block", "doc_id", "inside", "n_tokens", "ids"]).astype(
+                yield pd.DataFrame(rows, columns=["part", "doc_id", "inside", "n_tokens", "ids"]).astype(
                     {"doc_id": "Int64"})
 
-    read = blocks.mapInPandas(documents, "part int, block int, doc_id bigint, inside bigint, n_tokens bigint, ids binary")
-    # One row per block of some megabytes.
-    return (read.join(starts, ["part", "block"])
+    read = blocks.mapInPandas(documents, "part int, doc_id bigint, inside bigint, n_tokens bigint, ids binary")
+    return (read.join(F.broadcast(starts), "part")
             .select("doc_id", (F.col("first") + F.col("inside")).alias("start"), "n_tokens", "ids"))
 
 
