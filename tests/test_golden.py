@@ -1,6 +1,7 @@
 """The whole task pipeline on a hand-made fixture with known answers."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.fixture_tables import GOLDEN_TASKS, GOLDEN_USERS, golden_raw_actions, write_tables
 from visitflow import jobs
@@ -138,3 +139,39 @@ def test_run_all_in_chunks_matches_one_batch(spark, golden, tmp_path):
     assert a == b
     assert sorted(read_task_rows(spark, SESSION_AGGR_STAT, one).collect()) == \
         sorted(read_task_rows(spark, SESSION_AGGR_STAT, many).collect())
+
+
+def test_changed_conditions_are_computed_anew_and_a_failure_keeps_earlier_rows(spark, golden, tmp_path, monkeypatch):
+    from visitflow.plans import runs
+    from visitflow.sinks.results import SESSION_AGGR_STAT, TOP10_SESSION, ParquetTarget, read_task_rows
+
+    acts, usrs, tsk = jobs.actions(spark, golden), jobs.users(spark, golden), jobs.tasks(spark, golden)
+    target = ParquetTarget(str(tmp_path / "results"))
+
+    def counts(tasks, work):
+        rows = runs.run_all_session_tasks(acts, usrs, tasks, target, str(tmp_path / work)).collect()
+        return {r.task_id: r.session_count for r in rows if r.status == "done"}
+
+    assert counts(tsk, "w1") == {2: 4, 5: 0}
+    none_match = tsk.withColumn("task_param", F.regexp_replace("task_param", r"^\{", '{"keywords": ["no such word"], '))
+    assert counts(none_match, "w2")[2] == 0
+    counts(tsk, "w3")
+    original = runs.result_frame
+
+    def failing(batch, table):  # made-up failure for the test
+        if table == TOP10_SESSION:
+            raise RuntimeError("made-up failure for the test")
+        return original(batch, table)
+
+    monkeypatch.setattr(runs, "result_frame", failing)
+    with pytest.raises(RuntimeError):
+        runs.run_session_task(acts, usrs, jobs.spec(spark, golden, 2), target, str(tmp_path / "w4"))
+    assert [r.session_count for r in read_task_rows(spark, SESSION_AGGR_STAT, target, [2]).collect()] == [4]
+
+
+def test_frames_stay_valid_when_other_jobs_run(spark, golden):
+    stats = jobs.session_stats_all_tasks(spark, golden)
+    report = jobs.top_categories_report(spark, golden)
+    top, again = jobs.top_categories_all_tasks(spark, golden), jobs.top_categories_report(spark, golden)
+    assert {r.task_id for r in stats.collect()} >= {r.task_id for r in top.collect()}
+    assert sorted(report.collect()) == sorted(again.collect())

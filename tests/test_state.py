@@ -102,3 +102,30 @@ def test_dedupe_and_ingest_store_their_counts(spark, sf001, tmp_path):
     c = spark.read.parquet(str(tmp_path / "ingest" / "counts")).first()
     assert c.valid == typed and c.read == c.valid + c.quarantined
     assert spark.read.parquet(str(tmp_path / "ingest" / "quarantine")).count() == c.quarantined
+
+
+def _log_as_folder(spark, source, folder, parts):
+    """The action table as a folder of part files, with the other tables beside it."""
+    spark.read.parquet(f"{source}/user_visit_action.parquet").repartition(parts).write.parquet(
+        f"{folder}/user_visit_action.parquet")
+    return folder
+
+
+def test_streams_read_a_log_stored_as_part_files(spark, sf0001, tmp_path):
+    folder = _log_as_folder(spark, sf0001, str(tmp_path / "tables"), 3)
+    expected = sorted(jobs.action_quality_counts(spark, folder).collect())
+    assert sorted(jobs.stream_action_quality_counts(spark, folder).collect()) == expected
+    assert sorted(jobs.stream_action_quality_counts(spark, sf0001).collect()) == expected
+    # A part that arrives later is read on the next start, once.
+    spark.read.parquet(f"{sf0001}/user_visit_action.parquet").limit(10).write.mode("append").parquet(
+        f"{folder}/user_visit_action.parquet")
+    assert sorted(jobs.stream_action_quality_counts(spark, folder).collect()) == \
+        sorted(jobs.action_quality_counts(spark, folder).collect())
+
+
+def test_an_empty_log_gives_empty_tables(spark, sf0001, tmp_path):
+    folder = str(tmp_path / "empty")
+    spark.read.parquet(f"{sf0001}/user_visit_action.parquet").where("false").write.parquet(
+        f"{folder}/user_visit_action.parquet")
+    assert jobs.ingest_user_actions(spark, folder).count() == 0
+    assert jobs.upsert_session_summaries(spark, folder).count() == 0

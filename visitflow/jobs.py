@@ -25,7 +25,7 @@ from visitflow.plans.tasks import TaskBatch, task_filtered_actions, task_kept_se
 from visitflow.schemas import ACTION_COLUMNS, DETAIL_COLUMNS
 from visitflow.session import pin_time_zone, work_dir
 from visitflow.sinks.results import (SESSION_AGGR_STAT, SESSION_DETAIL, SESSION_RANDOM_EXTRACT, TOP10_CATEGORY,
-                                     TOP10_SESSION, ParquetTarget, read_task_rows)
+                                     TOP10_SESSION, ParquetTarget, is_folder)
 from visitflow.sources.tables import (ACTION_TABLE, TASK_TABLE, USER_TABLE, read_raw_actions, read_tasks,
                                       table_path)
 from visitflow.sources.tables import scan_users as read_users
@@ -88,9 +88,8 @@ def _target(spark, data_dir) -> ParquetTarget:
 def _batch(spark, data_dir, specs: list[TaskSpec], n=100, k=10, seed=DEFAULT_SEED) -> TaskBatch:
     lo = min(s.start_date for s in specs)
     hi = max(s.end_date for s in specs)
-    key = f"{data_dir}|{[s.task_id for s in specs]}|{n}|{k}|{seed}"
     return TaskBatch(actions(spark, data_dir, lo, hi), users(spark, data_dir), specs,
-                     work_dir(spark, "task-batch", key=key), n=n, k=k, seed=seed)
+                     work_dir(spark, "task-batch"), n=n, k=k, seed=seed)
 
 
 def _session_tasks(spark, data_dir) -> list[TaskSpec]:
@@ -98,9 +97,9 @@ def _session_tasks(spark, data_dir) -> list[TaskSpec]:
     specs = task_specs(tasks(spark, data_dir))
     for s in specs:
         if not s.is_session_task:
-            log.info("task %s skipped: type %s is not %s", s.task_id, s.task_type, "session_analysis")
+            log.warning("task %s skipped: type %s is not %s", s.task_id, s.task_type, "session_analysis")
         elif not s.valid:
-            log.info("task %s skipped: no valid date range or unreadable parameters", s.task_id)
+            log.warning("task %s skipped: no valid date range or unreadable parameters", s.task_id)
     return [s for s in specs if s.valid and s.is_session_task]
 
 
@@ -124,7 +123,8 @@ def ingest_user_actions(spark: SparkSession, data_dir: str, output: str | None =
     log.info("ingest: %s rows read, %s valid, %s quarantined", counts["read"], counts["valid"], counts["quarantined"])
     spark.createDataFrame([(counts["read"], counts["valid"], counts["quarantined"])],
                           "read bigint, valid bigint, quarantined bigint").write.mode("overwrite").parquet(f"{out}/counts")
-    return spark.read.parquet(f"{out}/actions").select(*ACTION_COLUMNS)
+    # The declared schema also reads a log without valid rows, which leaves no file.
+    return spark.read.schema(ingest.typed_actions(raw).schema).parquet(f"{out}/actions").select(*ACTION_COLUMNS)
 
 
 def action_quality_counts(spark, data_dir):
@@ -314,9 +314,19 @@ def rank_categories(spark, data_dir, task_id=DEFAULT_TASK):
     return categories.rank_categories(category_activity(spark, data_dir, task_id))
 
 
+def _kept_clicks(spark, data_dir, task_id):
+    """Click counts per (category, session) of a task's kept sessions, and those sessions' actions.
+
+    Clicks are counted before the join: a session with very many actions joins as a few counts.
+    """
+    _, acts, kept, filtered = _kept_and_filtered(spark, data_dir, task_id)
+    return ts.session_category_clicks(acts).join(kept.select("session_id"), "session_id", "left_semi").select(
+        "category_id", "session_id", "click_count"), filtered
+
+
 def session_category_clicks(spark, data_dir, task_id=DEFAULT_TASK):
     """Clicks per (category, session) within a task's kept sessions."""
-    return ts.session_category_clicks(filtered_session_actions(spark, data_dir, task_id))
+    return _kept_clicks(spark, data_dir, task_id)[0]
 
 
 def top_sessions_per_category(spark, data_dir, task_id=DEFAULT_TASK, k=10):
@@ -330,14 +340,14 @@ def _top_of_task(filtered: DataFrame, k: int) -> DataFrame:
 
 def top_category_session_clicks(spark, data_dir, task_id=DEFAULT_TASK, k=10):
     """Per-session click counts restricted to a task's leading k categories."""
-    filtered = filtered_session_actions(spark, data_dir, task_id)
-    return ts.top_category_session_clicks(filtered, _top_of_task(filtered, k))
+    clicks, filtered = _kept_clicks(spark, data_dir, task_id)
+    return ts.top_category_session_clicks(clicks, _top_of_task(filtered, k))
 
 
 def top_session_actions(spark, data_dir, task_id=DEFAULT_TASK, k=10):
     """In-range actions of a task's top sessions, once per session."""
-    filtered = filtered_session_actions(spark, data_dir, task_id)
-    clicks = ts.top_category_session_clicks(filtered, _top_of_task(filtered, k))
+    clicks, filtered = _kept_clicks(spark, data_dir, task_id)
+    clicks = ts.top_category_session_clicks(clicks, _top_of_task(filtered, k))
     ids = ts.top_sessions_per_category(clicks, k).select("session_id").distinct()  # <= k * k rows
     return filtered.join(F.broadcast(ids), "session_id", "left_semi").select(*ACTION_COLUMNS)
 
@@ -449,10 +459,8 @@ def approx_daily_active_users(spark, data_dir):
 
 def _report(spark, data_dir, task_id, table, columns, n=100, k=10, seed=DEFAULT_SEED):
     s = spec(spark, data_dir, task_id)
-    target = _target(spark, data_dir)
     batch = _batch(spark, data_dir, [s], n=n, k=k, seed=seed)
-    runs.write_batch(batch, target, [table])
-    return read_task_rows(spark, table, target, [s.task_id]).select(*columns)
+    return runs.write_batch(batch, _target(spark, data_dir), [table])[table].select(*columns)
 
 
 def session_stats_report(spark, data_dir, task_id=DEFAULT_TASK):
@@ -487,18 +495,16 @@ def top_sessions_report(spark, data_dir, task_id=DEFAULT_TASK, k=10):
 def run_session_task(spark, data_dir, task_id=DEFAULT_TASK, n=100, k=10, seed=DEFAULT_SEED):
     """Run one task end to end, writing all five tables; returns its statistics row."""
     s = spec(spark, data_dir, task_id)
-    key = f"{data_dir}|run|{task_id}|{n}|{k}|{seed}"
     stats = runs.run_session_task(_task_actions(spark, data_dir, s), users(spark, data_dir), s,
-                                  _target(spark, data_dir), work_dir(spark, "task-run", key=key), n=n, k=k, seed=seed)
+                                  _target(spark, data_dir), work_dir(spark, "task-run"), n=n, k=k, seed=seed)
     return stats.select("task_id", *st.STAT_COLUMNS)
 
 
 def run_all_session_tasks(spark, data_dir, n=100, k=10, seed=DEFAULT_SEED):
     """Run every session task of the queue; one status row per task, resumable."""
-    key = f"{data_dir}|all|{n}|{k}|{seed}"
     return runs.run_all_session_tasks(actions(spark, data_dir), users(spark, data_dir), tasks(spark, data_dir),
                                       ParquetTarget(work_dir(spark, "results-all", key=data_dir)),
-                                      work_dir(spark, "task-run-all", key=key), n=n, k=k, seed=seed)
+                                      work_dir(spark, "task-run-all"), n=n, k=k, seed=seed)
 
 
 # ------------------------------------------------------------------ all tasks at once (no writes)
@@ -555,7 +561,10 @@ def _stream_dirs(spark, data_dir, name):
 
 def _action_stream(spark, data_dir):
     pin_time_zone(spark)
-    return stream.read_action_stream(spark, data_dir, f"{ACTION_TABLE}*.parquet")
+    table = table_path(data_dir, ACTION_TABLE)
+    if is_folder(spark, table):  # a log stored as part files
+        return stream.read_action_stream(spark, table)
+    return stream.read_action_stream(spark, data_dir, f"{ACTION_TABLE}.parquet")
 
 
 def stream_ingest_user_actions(spark, data_dir):

@@ -11,6 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from visitflow.plans.materialize import materialize
+from visitflow.session import work_dir
+
 _PART = "__rank_part"
 _LOCAL = "__rank_local"
 
@@ -23,7 +26,9 @@ def global_rank(df: DataFrame, order: list[Column], rank_col: str = "rank",
     distinct and reproducible.
     """
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *order).withColumn(_PART, F.spark_partition_id())
+    # Stored once with its partition number: ranks and sizes must see the same partitions.
+    ranged = materialize(df.repartitionByRange(n, *order).withColumn(_PART, F.spark_partition_id()),
+                         work_dir(df.sparkSession, "rank"))
     local = ranged.withColumn(_LOCAL, F.row_number().over(Window.partitionBy(_PART).orderBy(*order)))
     sizes = ranged.groupBy(_PART).agg(F.count(F.lit(1)).alias("__n"))
     # Offsets over at most ``n`` rows: one per range partition.

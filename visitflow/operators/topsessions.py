@@ -25,13 +25,6 @@ def top_sessions_per_category(clicks: DataFrame, k: int = 10) -> DataFrame:
             .where(F.col("__rn") <= F.lit(int(k))).drop("__rn"))
 
 
-def top_category_session_clicks(actions: DataFrame, top: DataFrame) -> DataFrame:
-    """Per-session click counts restricted to the categories in ``top``.
-
-    ``top`` holds at most k rows, so it is broadcast; the restriction runs on
-    the click rows before they are aggregated.
-    """
-    ids = F.broadcast(top.select("category_id"))
-    clicks = actions.where(F.col("click_category_id").isNotNull())
-    kept = clicks.join(ids, clicks["click_category_id"] == ids["category_id"], "left_semi")
-    return session_category_clicks(kept)
+def top_category_session_clicks(clicks: DataFrame, top: DataFrame) -> DataFrame:
+    """Per-session click counts restricted to the (at most k) categories in ``top``."""
+    return clicks.join(top.select("category_id"), "category_id", "left_semi")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import logging
 
 from pyspark.sql import DataFrame
@@ -11,8 +12,8 @@ from visitflow.plans.materialize import materialize
 from visitflow.plans.tasks import TaskBatch
 from visitflow.sinks.results import (RESULT_TABLES, SESSION_AGGR_STAT, SESSION_DETAIL, SESSION_RANDOM_EXTRACT,
                                      TOP10_CATEGORY, TOP10_SESSION, JdbcTarget, ParquetTarget, path_exists,
-                                     read_task_rows, remove_path, write_task_rows)
-from visitflow.sources.tasks import TaskSpec, load_task_spec, task_specs
+                                     read_task_rows, write_task_rows)
+from visitflow.sources.tasks import TaskSpec, task_specs
 
 log = logging.getLogger(__name__)
 
@@ -32,60 +33,37 @@ def result_frame(batch: TaskBatch, table: str) -> DataFrame:
     raise ValueError(f"unknown result table {table}")
 
 
-def write_batch(batch: TaskBatch, target, tables: list[str] | None = None,
-                written: list[tuple[str, int]] | None = None) -> list[tuple[str, int]]:
+def write_batch(batch: TaskBatch, target, tables: list[str] | None = None) -> dict[str, DataFrame]:
     """Write the batch's rows of ``tables``; each task's earlier rows are replaced.
 
-    Parquet: one dynamic-partition-overwrite job per table over the
-    ``task_id`` partitions, plus an explicit empty write for tasks that have
-    no rows in that table (so their stale rows disappear too). Every
-    (table, task_id) folder is appended to ``written`` before it is written,
-    so a caller can remove them if this or a later step fails.
+    All results are computed into the batch's work folder before the first one is
+    published, so a failure leaves the earlier rows as they were. The returned frames
+    read that folder and stay valid when a later run replaces the published rows.
     """
-    tables = tables or RESULT_TABLES
+    results = {t: materialize(result_frame(batch, t), f"{batch.work}/result_{t}") for t in tables or RESULT_TABLES}
     task_ids = [s.task_id for s in batch.specs]
-    written = [] if written is None else written
-    for table in tables:
-        if table == SESSION_AGGR_STAT and isinstance(target, ParquetTarget):
-            # One row per task of the batch by construction: no empty task to clear.
-            written.extend((table, t) for t in task_ids)
-            (result_frame(batch, table).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("task_id").parquet(target.table_path(table)))
-            continue
-        rows = materialize(result_frame(batch, table), f"{batch.work}/result_{table}")
+    for table, rows in results.items():
         if isinstance(target, JdbcTarget):
             for t in task_ids:
                 write_task_rows(rows.where(F.col("task_id") == t), table, t, target)
             continue
         present = {r.task_id for r in rows.select("task_id").distinct().collect()}  # <= tasks in batch
         for t in task_ids:
-            if t not in present:
-                written.append((table, t))
-                rows.where(F.lit(False)).drop("task_id").write.mode("overwrite").parquet(target.task_path(table, t))
+            if t not in present:  # its stale rows go
+                write_task_rows(rows.where(F.lit(False)), table, t, target)
         if present:
-            written.extend((table, t) for t in present)
             (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy("task_id").parquet(target.table_path(table)))
-    return written
-
+    return results
 
-def discard(batch_spark, target, written: list[tuple[str, int]]) -> None:
-    """Remove result folders written earlier in this run by a task that then failed."""
-    if isinstance(target, ParquetTarget):
-        for table, t in written:
-            remove_path(batch_spark, target.task_path(table, t))
 
-
-def run_task_batch(actions: DataFrame, users: DataFrame, specs: list[TaskSpec], target, work: str,
-                   n: int = 100, k: int = 10, seed: int = 0) -> None:
-    """Compute and write all five tables for ``specs``; on failure remove what was written."""
-    batch = TaskBatch(actions, users, specs, work, n=n, k=k, seed=seed)
-    written: list[tuple[str, int]] = []
-    try:
-        write_batch(batch, target, written=written)
-    except Exception:
-        discard(actions.sparkSession, target, written)
-        raise
+def input_fingerprint(*frames: DataFrame) -> str:
+    """Changes whenever a file that the frames read is added, removed or rewritten."""
+    files = sorted({f for df in frames for f in df.inputFiles()})
+    if not files:
+        return "none"
+    listed = frames[0].sparkSession.read.format("binaryFile").load(files)  # lists the files, reads no content
+    return str(listed.agg(F.sum(F.xxhash64("path", "modificationTime", "length").cast("decimal(38,0)"))).first()[0])
 
 
 def run_session_task(actions: DataFrame, users: DataFrame, spec: TaskSpec, target: ParquetTarget, work: str,
@@ -95,17 +73,12 @@ def run_session_task(actions: DataFrame, users: DataFrame, spec: TaskSpec, targe
     The caller resolves ``spec`` with :func:`task_spec`, which fails for an
     invalid task before anything is written.
     """
-    run_task_batch(actions, users, [spec], target, work, n=n, k=k, seed=seed)
-    return read_task_rows(actions.sparkSession, SESSION_AGGR_STAT, target, [spec.task_id])
+    return write_batch(TaskBatch(actions, users, [spec], work, n=n, k=k, seed=seed), target)[SESSION_AGGR_STAT]
 
 
 STATUS_SCHEMA = "task_id bigint, status string, params string"
 
 
-def _params_key(n: int, k: int, seed: int) -> str:
-    return f"n={n},k={k},seed={seed}"
-
-
 def run_all_session_tasks(actions: DataFrame, users: DataFrame, tasks: DataFrame, target: ParquetTarget,
                           work: str, n: int = 100, k: int = 10, seed: int = 0,
                           chunk_size: int | None = None) -> DataFrame:
@@ -113,21 +86,21 @@ def run_all_session_tasks(actions: DataFrame, users: DataFrame, tasks: DataFrame
 
     Status is ``done``, ``invalid`` (a session task without a valid date
     range), ``skipped`` (another task type) or ``failed``. Finished tasks are
-    recorded in ``<target>/_task_status``; a rerun with the same parameters
-    skips them. Tasks run as one batch (one scan of the log), or in batches of
+    recorded in ``<target>/_task_status``; a rerun skips them if parameters,
+    conditions and input files are all unchanged. Tasks run as one batch (one scan of the log), or in batches of
     ``chunk_size`` so that progress is recorded after each; if a batch fails
-    its tasks are retried one by one, so a bad task stops no other and leaves
-    no partial rows.
+    its tasks are retried one by one, so a bad task stops no other and keeps
+    its earlier rows.
     """
     spark = actions.sparkSession
     status_path = f"{target.base.rstrip('/')}/_task_status"
-    key = _params_key(n, k, seed)
     specs = task_specs(tasks)
+    inputs = input_fingerprint(actions, users)
+    keys = {s.task_id: hashlib.sha256(repr((n, k, seed, inputs, s)).encode()).hexdigest() for s in specs}
     done_before: set[int] = set()
     if path_exists(spark, status_path):
-        prior = spark.read.schema(STATUS_SCHEMA).parquet(status_path)
-        done_before = {r.task_id for r in prior.where((F.col("status") == "done") & (F.col("params") == key))
-                       .select("task_id").collect()}
+        prior = spark.read.schema(STATUS_SCHEMA).parquet(status_path).where(F.col("status") == "done").collect()
+        done_before = {r.task_id for r in prior if r.params == keys.get(r.task_id)}  # one row per task
     statuses: dict[int, str] = {}
     todo = []
     for s in specs:
@@ -143,20 +116,20 @@ def run_all_session_tasks(actions: DataFrame, users: DataFrame, tasks: DataFrame
     def record(ids: list[int], status: str) -> None:
         for t in ids:
             statuses[t] = status
-            spark.createDataFrame([(t, status, key)], STATUS_SCHEMA).write.mode("overwrite").parquet(
+            spark.createDataFrame([(t, status, keys[t])], STATUS_SCHEMA).write.mode("overwrite").parquet(
                 f"{status_path}/task={t}")
 
     size = chunk_size or max(1, len(todo))
     for start in range(0, len(todo), size):
         chunk = todo[start:start + size]
         try:
-            run_task_batch(actions, users, chunk, target, f"{work}/batch_{start}", n=n, k=k, seed=seed)
+            write_batch(TaskBatch(actions, users, chunk, f"{work}/batch_{start}", n=n, k=k, seed=seed), target)
             record([s.task_id for s in chunk], "done")
         except Exception:
             log.exception("task batch failed; retrying its tasks one by one")
             for s in chunk:
                 try:
-                    run_task_batch(actions, users, [s], target, f"{work}/task_{s.task_id}", n=n, k=k, seed=seed)
+                    write_batch(TaskBatch(actions, users, [s], f"{work}/task_{s.task_id}", n=n, k=k, seed=seed), target)
                     record([s.task_id], "done")
                 except Exception:
                     log.exception("task %s failed", s.task_id)
@@ -165,9 +138,9 @@ def run_all_session_tasks(actions: DataFrame, users: DataFrame, tasks: DataFrame
         if st != "done":
             record([t], st)
 
-    status = spark.read.schema(STATUS_SCHEMA).parquet(status_path).where(F.col("params") == key)
-    status = status.join(load_task_spec(tasks).select("task_id"), "task_id", "left_semi")
-    counts = read_task_rows(spark, SESSION_AGGR_STAT, target).select("task_id", "session_count")
-    return (status.join(counts, "task_id", "left")
-            .select("task_id", "status",
-                    F.when(F.col("status") == "done", F.col("session_count")).alias("session_count")))
+    # One row per task, fixed here: a later run replaces the tables.
+    done = [t for t, st in statuses.items() if st == "done"]
+    counts = {r.task_id: r.session_count for r in read_task_rows(spark, SESSION_AGGR_STAT, target, done)
+              .select("task_id", "session_count").collect()} if done else {}
+    return spark.createDataFrame([(t, st, counts.get(t)) for t, st in sorted(statuses.items())],
+                                 "task_id bigint, status string, session_count bigint")

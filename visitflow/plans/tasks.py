@@ -155,16 +155,11 @@ class TaskBatch:
         return (explode_category_touches(self.actions, "date")
                 .groupBy("date", "session_id", "category_id").agg(*kind_count_columns()))
 
-    def task_touches(self) -> DataFrame:
-        """Mentions per (task, category, session) over the task's kept sessions and range."""
-        def build():
-            ranges = F.broadcast(self.task_ranges)  # one row per task in the batch
-            pairs = self.kept_sessions().select("task_id", "session_id").join(ranges, "task_id")
-            touches = self.daily_touches().join(pairs, "session_id")
-            in_range = touches.where(F.col("date").between(F.col("start_date"), F.col("end_date")))
-            return in_range.groupBy("task_id", "category_id", "session_id").agg(
-                *[F.sum(f"{kind}_count").alias(f"{kind}_count") for kind in ("click", "order", "pay")])
-        return self._once("task_touches", build)
+    def _kept_touches(self) -> DataFrame:
+        """Daily touches of each task's kept sessions within its range."""
+        ranges = F.broadcast(self.task_ranges)  # one row per task in the batch
+        pairs = self.kept_sessions().select("task_id", "session_id").join(ranges, "task_id")
+        return self.daily_touches().join(pairs, "session_id").where(F.col("date").between(F.col("start_date"), F.col("end_date")))
 
     # -- results ---------------------------------------------------------------
 
@@ -192,8 +187,8 @@ class TaskBatch:
 
     def category_activity(self) -> DataFrame:
         """Click, order and pay counts per (task, touched category)."""
-        return self.task_touches().groupBy("task_id", "category_id").agg(
-            *[F.sum(f"{kind}_count").alias(f"{kind}_count") for kind in ("click", "order", "pay")])
+        return self._once("category_activity", lambda: self._kept_touches().groupBy("task_id", "category_id").agg(
+            *[F.sum(f"{kind}_count").alias(f"{kind}_count") for kind in ("click", "order", "pay")]))
 
     def top_categories(self) -> DataFrame:
         """The first k categories of each task, with their 1-based rank.
@@ -210,8 +205,9 @@ class TaskBatch:
     def top_sessions(self) -> DataFrame:
         """For each task's leading category, its k sessions with most clicks."""
         top = F.broadcast(self.top_categories().select("task_id", "category_id"))  # <= tasks * k rows
-        clicks = (self.task_touches().where(F.col("click_count") > 0)
-                  .join(top, ["task_id", "category_id"], "left_semi"))
+        clicks = (self._kept_touches().where(F.col("click_count") > 0)
+                  .join(top, ["task_id", "category_id"], "left_semi")
+                  .groupBy("task_id", "category_id", "session_id").agg(F.sum("click_count").alias("click_count")))
         order = Window.partitionBy("task_id", "category_id").orderBy(F.col("click_count").desc(),
                                                                      F.col("session_id").asc())
         return (clicks.withColumn("__rn", F.row_number().over(order))
@@ -234,23 +230,6 @@ class TaskBatch:
         in_range = joined.where(F.col("date").between(F.col("start_date"), F.col("end_date")))
         return in_range.select("task_id", "origin", *DETAIL_COLUMNS)
 
-    def sampled_actions(self) -> DataFrame:
-        """In-range actions of each task's sampled sessions (with date)."""
-        return self._id_actions(self.sample())
-
-    def top_session_actions(self) -> DataFrame:
-        """In-range actions of each task's top sessions, once per session."""
-        return self._id_actions(self.top_sessions())
-
-    def _id_actions(self, ids: DataFrame) -> DataFrame:
-        ids = ids.select("task_id", "session_id").distinct().join(F.broadcast(self.task_ranges), "task_id")
-        if len(self.specs) * (self.n + self.k * self.k) <= BROADCAST_ID_ROWS:
-            ids = F.broadcast(ids)
-        joined = self.actions.join(ids, "session_id")
-        return (joined.where(F.col("date").between(F.col("start_date"), F.col("end_date")))
-                .select("task_id", *ACTION_COLUMNS))
-
-
 
 # ---------------------------------------------------------------- reference SQL
 # DuckDB statements of the task-scoped results. ``task_ctes(selection)``

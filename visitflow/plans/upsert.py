@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from visitflow.operators.scans import scan_actions_by_date
-from visitflow.operators.sessions import daily_session_partials
+from visitflow.operators.sessions import daily_session_partials, session_summary
 from visitflow.plans.materialize import materialize
 from visitflow.schemas import SESSION_COLUMNS
 from visitflow.session import shared_root
@@ -121,6 +121,8 @@ def upsert_session_summaries(actions: DataFrame, base: str, days: list[dt.date]
         partials = materialize(pending, f"{base.rstrip('/')}/_pending/{uuid.uuid4().hex}")
         for day in todo:
             merge_day(actions, base, day, partials)
+    if not path_exists(spark, _table(base)):
+        return session_summary(actions)  # an empty log: no rows, but the table's columns
     return read_session_table(spark, base)
 
 

@@ -12,6 +12,8 @@ from pyspark.sql import SparkSession
 # formats them as UTC so day and hour boundaries never shift.
 SESSION_TIME_ZONE = "UTC"
 
+_PRIVATE_ROOTS: dict[str, str] = {}
+
 
 def build_session(app_name: str = "visitflow", master: str | None = None,
                   shuffle_partitions: int | None = None) -> SparkSession:
@@ -47,11 +49,13 @@ def shared_root(spark: SparkSession) -> str:
     would not be visible to the executors.
     """
     sc = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None) or _PRIVATE_ROOTS.get(sc.applicationId)
     if not root:
-        if not sc.master.startswith("local"):
+        root = sc.getCheckpointDir()
+        if not root and not sc.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a shared folder before running visitflow jobs")
-        root = tempfile.mkdtemp(prefix="visitflow-")
+        # Kept, so that later calls of this application find the same folder.
+        root = _PRIVATE_ROOTS[sc.applicationId] = root or tempfile.mkdtemp(prefix="visitflow-")
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(root)
     return root.rstrip("/")

@@ -27,14 +27,14 @@ def _choices(params: Column, key: str) -> Column:
     Empty pieces dropped, duplicates removed, sorted; NULL when the key is
     absent or yields no piece.
     """
-    values = F.try_element_at(params, F.lit(key))
+    values = F.array_compact(F.try_element_at(params, F.lit(key)))
     pieces = F.flatten(F.transform(values, lambda v: F.split(v, ",")))
     kept = F.array_sort(F.array_distinct(F.filter(pieces, lambda p: (p != F.lit("")) & p.isNotNull())))
     return F.when(F.size(kept) > 0, kept)
 
 
 def _id_choices(params: Column, key: str) -> Column:
-    values = F.try_element_at(params, F.lit(key))
+    values = F.array_compact(F.try_element_at(params, F.lit(key)))
     pieces = F.flatten(F.transform(values, lambda v: F.split(v, ",")))
     ids = F.transform(F.filter(pieces, lambda p: p.rlike(INTEGER_PATTERN)), lambda p: p.try_cast("bigint"))
     kept = F.array_sort(F.array_distinct(F.filter(ids, lambda v: v.isNotNull())))
