@@ -65,16 +65,16 @@ def reply_links(parts: DataFrame) -> DataFrame:
 
 def conversation_roots(replies: DataFrame) -> DataFrame:
     """``message_id``, ``root`` and ``depth`` for every reply; each round doubles the steps taken."""
-    known = stored(replies.select("message_id", F.col("parent").alias("root"), F.lit(1).alias("depth")), "roots")
-    while True:
+    known = stored(replies.select("message_id", F.col("parent").alias("root"), F.lit(1).alias("depth"),
+                                  F.lit(True).alias("moved")), "roots")
+    while not known.where("moved").isEmpty():
         up = known.select(F.col("message_id").alias("root"), F.col("root").alias("higher"), F.col("depth").alias("more"))
-        known = stored(known.join(up, "root", "left").select(
+        # Messages that have reached their root stay out of the join.
+        step = known.where("moved").join(up, "root", "left").select(
             "message_id", F.coalesce("higher", "root").alias("root"),
-            (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"), F.col("higher").isNotNull().alias("moved")),
-            "roots")
-        if known.where("moved").isEmpty():
-            return known.drop("moved")
-        known = known.drop("moved")
+            (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"), F.col("higher").isNotNull().alias("moved"))
+        known = stored(known.where("NOT moved").unionByName(step), "roots")
+    return known.drop("moved")
 
 
 def build_conversations(messages: DataFrame) -> DataFrame:
