@@ -16,7 +16,7 @@ import logging
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from visitflow.operators import approx, categories, funnel, ingest, labels, profiles, records, sampling, scans, sessions
+from visitflow.operators import approx, categories, funnel, ingest, labels, products, profiles, records, sampling, scans, sessions
 from visitflow.operators import filters as flt
 from visitflow.operators import stats as st
 from visitflow.operators import topsessions as ts
@@ -415,6 +415,11 @@ def top_categories(spark, data_dir, k=10):
     return categories.top_categories(actions(spark, data_dir), k)
 
 
+def top_products_by_city(spark, data_dir, k=10):
+    """The k products that users of each city click most."""
+    return products.top_products_by_city(actions(spark, data_dir), users(spark, data_dir), k)
+
+
 def category_activity_by_day(spark, data_dir):
     """Click, order and pay counts per (log day, category)."""
     return categories.category_activity_by_day(actions(spark, data_dir))
