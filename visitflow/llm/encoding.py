@@ -2,24 +2,30 @@
 
 Both vocabularies cut a text into words before applying merges, so the ids of a
 text are the ids of its words in order. Text repeats words far more often than it
-introduces them: each distinct word is encoded once per task and its ids are kept
-in a bounded cache. Texts whose white space could fall inside a word's token are
-encoded whole by the tokenizer, so the ids always equal those of a plain encode.
+introduces them: each distinct word is encoded once and its ids are kept in a bounded
+cache, which later tasks of the same worker process use too. Texts whose white space
+could fall inside a word's token are encoded whole by the tokenizer, so the ids always
+equal those of a plain encode.
 """
 
 from __future__ import annotations
 
 import os
-import re
+from collections.abc import Iterator
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 WORD_VOCABULARY = "word_bpe_49k.json"
 BYTE_VOCABULARY = "byte_bpe_50k.json"
 
-# Words kept per task; at about 200 bytes each this is some 120 MB.
-CACHED_WORDS = 600_000
+# Words kept per worker process; with their ids they take some 50 MB.
+CACHED_WORDS = 1_000_000
+# Texts are encoded together up to so many characters.
+CHUNK_CHARACTERS = 4_000_000
 
 
 def vocabulary_path(name: str, folder: str | None = None) -> str:
@@ -48,13 +54,14 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
         self.spaced = spaced
-        self.cache: dict[str, bytes] = {}
+        self._forget()
         # A separator that never merges with its neighbours, to encode many new words in one call.
         self.separator = "\n" if spaced else " \x01 "
         self.separator_id = self._ids(self.separator)[0]
         # White space before more white space, or at the end, may be part of a longer token.
-        self.irregular = re.compile(r"[ \n](?:\s|\Z)|\x00")
-        self.ends: dict[str, bytes] = {}
+        space = r"\s\v\x1c-\x1f\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}"
+        self.irregular = rf"[ \n](?:[{space}]|\z)|\x00"
+        self.ends: dict[str, list[int]] = {}
 
     def _ids(self, text: str) -> list[int]:
         return self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
@@ -62,55 +69,99 @@ class WordEncoder:
     def _plain(self, text: str) -> bytes:
         return np.array(self._ids(text), dtype="<u4").tobytes()
 
-    def _words(self, text: str) -> list[str] | None:
-        """Pieces whose ids, concatenated, are the ids of the text; None: encode it whole."""
-        if not self.spaced:
-            return text.replace("\n", " ").split(" ")
-        if self.irregular.search(text):
-            return None
-        return text.replace("\n", "\x00\n\x00").replace(" ", "\x00 ").split("\x00")
+    def _forget(self) -> None:
+        """Empty the cache: word ``i`` has the ids from ``starts[i]`` on, ``sizes[i]`` of them."""
+        self.words = pa.array([], pa.string())
+        self.ids, self.starts, self.sizes = np.empty(0, "<u4"), np.empty(0, "i8"), np.empty(0, "i8")
 
-    def _letters(self, word: str) -> bytes:
+    def _letters(self, word: str) -> list[int]:
         """Ids of a word of Latin-1 letters, which is one unit for the merges."""
         if not self.spaced:
             word = word.lower()
-        if word not in self.cache:
-            spelled = (word.replace(" ", chr(BYTE_SYMBOLS[0x20])) if word.isascii()
-                       else word.encode().decode("latin-1").translate(BYTE_SYMBOLS))
-            self.cache[word] = b"".join([t.id.to_bytes(4, "little") for t in self.tokenizer.model.tokenize(spelled)])
-        return self.cache[word]
-
-    def _learn(self, words: set[str]) -> None:
-        rest = []
-        for w in words:
-            core = w.rstrip(".,")
-            letters = core.removeprefix(" ") if self.spaced else core
-            if letters.isalpha() and (letters.isascii() or max(letters) <= "\xff"):
-                end = w[len(core):]
-                if end not in self.ends:
-                    self.ends[end] = self._plain(end)
-                self.cache[w] = self._letters(core) + self.ends[end]
+        spelled = (word.replace(" ", chr(BYTE_SYMBOLS[0x20])) if word.isascii()
+                   else word.encode().decode("latin-1").translate(BYTE_SYMBOLS))
+        return [t.id for t in self.tokenizer.model.tokenize(spelled)]
+
+    def _encoded_words(self, words: pa.Array) -> list[list[int]]:
+        """Ids of each distinct word."""
+        cores = pc.utf8_rtrim(words, characters=".,")
+        simple = pc.match_substring_regex(cores, f"^{' ?' if self.spaced else ''}[A-Za-zªµºÀ-ÖØ-öø-ÿ]+$")
+        distinct = cores.filter(simple).dictionary_encode()
+        letters = [self._letters(w) for w in distinct.dictionary.to_pylist()]
+        known = iter(distinct.indices.to_pylist())
+        found, rest = [], []
+        for i, (w, stop, easy) in enumerate(zip(words.to_pylist(), pc.utf8_length(cores).to_pylist(), simple.to_pylist())):
+            if easy:
+                ids = letters[next(known)]
+                if end := w[stop:]:
+                    if end not in self.ends:
+                        self.ends[end] = self._ids(end)
+                    ids = ids + self.ends[end]
+                found.append(ids)
             elif w.split() == [w.removeprefix(" ")] and "\x01" not in w:
-                rest.append(w)
+                rest.append((i, w))
+                found.append([])
             else:
-                self.cache[w] = self._plain(w)
+                found.append(self._ids(w))
         for at in range(0, len(rest), 5000):  # many words in one call
             part = rest[at:at + 5000]
-            ids = np.array(self._ids(self.separator.join(part)), dtype="<u4")
-            stops = [*np.flatnonzero(ids == self.separator_id).tolist(), len(ids)]
-            data, start = ids.tobytes(), 0
-            for w, stop in zip(part, stops, strict=True):
-                self.cache[w] = data[4 * start:4 * stop]
+            ids, start = self._ids(self.separator.join([w for _, w in part])), 0
+            stops = [*np.flatnonzero(np.array(ids) == self.separator_id).tolist(), len(ids)]
+            for (i, _), stop in zip(part, stops, strict=True):
+                found[i] = ids[start:stop]
                 start = stop + 1
-
-    def encode(self, texts: list[str | None]) -> list[bytes]:
+        return found
+
+    def _places(self, words: pa.Array) -> np.ndarray:
+        """Where the cache holds each distinct word; unknown ones are added."""
+        if len(self.words) > CACHED_WORDS:
+            self._forget()
+        places = pc.index_in(words, value_set=self.words)
+        new = words.filter(places.is_null())
+        places = places.fill_null(-1).to_numpy().astype("i8")
+        if len(new):
+            encoded = self._encoded_words(new)
+            sizes = np.fromiter(map(len, encoded), "i8", len(encoded))
+            places[places < 0] = np.arange(len(self.words), len(self.words) + len(new))
+            self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(sizes) - sizes])
+            self.sizes = np.concatenate([self.sizes, sizes])
+            self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(encoded), "<u4", sizes.sum())])
+            self.words = pa.concat_arrays([self.words, new])
+        return places
+
+    def _encode_together(self, texts: list[str | None]) -> list[bytes]:
+        column = pa.array(texts, pa.string()).fill_null("")
+        whole = {}
+        if self.spaced:
+            odd = pc.match_substring_regex(column, self.irregular)
+            whole = {i: self._plain(texts[i]) for i in np.flatnonzero(odd.to_numpy(zero_copy_only=False)).tolist()}
+            column = pc.if_else(odd, "", column)
+            column = pc.replace_substring(pc.replace_substring(column, "\n", "\x00\n\x00"), " ", "\x00 ")
+        else:
+            column = pc.replace_substring(column, "\n", " ")
+        pieces = pc.split_pattern(column, "\x00" if self.spaced else " ")
+        words = pieces.flatten().dictionary_encode()
+        at = self._places(words.dictionary)[words.indices.to_numpy()]
+        sizes = self.sizes[at]
+        stops = np.cumsum(sizes)
+        ids = self.ids[np.repeat(self.starts[at] - stops + sizes, sizes) + np.arange(sizes.sum())]
+        bounds = np.concatenate([[0], stops])[pieces.offsets.to_numpy() - pieces.offsets[0].as_py()].tolist()
+        return [whole[i] if i in whole else ids[start:stop].tobytes()
+                for i, (start, stop) in enumerate(zip(bounds, bounds[1:]))]
+
+    def encode(self, texts: list[str | None]) -> Iterator[bytes]:
         """Ids of each text as bytes; a null text counts as empty."""
-        split = [self._words(t) if t else [] for t in texts]
-        if len(self.cache) > CACHED_WORDS:
-            self.cache.clear()
-        known = self.cache
-        new = set(chain.from_iterable(filter(None, split))).difference(known)
-        if new:
-            self._learn(new)
-        return [self._plain(t) if words is None else b"".join(map(known.__getitem__, words))
-                for t, words in zip(texts, split)]
+        first, held = 0, 0
+        for i, text in enumerate(texts):
+            held += len(text or "")
+            if held >= CHUNK_CHARACTERS:
+                yield from self._encode_together(texts[first:i + 1])
+                first, held = i + 1, 0
+        if first < len(texts):
+            yield from self._encode_together(texts[first:])
+
+
+@lru_cache(maxsize=1)
+def word_encoder(path: str, spaced: bool) -> WordEncoder:
+    """The encoder of this process, kept with its cache for the next task."""
+    return WordEncoder(path, spaced)

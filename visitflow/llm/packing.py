@@ -19,7 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from visitflow.llm.encoding import WORD_VOCABULARY, WordEncoder, vocabulary_path
+from visitflow.llm.encoding import WORD_VOCABULARY, vocabulary_path, word_encoder
 from visitflow.llm.tables import read_table, running_totals, stored
 
 SEQUENCE_TOKENS = 2048
@@ -37,11 +37,11 @@ def cut_into_pieces(docs: DataFrame, vocabulary: str, size: int = SEQUENCE_TOKEN
     """
 
     def pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder, part = WordEncoder(vocabulary, spaced=False), TaskContext.get().partitionId()
+        encoder, part = word_encoder(vocabulary, False), TaskContext.get().partitionId()
         end, seen = np.array([END_ID], dtype="<u4").tobytes(), defaultdict(int)
         for batch in batches:
-            for at in range(0, len(batch), 200):
-                rows, some = [], batch[at:at + 200]
+            for at in range(0, len(batch), 2000):
+                rows, some = [], batch[at:at + 2000]
                 for doc, ids in zip(some["doc_id"].tolist(), encoder.encode(some["text"].tolist())):
                     ids += end
                     n = len(ids) // 4

@@ -19,7 +19,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from visitflow.llm.encoding import BYTE_VOCABULARY, WordEncoder, vocabulary_path
+from visitflow.llm.encoding import BYTE_VOCABULARY, vocabulary_path, word_encoder
 from visitflow.llm.tables import read_table, running_totals, shuffle_partitions
 from visitflow.session import work_dir
 
@@ -49,7 +49,7 @@ def fit_dictionary(samples: list[bytes], size: int = DICTIONARY_BYTES) -> bytes:
 
 def _dictionary_samples(docs: DataFrame, vocabulary: str, id_bytes: int) -> list[bytes]:
     def encoded(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = WordEncoder(vocabulary, spaced=True)
+        encoder = word_encoder(vocabulary, True)
         for batch in batches:
             yield pd.DataFrame({"ids": [_serialized(x[:4 * DICTIONARY_IDS], id_bytes)
                                         for x in encoder.encode(batch["text"].tolist())]})
@@ -69,13 +69,13 @@ def write_token_files(docs: DataFrame, path: str, vocabulary: str) -> None:
     """
     spark = docs.sparkSession
     docs = docs.select(F.col("doc_id").cast("long"), "text")
-    id_bytes = 2 if WordEncoder(vocabulary, spaced=True).tokenizer.get_vocab_size() <= 1 << 16 else 4
+    id_bytes = 2 if word_encoder(vocabulary, True).tokenizer.get_vocab_size() <= 1 << 16 else 4
     dictionary = fit_dictionary(_dictionary_samples(docs, vocabulary, id_bytes))
     digest = hashlib.sha256(dictionary).hexdigest()
     spark.createDataFrame([(digest, dictionary)], "sha256 string, dictionary binary").write.parquet(f"{path}/dictionary")
 
     def blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = WordEncoder(vocabulary, spaced=True)
+        encoder = word_encoder(vocabulary, True)
         compress = zstandard.ZstdCompressor(level=1, dict_data=zstandard.ZstdCompressionDict(dictionary)).compress
         end = np.array([END_ID], dtype="<u4").tobytes()
         part, block, before, frames, ids_of, counts, held = None, 0, 0, [], [], [], 0
@@ -88,19 +88,17 @@ def write_token_files(docs: DataFrame, path: str, vocabulary: str) -> None:
 
         for batch in batches:
             ids = [None if pd.isna(i) else int(i) for i in batch["doc_id"]]
-            for at in range(0, len(batch), 200):
-                some = batch[at:at + 200]
-                for doc, p, tokens in zip(ids[at:at + 200], some["part"], encoder.encode(some["text"].tolist())):
-                    if frames and (p != part or held > BLOCK_BYTES):
-                        yield flush()
-                        before = before + sum(counts) if p == part else 0
-                        block, frames, ids_of, counts, held = block + 1, [], [], [], 0
-                    part = p
-                    tokens += end
-                    frames.append(compress(_serialized(tokens, id_bytes)))
-                    ids_of.append(doc)
-                    counts.append(len(tokens) // 4)
-                    held += len(frames[-1])
+            for doc, p, tokens in zip(ids, batch["part"], encoder.encode(batch["text"].tolist())):
+                if frames and (p != part or held > BLOCK_BYTES):
+                    yield flush()
+                    before = before + sum(counts) if p == part else 0
+                    block, frames, ids_of, counts, held = block + 1, [], [], [], 0
+                part = p
+                tokens += end
+                frames.append(compress(_serialized(tokens, id_bytes)))
+                ids_of.append(doc)
+                counts.append(len(tokens) // 4)
+                held += len(frames[-1])
         if frames:
             yield flush()
 
