@@ -16,17 +16,20 @@ import logging
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from visitflow.operators import approx, categories, funnel, ingest, labels, products, profiles, records, sampling, scans, sessions
+from visitflow.operators import (ads, approx, behaviour, categories, funnel, ingest, labels, pageflow, products, profiles,
+                                 records, sampling, scans, sessions)
 from visitflow.operators import filters as flt
 from visitflow.operators import stats as st
 from visitflow.operators import topsessions as ts
 from visitflow.plans import runs, upsert
+from visitflow.plans.materialize import materialize
 from visitflow.plans.tasks import TaskBatch, task_filtered_actions, task_kept_sessions
 from visitflow.schemas import ACTION_COLUMNS, DETAIL_COLUMNS
 from visitflow.session import pin_time_zone, work_dir
 from visitflow.sinks.results import (SESSION_AGGR_STAT, SESSION_DETAIL, SESSION_RANDOM_EXTRACT, TOP10_CATEGORY,
                                      TOP10_SESSION, ParquetTarget, is_folder)
-from visitflow.sources.tables import (ACTION_TABLE, TASK_TABLE, USER_TABLE, read_raw_actions, read_tasks,
+from visitflow.sources.tables import (ACTION_TABLE, AD_TABLE, REPORT_TASK_TABLE, TASK_TABLE, USER_TABLE, read_ad_clicks,
+                                      read_raw_actions, read_tasks,
                                       table_path)
 from visitflow.sources.tables import scan_users as read_users
 from visitflow.sources.tasks import TaskSpec, task_spec, task_specs
@@ -420,6 +423,22 @@ def top_products_by_city(spark, data_dir, k=10):
     return products.top_products_by_city(actions(spark, data_dir), users(spark, data_dir), k)
 
 
+def products_ordered_together(spark, data_dir):
+    """Pairs of products that share orders, with their lift over chance."""
+    orders = products.distinct_orders(actions(spark, data_dir))
+    return products.products_ordered_together(materialize(orders, work_dir(spark, "orders")))
+
+
+def search_outcomes(spark, data_dir):
+    """Per keyword: searches, and those answered by a click before the next search."""
+    return behaviour.search_outcomes(actions(spark, data_dir))
+
+
+def user_retention(spark, data_dir):
+    """Per first day and days since: the share of new users active again."""
+    return behaviour.user_retention(actions(spark, data_dir))
+
+
 def category_activity_by_day(spark, data_dir):
     """Click, order and pay counts per (log day, category)."""
     return categories.category_activity_by_day(actions(spark, data_dir))
@@ -551,6 +570,39 @@ def top_sessions_all_tasks(spark, data_dir):
     return _all_tasks(spark, data_dir, "top_sessions")
 
 
+# ------------------------------------------------------------------ page-conversion and ad tasks
+
+def _report_tasks(spark, data_dir, task_type: str) -> tuple[DataFrame, list[TaskSpec]]:
+    """Tasks of one type from both queues, and the conditions of the valid ones; the others are reported."""
+    columns = ["task_id", "task_type", "task_param"]
+    both = (tasks(spark, data_dir).select(*columns)
+            .unionByName(read_tasks(spark, table_path(data_dir, REPORT_TASK_TABLE)).select(*columns))
+            .where(F.col("task_type") == task_type))
+    specs = task_specs(both)
+    for s in specs:
+        if not s.valid:
+            log.warning("task %s skipped: no valid date range or unreadable parameters", s.task_id)
+    return both, [s for s in specs if s.valid]
+
+
+def page_conversion_rates(spark, data_dir):
+    """For every page-conversion task, the share of sessions going on from each page of its flow to the next."""
+    queue, specs = _report_tasks(spark, data_dir, "page_convert")
+    if not specs:
+        return spark.createDataFrame([], "task_id bigint, step int, from_page_id bigint, to_page_id bigint, "
+                                         "from_sessions bigint, to_sessions bigint, conversion_rate double")
+    batch = _batch(spark, data_dir, specs)
+    flows = materialize(pageflow.page_flows(queue.where(F.col("task_id").isin([s.task_id for s in specs]))),
+                        f"{batch.work}/flows")
+    return pageflow.page_conversion_rates(materialize(batch.page_visits(flows), f"{batch.work}/visits"), flows, batch.work)
+
+
+def ad_click_counts(spark, data_dir):
+    """For every ad task, clicks per day, city of the user and advertisement."""
+    specs = _report_tasks(spark, data_dir, "ad_click")[1]
+    return ads.ad_click_counts(read_ad_clicks(spark, table_path(data_dir, AD_TABLE)), users(spark, data_dir), specs)
+
+
 # ------------------------------------------------------------------ incremental and streaming
 
 def upsert_session_summaries(spark, data_dir, base: str | None = None):

@@ -161,6 +161,14 @@ class TaskBatch:
         pairs = self.kept_sessions().select("task_id", "session_id").join(ranges, "task_id")
         return self.daily_touches().join(pairs, "session_id").where(F.col("date").between(F.col("start_date"), F.col("end_date")))
 
+    def page_visits(self, pages: DataFrame) -> DataFrame:
+        """When each task's kept sessions were on one of ``pages`` (``task_id``, ``page_id``) within its range."""
+        visits = self.actions.select("session_id", "date", "page_id", "action_time").distinct()
+        pairs = self.kept_sessions().select("task_id", "session_id").join(F.broadcast(self.task_ranges), "task_id")
+        return (visits.join(pairs, "session_id").where(F.col("date").between(F.col("start_date"), F.col("end_date")))
+                .join(pages, ["task_id", "page_id"], "left_semi")
+                .select("task_id", "session_id", "page_id", "action_time").distinct())
+
     # -- results ---------------------------------------------------------------
 
     def stats(self) -> DataFrame:

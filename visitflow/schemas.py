@@ -40,6 +40,13 @@ TASK_SCHEMA = T.StructType([
     T.StructField("task_param", T.StringType()),
 ])
 
+AD_CLICK_SCHEMA = T.StructType([
+    T.StructField("date", T.StringType()),
+    T.StructField("click_time", T.StringType()),
+    T.StructField("user_id", T.LongType()),
+    T.StructField("ad_id", T.LongType()),
+])
+
 ID_LIST = T.ArrayType(T.LongType())
 
 ACTION_SCHEMA = T.StructType([

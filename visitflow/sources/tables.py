@@ -1,4 +1,4 @@
-"""Read the three input tables with their declared schemas.
+"""Read the input tables with their declared schemas.
 
 Tables are addressed either by a Parquet path or by a catalog name, so the
 same jobs run on files in a folder or on metastore tables.
@@ -9,11 +9,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from visitflow.schemas import RAW_ACTION_SCHEMA, TASK_SCHEMA, USER_SCHEMA
+from visitflow.schemas import AD_CLICK_SCHEMA, RAW_ACTION_SCHEMA, TASK_SCHEMA, USER_SCHEMA
 
 ACTION_TABLE = "user_visit_action"
 USER_TABLE = "user_info"
 TASK_TABLE = "task"
+REPORT_TASK_TABLE = "report_task"
+AD_TABLE = "ad_click_log"
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -54,6 +56,11 @@ def read_tasks(spark: SparkSession, source: str) -> DataFrame:
     return _read(spark, source, TASK_SCHEMA)
 
 
+def read_ad_clicks(spark: SparkSession, source: str) -> DataFrame:
+    """The log of clicks on advertisements."""
+    return _read(spark, source, AD_CLICK_SCHEMA)
+
+
 def catalog_source(spark: SparkSession, name: str) -> DataFrame:
     """A metastore table or temporary view by name (production runs keep the log in the catalog)."""
     return spark.table(name)
