@@ -107,10 +107,15 @@ def category_activity_by_day(actions: DataFrame) -> DataFrame:
 
 
 def category_reach(actions: DataFrame) -> DataFrame:
-    """Per category: distinct sessions and users that touched it, and distinct clicking sessions."""
-    touches = explode_category_touches(actions, "user_id")
+    """Per category: distinct sessions and users that touched it, and distinct clicking sessions.
+
+    Mentions are first reduced to one row per category, session and user, so the distinct
+    counts do not multiply every mention.
+    """
+    touches = (explode_category_touches(actions, "user_id").groupBy("category_id", "session_id", "user_id")
+               .agg(F.max(F.col("kind") == F.lit("click")).alias("clicked")))
     return touches.groupBy("category_id").agg(
         F.count_distinct("session_id").alias("session_count"),
         F.count_distinct("user_id").alias("user_count"),
-        F.count_distinct(F.when(F.col("kind") == F.lit("click"), F.col("session_id"))).alias("click_session_count"),
+        F.count_distinct(F.when(F.col("clicked"), F.col("session_id"))).alias("click_session_count"),
     )
