@@ -35,7 +35,16 @@ def vocabulary_path(name: str, folder: str | None = None) -> str:
 # Byte-level vocabularies spell each byte as one printable character: printable Latin-1
 # characters stand for themselves, the other bytes for the characters from U+0100 on.
 _PRINTABLE = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
-BYTE_SYMBOLS = {b: 0x100 + i for i, b in enumerate(b for b in range(256) if b not in _PRINTABLE)}
+BYTE_SYMBOLS = np.arange(256, dtype="<u4")
+_OTHERS = [b for b in range(256) if b not in _PRINTABLE]
+BYTE_SYMBOLS[_OTHERS] = 0x100 + np.arange(len(_OTHERS))
+# Marks that form a unit of their own after a word; apostrophes and <| |> may not.
+PUNCTUATION = '!"#$%&()*+,-./:;=?@[]^_{}~'
+
+
+def joined_ranges(values: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """``values[start:start + size]`` of each range, one after the other."""
+    return values[np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())]
 
 
 class WordEncoder:
@@ -61,7 +70,6 @@ class WordEncoder:
         # White space before more white space, or at the end, may be part of a longer token.
         space = r"\s\v\x1c-\x1f\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}"
         self.irregular = rf"[ \n](?:[{space}]|\z)|\x00"
-        self.ends: dict[str, list[int]] = {}
 
     def _ids(self, text: str) -> list[int]:
         return self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
@@ -74,44 +82,50 @@ class WordEncoder:
         self.words = pa.array([], pa.string())
         self.ids, self.starts, self.sizes = np.empty(0, "<u4"), np.empty(0, "i8"), np.empty(0, "i8")
 
-    def _letters(self, word: str) -> list[int]:
-        """Ids of a word of Latin-1 letters, which is one unit for the merges."""
+    def _letters(self, words: pa.Array) -> list[list[int]]:
+        """Ids of words of Latin-1 letters, each of which is one unit for the merges."""
+        if not len(words):
+            return []
+        joined = "\n".join(words.to_pylist())
         if not self.spaced:
-            word = word.lower()
-        spelled = (word.replace(" ", chr(BYTE_SYMBOLS[0x20])) if word.isascii()
-                   else word.encode().decode("latin-1").translate(BYTE_SYMBOLS))
-        return [t.id for t in self.tokenizer.model.tokenize(spelled)]
-
-    def _encoded_words(self, words: pa.Array) -> list[list[int]]:
-        """Ids of each distinct word."""
-        cores = pc.utf8_rtrim(words, characters=".,")
-        simple = pc.match_substring_regex(cores, f"^{' ?' if self.spaced else ''}[A-Za-zªµºÀ-ÖØ-öø-ÿ]+$")
-        distinct = cores.filter(simple).dictionary_encode()
-        letters = [self._letters(w) for w in distinct.dictionary.to_pylist()]
-        known = iter(distinct.indices.to_pylist())
-        found, rest = [], []
-        for i, (w, stop, easy) in enumerate(zip(words.to_pylist(), pc.utf8_length(cores).to_pylist(), simple.to_pylist())):
-            if easy:
-                ids = letters[next(known)]
-                if end := w[stop:]:
-                    if end not in self.ends:
-                        self.ends[end] = self._ids(end)
-                    ids = ids + self.ends[end]
-                found.append(ids)
-            elif w.split() == [w.removeprefix(" ")] and "\x01" not in w:
-                rest.append((i, w))
-                found.append([])
-            else:
-                found.append(self._ids(w))
+            joined = joined.lower()
+        spelled = BYTE_SYMBOLS[np.frombuffer(joined.encode(), np.uint8)].tobytes().decode("utf-32-le")
+        tokenize = self.tokenizer.model.tokenize
+        return [[t.id for t in tokenize(w)] for w in spelled.split(chr(BYTE_SYMBOLS[ord("\n")]))]
+
+    def _others(self, words: list[str]) -> list[list[int]]:
+        """Ids of words of any kind."""
+        found = [[] if w.split() == [w.removeprefix(" ")] and "\x01" not in w else self._ids(w) for w in words]
+        rest = [i for i, ids in enumerate(found) if not ids and words[i]]
         for at in range(0, len(rest), 5000):  # many words in one call
             part = rest[at:at + 5000]
-            ids, start = self._ids(self.separator.join([w for _, w in part])), 0
+            ids, start = self._ids(self.separator.join([words[i] for i in part])), 0
             stops = [*np.flatnonzero(np.array(ids) == self.separator_id).tolist(), len(ids)]
-            for (i, _), stop in zip(part, stops, strict=True):
+            for i, stop in zip(part, stops, strict=True):
                 found[i] = ids[start:stop]
                 start = stop + 1
         return found
 
+    def _encoded_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of distinct words, joined, and how many each word has.
+
+        Letters followed by punctuation are two units, which many words share.
+        """
+        cores = pc.utf8_rtrim(words, characters=PUNCTUATION)
+        simple = pc.match_substring_regex(cores, f"^{' ?' if self.spaced else ''}[A-Za-zªµºÀ-ÖØ-öø-ÿ]+$")
+        letters = cores.filter(simple).dictionary_encode()
+        ends = pc.replace_substring_regex(words.filter(simple), "^[^!-/:-@\\[-`{-~]+", "").dictionary_encode()
+        units = [*self._letters(letters.dictionary), *self._others(ends.dictionary.to_pylist()),
+                 *self._others(words.filter(pc.invert(simple)).to_pylist()), []]
+        simple = simple.to_numpy(zero_copy_only=False)
+        used = np.full((len(words), 2), len(units) - 1)
+        used[simple, 0] = letters.indices.to_numpy()
+        used[simple, 1] = len(letters.dictionary) + ends.indices.to_numpy()
+        used[~simple, 0] = len(letters.dictionary) + len(ends.dictionary) + np.arange((~simple).sum())
+        sizes = np.fromiter(map(len, units), "i8", len(units))
+        ids = np.fromiter(chain.from_iterable(units), "<u4", sizes.sum())
+        return joined_ranges(ids, (np.cumsum(sizes) - sizes)[used.ravel()], sizes[used.ravel()]), sizes[used].sum(axis=1)
+
     def _places(self, words: pa.Array) -> np.ndarray:
         """Where the cache holds each distinct word; unknown ones are added."""
         if len(self.words) > CACHED_WORDS:
@@ -120,12 +134,11 @@ class WordEncoder:
         new = words.filter(places.is_null())
         places = places.fill_null(-1).to_numpy().astype("i8")
         if len(new):
-            encoded = self._encoded_words(new)
-            sizes = np.fromiter(map(len, encoded), "i8", len(encoded))
+            ids, sizes = self._encoded_words(new)
             places[places < 0] = np.arange(len(self.words), len(self.words) + len(new))
             self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(sizes) - sizes])
             self.sizes = np.concatenate([self.sizes, sizes])
-            self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(encoded), "<u4", sizes.sum())])
+            self.ids = np.concatenate([self.ids, ids])
             self.words = pa.concat_arrays([self.words, new])
         return places
 
@@ -143,9 +156,8 @@ class WordEncoder:
         words = pieces.flatten().dictionary_encode()
         at = self._places(words.dictionary)[words.indices.to_numpy()]
         sizes = self.sizes[at]
-        stops = np.cumsum(sizes)
-        ids = self.ids[np.repeat(self.starts[at] - stops + sizes, sizes) + np.arange(sizes.sum())]
-        bounds = np.concatenate([[0], stops])[pieces.offsets.to_numpy() - pieces.offsets[0].as_py()].tolist()
+        ids = joined_ranges(self.ids, self.starts[at], sizes)
+        bounds = np.concatenate([[0], np.cumsum(sizes)])[pieces.offsets.to_numpy() - pieces.offsets[0].as_py()].tolist()
         return [whole[i] if i in whole else ids[start:stop].tobytes()
                 for i, (start, stop) in enumerate(zip(bounds, bounds[1:]))]
 
