@@ -3,6 +3,7 @@
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import spark_rows
@@ -65,6 +66,44 @@ def test_session_table_merges_days_in_any_order(spark, sf001, tmp_path):
     assert got == sorted(spark_rows(sessions.session_summary(actions)), key=repr)
 
 
+def _summaries(actions, days):
+    return sorted(spark_rows(sessions.session_summary(actions.where(F.col("date").isin(days)))), key=repr)
+
+
+def test_a_merge_stopped_before_its_commit_loses_nothing(spark, sf0001, tmp_path, monkeypatch):
+    actions, base = jobs.actions(spark, sf0001), str(tmp_path / "table")
+    days = sorted(r.date for r in actions.select("date").distinct().collect())[:3]
+    upsert.upsert_session_summaries(actions, base, days[:2])
+
+    def stop(*args):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(upsert, "_commit", stop)
+        with pytest.raises(RuntimeError, match="stopped"):
+            upsert.merge_day(actions, base, days[2])
+    before = upsert.read_session_table(spark, base)
+    assert sorted(spark_rows(before), key=repr) == _summaries(actions, days[:2])
+    after = upsert.upsert_session_summaries(actions, base, days)
+    assert sorted(spark_rows(after), key=repr) == _summaries(actions, days)
+    assert sorted(spark_rows(before), key=repr) == _summaries(actions, days[:2])  # still readable
+    assert not [f for f in os.listdir(f"{base}/_pending") if not f.startswith(".")]
+
+
+def test_a_long_session_does_not_make_merges_rewrite_old_days(spark, tmp_path):
+    days = [dt.date(2026, 3, d) for d in range(1, 6)]
+    rows = [(str(d), i, s, 1, f"{d} 10:00:00", None, 5, 1, None, None, None, None)
+            for d in days for i, s in ((1, "crawler"), (2, f"visit-{d}"))]
+    actions, base = ingest.typed_actions(spark.createDataFrame(rows, RAW_ACTION_SCHEMA)), str(tmp_path / "table")
+    upsert.upsert_session_summaries(actions, base, days[:4])
+    before = upsert._merges(spark, base)[-1].folders
+    upsert.merge_day(actions, base, days[4])
+    after = upsert._merges(spark, base)[-1].folders
+    assert [d for d in days[:4] if before[d] != after[d]] == [days[3]]
+    steps = {r.session_id: r.step_length for r in upsert.read_session_table(spark, base).collect()}
+    assert steps == {"crawler": 5} | {f"visit-{d}": 1 for d in days}
+
+
 def test_report_rerun_replaces_rows(spark, sf001):
     first = jobs.session_stats_report(spark, sf001, task_id=2).collect()
     again = jobs.session_stats_report(spark, sf001, task_id=2).collect()

@@ -116,8 +116,11 @@ def merge_set(col: str):
     return F.array_sort(F.array_distinct(F.flatten(F.collect_list(col))))
 
 
-def sessions_from_partials(partials: DataFrame, by: list[str] | tuple = ()) -> DataFrame:
-    """Session summaries from partial summaries (min, max, sum and set union), per ``by`` group."""
+def sessions_from_partials(partials: DataFrame, by: list[str] | tuple = (), latest: list[str] | tuple = ()) -> DataFrame:
+    """Session summaries from partial summaries (min, max, sum and set union), per ``by`` group.
+
+    Columns named in ``latest`` are kept with their greatest value.
+    """
     merged = partials.groupBy(*by, "session_id").agg(
         F.min("user_id").alias("user_id"),
         F.min("start_time").alias("start_time"),
@@ -125,10 +128,11 @@ def sessions_from_partials(partials: DataFrame, by: list[str] | tuple = ()) -> D
         F.sum("step_length").alias("step_length"),
         merge_set("search_keywords").alias("search_keywords"),
         merge_set("click_category_ids").alias("click_category_ids"),
+        *[F.max(c).alias(c) for c in latest],
     )
     return merged.withColumn(
         "visit_length", F.unix_seconds("end_time") - F.unix_seconds("start_time")
-    ).select(*by, *SESSION_COLUMNS)
+    ).select(*by, *SESSION_COLUMNS, *latest)
 
 
 # ---------------------------------------------------------------- reference SQL

@@ -1,19 +1,14 @@
 """Keep a stored session-summary table current by merging in one log day at a time.
 
-Layout of the stored table (Parquet, partitioned by ``anchor_day``):
-
-* one row per session, with the summary columns plus ``merged_days``, the
-  log days already folded into the row;
-* ``anchor_day`` is the day whose merge created the row. It never changes,
-  so a merge rewrites only the partitions holding sessions the new day
-  continues (typically the day before, for sessions crossing midnight) and
-  writes the new sessions into the new day's partition;
-* ``_merged_days`` records each finished merge, so a rerun skips it and a
-  restart resumes from the first unmerged day.
-
-Merging is min/max/sum/set-union, so days can be merged in any order; a row
-that already lists the day is left as it is, which makes a merge repeated
-after a crash harmless.
+Every session lies in the partition of its latest merged log day. A new day therefore
+rewrites only the partitions of the sessions it continues, usually that of the day
+before, and sessions that run for weeks move along with the log.
+
+A merge writes into a folder of its own and then adds one row to ``_merges``: the day,
+and the folders that make up the table from then on. That row is the commit. Before it
+readers see the earlier table, and a merge stopped at any point is simply run again.
+Replaced folders are left in place for readers that still use them. One writer at a
+time may merge into a table.
 """
 
 from __future__ import annotations
@@ -25,32 +20,34 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from visitflow.operators.scans import scan_actions_by_date
-from visitflow.operators.sessions import daily_session_partials, session_summary
-from visitflow.plans.materialize import materialize
+from visitflow.operators.sessions import daily_session_partials, sessions_from_partials
 from visitflow.schemas import SESSION_COLUMNS
-from visitflow.session import shared_root
-from visitflow.sinks.results import path_exists
+from visitflow.sinks.results import path_exists, remove_folder
 
-STORED_COLUMNS = ["session_id", "user_id", "start_time", "end_time", "step_length", "search_keywords",
-                  "click_category_ids", "merged_days", "anchor_day"]
+_SESSIONS = ("session_id string, user_id bigint, start_time timestamp, end_time timestamp, visit_length bigint, "
+             "step_length bigint, search_keywords array<string>, click_category_ids array<bigint>, last_day date")
+_MERGES = "version bigint, day date, folders map<date, string>"
 
 
-def _table(base: str) -> str:
-    return f"{base.rstrip('/')}/sessions"
+def _merges(spark: SparkSession, base: str) -> list:
+    """Finished merges, oldest first; one row per log day."""
+    path = f"{base}/_merges"
+    if not path_exists(spark, path):
+        return []
+    return sorted(spark.read.schema(_MERGES).parquet(path).collect(), key=lambda r: r.version)
 
 
-def _manifest(base: str) -> str:
-    return f"{base.rstrip('/')}/_merged_days"
+def merged_days(spark: SparkSession, base: str) -> set[dt.date]:
+    return {r.day for r in _merges(spark, base)}
 
 
-def merged_days(spark: SparkSession, base: str) -> set[dt.date]:
-    if not path_exists(spark, _manifest(base)):
-        return set()
-    return {r.day for r in spark.read.schema("day date").parquet(_manifest(base)).collect()}
+def _commit(spark: SparkSession, base: str, version: int, day: dt.date, folders: dict[dt.date, str]) -> None:
+    """Make ``folders`` the table. A single small file, which appears whole or not at all."""
+    spark.createDataFrame([(version, day, folders)], _MERGES).coalesce(1).write.mode("append").parquet(f"{base}/_merges")
 
 
-def _union_sets(a: str, b: str):
-    return F.array_sort(F.array_distinct(F.concat(F.coalesce(F.col(a), F.array()), F.coalesce(F.col(b), F.array()))))
+def _stored(spark: SparkSession, base: str, folders: dict[dt.date, str]) -> DataFrame:
+    return spark.read.schema(_SESSIONS).parquet(*[f"{base}/{f}" for f in folders.values()])
 
 
 def merge_day(actions: DataFrame, base: str, day: dt.date, partials: DataFrame | None = None) -> bool:
@@ -60,50 +57,28 @@ def merge_day(actions: DataFrame, base: str, day: dt.date, partials: DataFrame |
     covering the day. Returns False when the day had already been merged.
     """
     spark = actions.sparkSession
-    shared_root(spark)  # the merge checkpoints into the shared folder
-    if day in merged_days(spark, base):
+    done = _merges(spark, base)
+    if day in {r.day for r in done}:
         return False
+    folders = dict(done[-1].folders) if done else {}
     if partials is None:
         partials = daily_session_partials(scan_actions_by_date(actions, day, day))
-    new = (partials.where(F.col("date") == F.lit(day)).drop("date")
-           .withColumn("merged_days", F.array(F.lit(day)))
-           .withColumn("anchor_day", F.lit(day)))
-    table = _table(base)
-    if path_exists(spark, table):
-        stored = spark.read.parquet(table)
-        hit = stored.select("session_id", "anchor_day").join(new.select("session_id"), "session_id", "left_semi")
-        # Partition values only: at most one per merged day.
-        anchors = sorted({r.anchor_day for r in hit.select("anchor_day").distinct().collect()})
-        old = stored.where(F.col("anchor_day").isin(anchors)) if anchors else stored.where(F.lit(False))
-        o = old.select(*[F.col(c).alias(f"o_{c}") for c in STORED_COLUMNS])
-        n = new.select(*[F.col(c).alias(f"n_{c}") for c in STORED_COLUMNS])
-        j = o.join(n, o["o_session_id"] == n["n_session_id"], "full_outer")
-        fresh = F.col("o_session_id").isNull()
-        seen = F.coalesce(F.array_contains("o_merged_days", F.lit(day)), F.lit(False))
-        only_old = F.col("n_session_id").isNull() | seen
-
-        def pick(c: str, combine):
-            return F.when(fresh, F.col(f"n_{c}")).when(only_old, F.col(f"o_{c}")).otherwise(combine).alias(c)
-
-        merged = j.select(
-            pick("session_id", F.col("o_session_id")),
-            pick("user_id", F.least("o_user_id", "n_user_id")),
-            pick("start_time", F.least("o_start_time", "n_start_time")),
-            pick("end_time", F.greatest("o_end_time", "n_end_time")),
-            pick("step_length", F.col("o_step_length") + F.col("n_step_length")),
-            pick("search_keywords", _union_sets("o_search_keywords", "n_search_keywords")),
-            pick("click_category_ids", _union_sets("o_click_category_ids", "n_click_category_ids")),
-            pick("merged_days", _union_sets("o_merged_days", "n_merged_days")),
-            pick("anchor_day", F.col("o_anchor_day")),
-        )
-        # The merge reads the partitions it rewrites: checkpoint first so the
-        # write no longer depends on the files it replaces.
-        merged = merged.checkpoint(eager=True)
-    else:
-        merged = new.select(*STORED_COLUMNS)
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("anchor_day").parquet(table))
-    spark.createDataFrame([(day,)], "day date").write.mode("append").parquet(_manifest(base))
+    changed = partials.where(F.col("date") == F.lit(day)).withColumnRenamed("date", "last_day")
+    touched = []
+    if folders:
+        # Only ids and days are read here, and at most one value per merged day returns.
+        continued = _stored(spark, base, folders).join(changed.select("session_id"), "session_id", "left_semi")
+        touched = [r.last_day for r in continued.select("last_day").distinct().collect()]
+    if touched:
+        old = _stored(spark, base, {d: folders[d] for d in touched})
+        changed = changed.unionByName(old.drop("visit_length"))
+    target = f"sessions/{uuid.uuid4().hex}"
+    (sessions_from_partials(changed, latest=["last_day"]).withColumn("part", F.col("last_day"))
+     .write.partitionBy("part").parquet(f"{base}/{target}"))
+    written = spark.read.schema(f"{_SESSIONS}, part date").parquet(f"{base}/{target}").select("part").distinct()
+    folders = {d: f for d, f in folders.items() if d not in touched}
+    folders |= {r.part: f"{target}/part={r.part}" for r in written.collect()}
+    _commit(spark, base, len(done) + 1, day, folders)
     return True
 
 
@@ -116,17 +91,20 @@ def upsert_session_summaries(actions: DataFrame, base: str, days: list[dt.date]
     done = merged_days(spark, base)
     todo = [d for d in days if d not in done]
     if todo:
-        # One scan of the log for every pending day; each merge then reads its own day.
-        pending = daily_session_partials(actions.where(F.col("date").isin(todo)))
-        partials = materialize(pending, f"{base.rstrip('/')}/_pending/{uuid.uuid4().hex}")
+        # One scan of the log for every pending day; each merge then reads the files of its own day.
+        pending = f"{base}/_pending/{uuid.uuid4().hex}"
+        partials = daily_session_partials(actions.where(F.col("date").isin(todo)))
+        partials.write.partitionBy("date").parquet(pending)
+        partials = spark.read.schema(partials.schema).parquet(pending)
         for day in todo:
             merge_day(actions, base, day, partials)
-    if not path_exists(spark, _table(base)):
-        return session_summary(actions)  # an empty log: no rows, but the table's columns
+        remove_folder(spark, pending)
     return read_session_table(spark, base)
 
 
 def read_session_table(spark: SparkSession, base: str) -> DataFrame:
-    stored = spark.read.parquet(_table(base))
-    return stored.withColumn("visit_length", F.unix_seconds("end_time") - F.unix_seconds("start_time")) \
-        .select(*SESSION_COLUMNS)
+    """The table after the latest finished merge; without any, an empty one."""
+    done = _merges(spark, base)
+    if not done or not done[-1].folders:
+        return spark.createDataFrame([], _SESSIONS).select(*SESSION_COLUMNS)
+    return _stored(spark, base, done[-1].folders).select(*SESSION_COLUMNS)
