@@ -140,7 +140,10 @@ def test_dedupe_and_ingest_store_their_counts(spark, sf001, tmp_path):
     jobs.ingest_user_actions(spark, sf001, output=str(tmp_path / "ingest"))
     c = spark.read.parquet(str(tmp_path / "ingest" / "counts")).first()
     assert c.valid == typed and c.read == c.valid + c.quarantined
-    assert spark.read.parquet(str(tmp_path / "ingest" / "quarantine")).count() == c.quarantined
+    rejected = ingest.rejected_actions(spark.read.parquet(str(tmp_path / "ingest" / "log")))
+    raw = spark.read.schema(RAW_ACTION_SCHEMA).parquet(f"{sf001}/user_visit_action.parquet")
+    assert rejected.count() == c.quarantined > 0
+    assert sorted(spark_rows(rejected), key=repr) == sorted(spark_rows(ingest.quarantined_actions(raw)), key=repr)
 
 
 def _log_as_folder(spark, source, folder, parts):

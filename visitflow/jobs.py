@@ -109,25 +109,24 @@ def _session_tasks(spark, data_dir) -> list[TaskSpec]:
 # ------------------------------------------------------------------ ingestion and quality
 
 def ingest_user_actions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Validate and type the log; write typed rows by date and quarantined rows with reason.
+    """Validate and type the log in one pass; return the typed valid rows.
 
-    A rerun replaces both outputs. Read, valid and quarantined row counts are
-    gathered in the same pass as the typed write and logged.
+    The checked log is written to ``log``, partitioned by outcome and date, so the valid
+    rows and the rejected ones (``ingest.rejected_actions``) are each read on their own.
+    The numbers of rows read, valid and quarantined are gathered by the same job, logged
+    and written to ``counts``. A rerun replaces both.
     """
     out = output or work_dir(spark, "ingest", key=data_dir)
-    raw = raw_actions(spark, data_dir)
     obs = Observation("ingest")
-    checked = ingest.with_outcome(raw).observe(
-        obs, F.count(F.lit(1)).alias("read"), F.count_if(F.col("outcome") == "valid").alias("valid"),
-        F.count_if(F.col("outcome") != "valid").alias("quarantined"))
-    ingest.typed_actions(checked.drop("outcome")).write.mode("overwrite").partitionBy("date").parquet(f"{out}/actions")
-    ingest.quarantined_actions(raw).write.mode("overwrite").parquet(f"{out}/quarantine")
-    counts = obs.get
-    log.info("ingest: %s rows read, %s valid, %s quarantined", counts["read"], counts["valid"], counts["quarantined"])
-    spark.createDataFrame([(counts["read"], counts["valid"], counts["quarantined"])],
+    checked = ingest.checked_actions(raw_actions(spark, data_dir))
+    (checked.observe(obs, F.count(F.lit(1)).alias("read"), F.count_if(F.col("outcome") == "valid").alias("valid"))
+     .write.mode("overwrite").partitionBy("outcome", "date").parquet(f"{out}/log"))
+    read, valid = obs.get["read"], obs.get["valid"]
+    log.info("ingest: %s rows read, %s valid, %s quarantined", read, valid, read - valid)
+    spark.createDataFrame([(read, valid, read - valid)],
                           "read bigint, valid bigint, quarantined bigint").write.mode("overwrite").parquet(f"{out}/counts")
-    # The declared schema also reads a log without valid rows, which leaves no file.
-    return spark.read.schema(ingest.typed_actions(raw).schema).parquet(f"{out}/actions").select(*ACTION_COLUMNS)
+    # The declared schema also reads a log without rows, which leaves no file.
+    return ingest.valid_actions(spark.read.schema(checked.schema).parquet(f"{out}/log"))
 
 
 def action_quality_counts(spark, data_dir):

@@ -57,6 +57,30 @@ def quarantined_actions(raw: DataFrame) -> DataFrame:
     return with_outcome(raw).where(F.col("outcome") != F.lit("valid")).withColumnRenamed("outcome", "reason")
 
 
+def checked_actions(raw: DataFrame) -> DataFrame:
+    """All rows, typed, with their validation ``outcome``; each value is parsed once.
+
+    Rejected rows have no ``date`` and hold their raw columns in ``rejected``.
+    """
+    typed = raw.select(*typed_columns(_utc(raw)), F.struct(*raw.columns).alias("rejected"))
+    outcome = (F.when(F.col("date").isNull(), "bad_date").when(F.col("session_id").isNull(), "null_session")
+               .when(F.col("session_id") == "", "empty_session").when(F.col("action_time").isNull(), "bad_time")
+               .otherwise("valid"))
+    valid = F.col("outcome") == "valid"
+    return (typed.withColumn("outcome", outcome)
+            .withColumns({"date": F.when(valid, F.col("date")), "rejected": F.when(~valid, F.col("rejected"))}))
+
+
+def valid_actions(checked: DataFrame) -> DataFrame:
+    """The typed valid rows of a checked log."""
+    return checked.where(F.col("outcome") == "valid").select(*ACTION_COLUMNS)
+
+
+def rejected_actions(checked: DataFrame) -> DataFrame:
+    """The rejected rows of a checked log, as they were, with the ``reason``."""
+    return checked.where(F.col("outcome") != "valid").select("rejected.*", F.col("outcome").alias("reason"))
+
+
 def outcome_count_columns() -> list:
     return [F.count_if(F.col("outcome") == F.lit(o)).alias(o) for o in OUTCOMES]
 
