@@ -152,14 +152,21 @@ def byte_windows(texts: list[str], size: int = WINDOW) -> tuple[np.ndarray, list
 
 
 def fit_language_model(docs: DataFrame, label: str = "lang") -> ByteTagger:
-    """Fit on a bounded sample of ``docs``, up to 300 of each language, chosen by a hash of the id."""
-    turn = Window.partitionBy(label).orderBy(F.xxhash64("doc_id"), "doc_id")
+    """Fit on a bounded sample of ``docs``, up to 300 of each language, chosen by a hash of the id.
+
+    Only the share of rows with the lowest hashes, four times what is needed, is read further:
+    no task gets a language's documents, however many there are.
+    """
+    docs = docs.select("doc_id", F.col(label).alias("lang"), "text").where("lang IS NOT NULL")
+    draw = F.xxhash64("doc_id") / F.lit(2.0 ** 64) + 0.5  # even over 0 to 1
+    counts = docs.groupBy("lang").agg((F.lit(4 * SAMPLE_DOCUMENTS) / F.count(F.lit(1))).alias("share"))  # a row a language
     free = F.greatest(F.length("text") - SAMPLE_CHARACTERS, F.lit(0)) + 1
-    sample = (docs.where(F.col(label).isNotNull() & F.col("text").rlike(r"\p{L}"))
+    passage = F.substring("text", (F.lit(1) + F.pmod(F.xxhash64("doc_id"), free)).cast("int"), F.lit(SAMPLE_CHARACTERS))
+    turn = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
+    sample = (docs.join(F.broadcast(counts), "lang").where(draw <= F.col("share")).where(F.col("text").rlike(r"\p{L}"))
+              .select("doc_id", "lang", passage.alias("text"))
               .withColumn("turn", F.row_number().over(turn)).where(F.col("turn") <= SAMPLE_DOCUMENTS)
-              .select(F.col(label).alias("lang"), F.substring(
-                  "text", (F.lit(1) + F.pmod(F.xxhash64("doc_id"), free)).cast("int"), F.lit(SAMPLE_CHARACTERS)).alias("text"))
-              .orderBy("lang", "text").collect())
+              .select("lang", "text").orderBy("lang", "text").collect())
     languages = sorted({r["lang"] for r in sample})
     model = ByteTagger(languages)
     if languages:
