@@ -18,9 +18,13 @@ from visitflow.llm.tables import read_table, stored
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents in no language: null texts and those without a letter."""
+    """Drop documents in no language: null texts and those without a letter.
+
+    Without any labelled document no language is known, and every text with a letter stays.
+    """
     model = fit_language_model(docs.where(~held_out(F.col("doc_id"))))
-    return identify_languages(docs, model).where(F.col("lang_pred") != UNKNOWN).select(docs.columns)
+    readable = (F.col("lang_pred") != UNKNOWN) | F.col("text").rlike(r"\p{L}")
+    return identify_languages(docs, model).where(readable).select(docs.columns)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -254,3 +254,10 @@ def test_pipeline_takes_the_small_corpus(spark, sf0001):
     packed = corpus_pipeline.run(spark, sf0001)
     kept = packed.select("doc_id").distinct().count()
     assert 0.7 * spark.read.parquet(f"{sf0001}/documents.parquet").count() < kept
+
+
+def test_unlabelled_documents_with_a_letter_stay(spark, odd):
+    import corpus_pipeline
+
+    kept = corpus_pipeline.keep_known_languages(spark, odd.selectExpr("*", "string(null) AS lang"), "")
+    assert sorted(r.doc_id for r in kept.collect()) == list(range(4, len(ODD)))
