@@ -28,12 +28,18 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group, once.
+    """Keep one document of each near-duplicate group: that with the smallest id.
 
-    Rows without an id cannot be told apart and are left out.
+    Rows are told apart by a number of their own, so that unlike texts stay even if they
+    share an id or have none. A row without an id is kept only if its whole group has none.
     """
-    first = near_duplicates(docs).where("doc_id = component_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
+    # Stored with their numbers, so that all reads below see the same ones.
+    rows = stored(docs.withColumn("__row", F.monotonically_increasing_id()), "numbered")
+    groups = near_duplicates(rows.select(F.col("__row").alias("doc_id"), "text")).withColumnRenamed("doc_id", "__row")
+    rank = F.struct(F.col("doc_id").isNull(), "doc_id", "__row")
+    first = (groups.join(rows.select("__row", "doc_id"), "__row").groupBy("component_id")
+             .agg(F.min(rank).alias("first")).select("first.__row"))
+    return rows.join(first, "__row", "left_semi").select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

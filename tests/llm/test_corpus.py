@@ -261,3 +261,13 @@ def test_unlabelled_documents_with_a_letter_stay(spark, odd):
 
     kept = corpus_pipeline.keep_known_languages(spark, odd.selectExpr("*", "string(null) AS lang"), "")
     assert sorted(r.doc_id for r in kept.collect()) == list(range(4, len(ODD)))
+
+
+def test_unlike_texts_stay_without_ids_of_their_own(spark):
+    import corpus_pipeline
+
+    one, two, three, four = (" ".join(f"{c}{i}" for i in range(50)) for c in "abcd")
+    rows = [(None, one), (None, two), (None, two), (5, three), (5, four), (3, four), (None, four), (3, four)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.keep_one_of_near_duplicates(spark, docs, "").collect()
+    assert Counter(map(tuple, kept)) == Counter([(None, one), (None, two), (5, three), (3, four)])
