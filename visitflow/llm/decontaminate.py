@@ -3,7 +3,8 @@
 An item may differ from its copy by a share of its length. It is cut into one piece
 more than the edits allowed, so a copy holds at least one piece unchanged. One scan of
 the text finds all pieces of all items; around each hit the edit distance to the whole
-item is computed with one bit-vector step per character.
+item is computed with one bit-vector step per character. Items too short to tell an edited
+copy from ordinary prose are found exactly, as whole words.
 """
 
 from __future__ import annotations
@@ -20,8 +21,8 @@ from visitflow.llm.tables import read_table
 
 # Edits allowed per character of an item.
 EDIT_SHARE = 0.08
-# Shorter items cannot be told from ordinary prose.
-LEAST_CHARACTERS = 20
+# Shorter items must occur unchanged, with no letter or digit beside them.
+LEAST_EDITED = 20
 # Characters of items searched for in one pass over the documents.
 BLOCK_CHARACTERS = 2_000_000
 
@@ -56,11 +57,21 @@ def best_match(item: str, text: str) -> tuple[int, int]:
     return best
 
 
+def _budget(item: str, share: float) -> int:
+    return int(len(item) * share) if len(item) >= LEAST_EDITED else 0
+
+
+def _whole_words(text: str, start: int, end: int) -> bool:
+    """Whether text[start:end] cuts no word in two."""
+    inside = lambda at: 0 < at < len(text) and text[at - 1].isalnum() and text[at].isalnum()
+    return not inside(start) and not inside(end)
+
+
 def item_search(items: list[tuple[int, str]], share: float) -> Callable[[str], list[tuple[int, int, int, int]]]:
     """A function that lists (item id, edits, start, end) for the items a normalized text holds."""
     pieces: dict[str, list[tuple[int, int]]] = defaultdict(list)
     for number, (_, item) in enumerate(items):
-        budget = int(len(item) * share)
+        budget = _budget(item, share)
         cuts = [len(item) * i // (budget + 1) for i in range(budget + 2)]
         for start, stop in zip(cuts, cuts[1:]):
             pieces[item[start:stop]].append((number, stop - 1))
@@ -77,7 +88,12 @@ def item_search(items: list[tuple[int, str]], share: float) -> Callable[[str], l
         found = []
         for number, begins in starts.items():
             name, item = items[number]
-            budget, windows = int(len(item) * share), []
+            if len(item) < LEAST_EDITED:
+                whole = [b for b in begins if _whole_words(text, b, b + len(item))]
+                if whole:
+                    found.append((name, 0, min(whole), min(whole) + len(item)))
+                continue
+            budget, windows = _budget(item, share), []
             for begin in sorted(begins):  # hits of one copy imply nearly the same start
                 low, high = max(0, begin - budget), begin + len(item) + budget
                 if windows and low <= windows[-1][1] and begin - windows[-1][2] <= budget:
@@ -99,7 +115,7 @@ def _item_blocks(benchmark: DataFrame) -> Iterator[list[tuple[int, str]]]:
     block, characters = [], 0
     for row in benchmark.select(F.col("item_id").cast("long"), "text").toLocalIterator():
         item = normalized(row["text"])
-        if len(item) < LEAST_CHARACTERS:
+        if not any(c.isalnum() for c in item):
             continue
         block.append((row["item_id"], item))
         characters += len(item)
@@ -113,8 +129,8 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, share: float = EDIT
     """One row per document and benchmark item it holds: ``edits`` and the best place.
 
     ``start`` and ``end`` count characters of the document in lower case with single spaces.
-    Null and empty texts hold nothing; items that are null or under 20 characters are not
-    searched for; repeated rows of either table repeat their matches; an empty table gives an
+    Items under 20 characters count only unchanged and as whole words. Null and empty texts
+    hold nothing; items without a letter or digit are not searched for; repeated rows of either table repeat their matches; an empty table gives an
     empty result. Only ``doc_id``, ``item_id`` and ``text`` are read.
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text")
