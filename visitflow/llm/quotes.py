@@ -1,8 +1,9 @@
 """Rebuild conversations from messages that quote one another.
 
 A message's lines are grouped into passages by quote level ("> " repeated). A quoted
-passage links to the latest earlier message that wrote the same passage itself, compared
-by a hash of its normalised words. Those links form reply trees; each tree is one
+passage is looked for among the passages that earlier messages wrote themselves, compared by
+a hash of its normalised words. A message answers the one that wrote most of what it quotes,
+so that a shared greeting misleads nobody. Those links form reply trees; each tree is one
 conversation, listed in the order of sending, without the quotes.
 """
 
@@ -39,7 +40,8 @@ def passages(messages: DataFrame) -> DataFrame:
 def reply_links(parts: DataFrame) -> DataFrame:
     """``message_id``, ``sent`` and ``parent`` of every message whose quotes have an original.
 
-    The parent is the original of the outermost quote found, the latest one if several match.
+    Only the outermost quotes with an original count. Each names the latest message that wrote
+    it; the parent is the one of these that wrote most of those quotes, then the latest.
     """
     words = F.trim(F.regexp_replace(F.lower("passage"), r"\s+", " "))
     source = F.when(F.col("level") == 0, F.struct("sent", "message_id"))
@@ -58,9 +60,20 @@ def reply_links(parts: DataFrame) -> DataFrame:
                      .where("carried IS NOT NULL"), "quotes-carried")
     found = (near.join(carried, ["hash", "part"], "left").withColumn("original", F.coalesce("original", "carried"))
              .where("original IS NOT NULL"))
-    best = F.max(F.struct((-F.col("level")).alias("outer"), "original"))
-    return found.groupBy("message_id", "sent").agg(best.alias("best")).select(
-        "message_id", "sent", F.col("best.original.message_id").alias("parent"))
+    outermost = F.min("level").over(Window.partitionBy("message_id", "sent"))
+    named = stored(found.withColumn("outermost", outermost).where("level = outermost")
+                   .select("message_id", "sent", "hash", "original").distinct(), "quotes-named")
+    latest = named.groupBy("message_id", "sent").agg(F.max("original").alias("latest"), F.min("original").alias("other"))
+    # Quotes that name different messages: count for each how many of the quotes it wrote.
+    torn = stored(latest.where("latest != other").select("message_id"), "quotes-torn")
+    named = named.join(torn, "message_id", "left_semi")
+    wrote = rows.where("source IS NOT NULL").select(F.col("source").alias("original"), "hash").distinct()
+    votes = (named.select("message_id", "sent", "original").distinct().join(wrote, "original")
+             .join(named.select("message_id", "hash").distinct(), ["message_id", "hash"], "left_semi")
+             .groupBy("message_id", "sent", "original").agg(F.count(F.lit(1)).alias("quotes")))
+    chosen = votes.groupBy("message_id", "sent").agg(F.max(F.struct("quotes", "original")).alias("best"))
+    return (latest.where("latest = other").select("message_id", "sent", F.col("latest.message_id").alias("parent"))
+            .unionByName(chosen.select("message_id", "sent", F.col("best.original.message_id").alias("parent"))))
 
 
 def conversation_roots(replies: DataFrame) -> DataFrame:
