@@ -216,8 +216,8 @@ def score_texts(docs: DataFrame, held_out: Column, vocabulary: str) -> DataFrame
 
     Words are runs between ASCII white space with A-Z in lower case; each text ends with one
     more token. Returns ``doc_id``, ``held_out``, ``n_tokens``, ``n_known`` (tokens seen in
-    training), ``train_tokens``, ``base_score`` (add-one word frequencies) and ``score`` (the
-    lattice model). A null text counts as empty; repeated rows are counted and scored each;
+    training), ``train_tokens``, ``base_score`` (add-one word frequencies), ``score`` (word
+    frequencies mixed with spellings) and ``spelling_score`` (the lattice alone). A null text counts as empty; repeated rows are counted and scored each;
     an empty table gives an empty result. Other columns are ignored.
     """
     chunks = stored(_chunked(docs.select("doc_id", "text", held_out.alias("held_out"))), "scoring")
@@ -236,26 +236,28 @@ def score_texts(docs: DataFrame, held_out: Column, vocabulary: str) -> DataFrame
             spelled[batch["word"] == END] = -np.log(distinct + 2)
             with np.errstate(divide="ignore"):
                 mixed = np.logaddexp(np.log(counts), np.log(distinct + 1) + spelled) - np.log(total + distinct + 1)
-            yield pd.DataFrame({"word": batch["word"], "total": counts, "score": mixed / np.log(10)})
+            yield pd.DataFrame({"word": batch["word"], "total": counts, "score": (mixed / np.log(10)).astype("f4"),
+                                "spelling": (spelled / np.log(10)).astype("f4")})
 
-    values = stored(words.mapInPandas(weighed, "word binary, total long, score double"), "scoring-values")
-    answers = asked.join(values, "word").select(F.col("chunk").alias("asker"), "number", "total", "score")
+    values = stored(words.mapInPandas(weighed, "word binary, total long, score float, spelling float"), "scoring-values")
+    answers = asked.join(values, "word").select(F.col("chunk").alias("asker"), "number", "total", "score", "spelling")
 
     def scored(texts: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
         answers, decompress = answers.sort_values("number"), zstandard.ZstdDecompressor().decompress
         counts = answers["total"].to_numpy()
-        table = np.stack([counts > 0, np.log10((counts + 1) / (total + distinct + 1)), answers["score"].to_numpy()])
+        table = np.stack([counts > 0, np.log10((counts + 1) / (total + distinct + 1)), answers["score"].to_numpy(float),
+                          answers["spelling"].to_numpy(float)])
         tokens = [np.frombuffer(decompress(t), "<i4") for t in texts["tokens"]]
         sums = [table[:, t].sum(axis=1) for t in tokens]
-        known, base, score = np.array(sums).reshape(-1, 3).T
+        known, base, score, spelling = np.array(sums).reshape(-1, 4).T
         return pd.DataFrame({"doc_id": texts["doc_id"].astype("Int64"), "held_out": texts["held_out"],
                              "n_tokens": [len(t) for t in tokens], "n_known": known.astype(np.int64),
-                             "train_tokens": total, "base_score": base, "score": score})
+                             "train_tokens": total, "base_score": base, "score": score, "spelling_score": spelling})
 
     texts = chunks.where("word IS NULL").select("chunk", "doc_id", "held_out", "tokens")
     return texts.groupBy("chunk").cogroup(answers.groupBy("asker")).applyInPandas(
         scored, "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, "
-                "score double")
+                "score double, spelling_score double")
 
 
 def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
