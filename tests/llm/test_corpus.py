@@ -13,7 +13,8 @@ from visitflow.llm import decontaminate, language, lattice, packing, quotes, sco
 from visitflow.llm.encoding import BYTE_VOCABULARY, WORD_VOCABULARY, WordEncoder, vocabulary_path
 
 ODD = [None, "", " ", "...", "a  b \n c", "The cat sat. " * 900, "Ünïcode ñandú  日本語 \t x", "the cat sat on the mat",
-       "the cat sat on the mat", "The Cat sat on the mat", "one", "don't\n\nstop ", "x" * 5000]
+       "the cat sat on the mat", "The Cat sat on the mat", "one", "don't\n\nstop ", "x" * 5000,
+       "a<|endoftext|> b", "½ 3²"]
 SCHEMA = "doc_id long, text string, size string, part string, rank string, blob string, score string"
 
 
@@ -36,7 +37,6 @@ def plain_ids(name, text, end):
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(vocabulary_path(name))
-    tokenizer.encode_special_tokens = True
     return tokenizer.encode(text or "", add_special_tokens=False).ids + [end]
 
 
@@ -44,8 +44,8 @@ def test_word_cache_gives_the_ids_of_a_plain_encode():
     letters = " \n\t.,'asBé1$\x01\x00\x1c\x85"
     rng = np.random.default_rng(0)
     texts = [t or "" for t in ODD] + ["".join(rng.choice(list(letters), rng.integers(0, 20))) for _ in range(3000)]
-    for name, spaced in ((WORD_VOCABULARY, False), (BYTE_VOCABULARY, True)):
-        encoder = WordEncoder(vocabulary_path(name), spaced)
+    for name, plain in itertools.product((WORD_VOCABULARY, BYTE_VOCABULARY), (False, True)):
+        encoder = WordEncoder(vocabulary_path(name), name == BYTE_VOCABULARY, plain)
         assert [t for t, ids in zip(texts, encoder.encode(texts)) if ids != encoder._plain(t)] == []
 
 
@@ -137,7 +137,7 @@ def test_scores_are_probabilities_over_all_spellings(spark, odd, empty):
         own = tokens[r.doc_id]
         assert (r.n_tokens, r.n_known, r.train_tokens) == (len(own), sum(w in counts for w in own), total)
         assert np.isclose(r.base_score, sum(np.log10((counts[w] + 1) / (total + distinct + 1)) for w in own))
-        assert -np.inf < r.score < 0
+        assert -np.inf < r.score < 0 and -np.inf < r.spelling_score < 0
     assert scoring.score_texts(empty, empty["doc_id"] > 0, vocabulary_path(scoring.PIECE_VOCABULARY)).count() == 0
 
 
@@ -202,7 +202,7 @@ def test_leaks_within_the_edit_budget(spark, odd, empty):
     item = "which of the seven green lamps was lit before the old tower fell"
     docs = frame(spark, [f"x {item.upper()} y", f"so {item.replace('green', 'groen')[1:]}", item.replace("seven green lamps", "two"),
                          None, ""])
-    tests = spark.createDataFrame([(7, item), (8, None), (9, "a"), (10, "")], "item_id long, text string")
+    tests = spark.createDataFrame([(7, item), (8, None), (9, "--"), (10, "")], "item_id long, text string")
     got = {(r.doc_id, r.item_id, r.edits, r.start) for r in decontaminate.benchmark_matches(docs, tests).collect()}
     assert {x[:3] for x in got} == {(0, 7, 0), (1, 7, 2)} and (0, 7, 0, 2) in got
     assert sorted(r.doc_id for r in decontaminate.without_leaks(docs, tests).collect()) == [2, 3, 4]
@@ -224,7 +224,7 @@ def test_gradients_and_languages(spark, odd, empty):
     untrained = language.identify_languages(odd, language.fit_language_model(empty, "part")).collect()
     assert {(r.lang_pred, r.score) for r in untrained} == {("und", 0.0)} and len(untrained) == len(ODD)
     unread = language.identify_languages(odd, model).where("lang_pred = 'und'").collect()
-    assert sorted(r.doc_id for r in unread) == [0, 1, 2, 3]
+    assert sorted(r.doc_id for r in unread) == [0, 1, 2, 3, len(ODD) - 1]
 
 
 def test_language_accuracy_on_held_out_documents(spark, sf001):
@@ -244,7 +244,9 @@ def test_shards_are_contiguous_and_balanced(spark, odd, empty, tmp_path):
         assert [r.slot for r in same] == list(range(len(same)))
     assert len(sizes) == 7 and max(sizes.values()) - min(sizes.values()) <= 2 * 208
     assert rows[1].size == 8 and rows[2].text_crc32 == zlib.crc32(b"y" * 37)
-    assert sharding.write_shards(odd, str(tmp_path / "shards"), 3).count() == len(ODD)
+    rows = [(i, t, "s", "p", "r", "b", "c") for i, t in zip([1, 1, None, None, 1, 2], ["x", "x", "x", None, "y", "z"])]
+    written = sharding.write_shards(spark.createDataFrame(rows, SCHEMA), str(tmp_path / "shards"), 3)
+    assert Counter(map(tuple, written.select("doc_id", "text", "size", "part", "rank", "blob", "score").collect())) == Counter(rows)
     assert sharding.assign_shards(empty).count() == 0
 
 
@@ -260,7 +262,7 @@ def test_unlabelled_documents_with_a_letter_stay(spark, odd):
     import corpus_pipeline
 
     kept = corpus_pipeline.keep_known_languages(spark, odd.selectExpr("*", "string(null) AS lang"), "")
-    assert sorted(r.doc_id for r in kept.collect()) == list(range(4, len(ODD)))
+    assert sorted(r.doc_id for r in kept.collect()) == list(range(4, len(ODD) - 1))
 
 
 def test_unlike_texts_stay_without_ids_of_their_own(spark):

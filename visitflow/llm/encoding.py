@@ -11,6 +11,7 @@ equal those of a plain encode.
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
@@ -53,15 +54,18 @@ class WordEncoder:
     ``spaced`` says that the vocabulary is byte-level: white space is part of the
     text and a word's token includes the space before it. Otherwise white space only
     separates words and is dropped.
+
+    A special token's string in a text becomes that token, as the tokenizer does by default;
+    with ``plain_specials`` it is encoded like any other characters.
     """
 
-    def __init__(self, path: str, spaced: bool):
+    def __init__(self, path: str, spaced: bool, plain_specials: bool = False):
         # One thread per task: Spark already runs a task on every core.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
+        self.tokenizer.encode_special_tokens = plain_specials
         self.spaced = spaced
         self._forget()
         # A separator that never merges with its neighbours, to encode many new words in one call.
@@ -69,7 +73,11 @@ class WordEncoder:
         self.separator_id = self._ids(self.separator)[0]
         # White space before more white space, or at the end, may be part of a longer token.
         space = r"\s\v\x1c-\x1f\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}"
-        self.irregular = rf"[ \n](?:[{space}]|\z)|\x00"
+        unusual = [rf"[ \n](?:[{space}]|\z)|\x00"] if spaced else []
+        if not plain_specials:
+            unusual += [re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
+        # Texts that are encoded whole.
+        self.irregular = "|".join(unusual)
 
     def _ids(self, text: str) -> list[int]:
         return self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
@@ -145,10 +153,11 @@ class WordEncoder:
     def _encode_together(self, texts: list[str | None]) -> list[bytes]:
         column = pa.array(texts, pa.string()).fill_null("")
         whole = {}
-        if self.spaced:
+        if self.irregular:
             odd = pc.match_substring_regex(column, self.irregular)
             whole = {i: self._plain(texts[i]) for i in np.flatnonzero(odd.to_numpy(zero_copy_only=False)).tolist()}
             column = pc.if_else(odd, "", column)
+        if self.spaced:
             column = pc.replace_substring(pc.replace_substring(column, "\n", "\x00\n\x00"), " ", "\x00 ")
         else:
             column = pc.replace_substring(column, "\n", " ")
@@ -174,6 +183,6 @@ class WordEncoder:
 
 
 @lru_cache(maxsize=1)
-def word_encoder(path: str, spaced: bool) -> WordEncoder:
+def word_encoder(path: str, spaced: bool, plain_specials: bool = False) -> WordEncoder:
     """The encoder of this process, kept with its cache for the next task."""
-    return WordEncoder(path, spaced)
+    return WordEncoder(path, spaced, plain_specials)

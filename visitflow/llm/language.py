@@ -8,7 +8,7 @@ labelled documents; prediction reads every byte of every text.
 
 from __future__ import annotations
 
-import re
+import unicodedata
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,7 +28,10 @@ WINDOW = 64
 STEPS = 250
 BATCH = 256
 
-_LETTER = re.compile(r"[^\W\d_]")
+
+def has_letter(text: str | None) -> bool:
+    """Whether the text holds a letter; digits of any kind, fractions and marks are none."""
+    return any(c.isalpha() and unicodedata.category(c)[0] == "L" for c in text or "")
 
 
 class ByteTagger:
@@ -124,7 +127,7 @@ class ByteTagger:
 
     def predict(self, texts: list[str | None]) -> list[tuple[str, float]]:
         """Language and mean probability of each whole text; ``und`` and 0 without a letter."""
-        known = [i for i, t in enumerate(texts) if t and _LETTER.search(t)]
+        known = [i for i, t in enumerate(texts) if has_letter(t)]
         result = [(UNKNOWN, 0.0)] * len(texts)
         if not known or not self.languages:
             return result
@@ -152,19 +155,20 @@ def byte_windows(texts: list[str], size: int = WINDOW) -> tuple[np.ndarray, list
 
 
 def fit_language_model(docs: DataFrame, label: str = "lang") -> ByteTagger:
-    """Fit on a bounded sample of ``docs``, up to 300 of each language, chosen by a hash of the id.
+    """Fit on a bounded sample of ``docs``, up to 300 of each language, chosen by a hash of id and text.
 
     Only the share of rows with the lowest hashes, four times what is needed, is read further:
     no task gets a language's documents, however many there are.
     """
     docs = docs.select("doc_id", F.col(label).alias("lang"), "text").where("lang IS NOT NULL")
-    draw = F.xxhash64("doc_id") / F.lit(2.0 ** 64) + 0.5  # even over 0 to 1
+    drawn = F.xxhash64("doc_id", "text")
+    draw = drawn / F.lit(2.0 ** 64) + 0.5  # even over 0 to 1
     counts = docs.groupBy("lang").agg((F.lit(4 * SAMPLE_DOCUMENTS) / F.count(F.lit(1))).alias("share"))  # a row a language
     free = F.greatest(F.length("text") - SAMPLE_CHARACTERS, F.lit(0)) + 1
-    passage = F.substring("text", (F.lit(1) + F.pmod(F.xxhash64("doc_id"), free)).cast("int"), F.lit(SAMPLE_CHARACTERS))
-    turn = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
+    passage = F.substring("text", (F.lit(1) + F.pmod(drawn, free)).cast("int"), F.lit(SAMPLE_CHARACTERS))
+    turn = Window.partitionBy("lang").orderBy("drawn", "doc_id")
     sample = (docs.join(F.broadcast(counts), "lang").where(draw <= F.col("share")).where(F.col("text").rlike(r"\p{L}"))
-              .select("doc_id", "lang", passage.alias("text"))
+              .select("doc_id", "lang", drawn.alias("drawn"), passage.alias("text"))
               .withColumn("turn", F.row_number().over(turn)).where(F.col("turn") <= SAMPLE_DOCUMENTS)
               .select("lang", "text").orderBy("lang", "text").collect())
     languages = sorted({r["lang"] for r in sample})
@@ -175,14 +179,14 @@ def fit_language_model(docs: DataFrame, label: str = "lang") -> ByteTagger:
     return model
 
 
-def identify_languages(docs: DataFrame, model: ByteTagger) -> DataFrame:
-    """All columns of ``docs`` plus ``lang_pred`` and ``score``, read from the text alone.
+def identify_languages(docs: DataFrame, model: ByteTagger, into: tuple[str, str] = ("lang_pred", "score")) -> DataFrame:
+    """All columns of ``docs`` plus the predicted language and its score, read from the text alone.
 
-    A text that is null or has no letter is ``und`` with score 0, as is every text when the
-    model knows no language. Repeated rows get equal results; an empty table stays empty;
-    columns already named ``lang_pred`` or ``score`` are replaced.
+    ``into`` names the two new columns. A text that is null or has no letter is ``und`` with
+    score 0, as is every text when the model knows no language. Repeated rows get equal
+    results; an empty table stays empty; columns that already have the new names are replaced.
     """
-    docs = docs.drop("lang_pred", "score")
+    docs = docs.drop(*into)
 
     def predicted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -191,9 +195,9 @@ def identify_languages(docs: DataFrame, model: ByteTagger) -> DataFrame:
                 languages, scores = zip(*model.predict(some["text"].to_pylist()))
                 yield pa.RecordBatch.from_arrays([*some.columns, pa.array(languages, pa.string()),
                                                   pa.array(scores, pa.float64())],
-                                                 names=[*some.schema.names, "lang_pred", "score"])
+                                                 names=[*some.schema.names, *into])
 
-    schema = StructType([*docs.schema, StructField("lang_pred", StringType()), StructField("score", DoubleType())])
+    schema = StructType([*docs.schema, StructField(into[0], StringType()), StructField(into[1], DoubleType())])
     return docs.mapInArrow(predicted, schema)
 
 

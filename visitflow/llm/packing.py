@@ -30,14 +30,14 @@ _PIECES = ("doc_id bigint, start bigint, length bigint, ids binary, ids_crc32 bi
 _SLOTS = "length bigint, from_rank bigint, to_rank bigint, copies bigint, first_sequence bigint, first_offset bigint"
 
 
-def cut_into_pieces(docs: DataFrame, vocabulary: str, size: int = SEQUENCE_TOKENS) -> DataFrame:
+def cut_into_pieces(docs: DataFrame, vocabulary: str, size: int = SEQUENCE_TOKENS, plain_specials: bool = False) -> DataFrame:
     """Encode every text, append the end id and cut the ids into pieces of at most ``size``.
 
     ``rank`` numbers the pieces of one length within one task, ``part`` names the task.
     """
 
     def pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder, part = word_encoder(vocabulary, False), TaskContext.get().partitionId()
+        encoder, part = word_encoder(vocabulary, False, plain_specials), TaskContext.get().partitionId()
         end, seen = np.array([END_ID], dtype="<u4").tobytes(), defaultdict(int)
         for batch in batches:
             for at in range(0, len(batch), 2000):
@@ -96,7 +96,7 @@ def pattern_slots(patterns: list[tuple[int, list[tuple[int, int]]]]) -> list[tup
     return slots
 
 
-def pack_documents(docs: DataFrame, vocabulary: str, size: int = SEQUENCE_TOKENS) -> DataFrame:
+def pack_documents(docs: DataFrame, vocabulary: str, size: int = SEQUENCE_TOKENS, plain_specials: bool = False) -> DataFrame:
     """Pack all documents into sequences of at most ``size`` tokens.
 
     Returns one row per piece: ``doc_id``, ``start`` (ids of its document before it),
@@ -104,12 +104,13 @@ def pack_documents(docs: DataFrame, vocabulary: str, size: int = SEQUENCE_TOKENS
     ``sequence_id``, ``offset`` and ``padded_length`` (the sequence's length in a batch:
     ``size``, or the tokens it holds where that is a power of two).
 
+    With ``plain_specials`` no text can produce a special token, even if it spells one.
     A null text counts as empty and yields its end id alone; repeated rows are packed as
     often as they occur; a null ``doc_id`` is kept; an empty table gives an empty result.
     Columns other than ``doc_id`` and ``text`` are ignored.
     """
     spark = docs.sparkSession
-    pieces = stored(cut_into_pieces(docs, vocabulary, size), "packing")
+    pieces = stored(cut_into_pieces(docs, vocabulary, size, plain_specials), "packing")
     counts = stored(pieces.groupBy("length", "part").agg(F.count(F.lit(1)).alias("n")), "packing-counts")
     # At most ``size`` rows, one per length.
     histogram = {r["length"]: r["n"] for r in counts.groupBy("length").agg(F.sum("n").alias("n")).collect()}

@@ -60,11 +60,12 @@ def _dictionary_samples(docs: DataFrame, vocabulary: str, id_bytes: int) -> list
             .limit(DICTIONARY_DOCUMENTS).collect()]
 
 
-def write_token_files(docs: DataFrame, path: str, vocabulary: str) -> None:
+def write_token_files(docs: DataFrame, path: str, vocabulary: str, plain_specials: bool = False) -> None:
     """Encode every text, append the end id to each document and write the token table to ``path``.
 
-    A null text counts as empty (its end id alone); a null ``doc_id`` comes first; repeated
-    rows are written as often as they occur; an empty table gives a table without blocks.
+    With ``plain_specials`` no text can produce a special token, even if it spells one.
+    A null text counts as empty (its end id alone); a null ``doc_id`` comes first; rows of one
+    id are ordered by text; repeated rows are written as often as they occur; an empty table gives a table without blocks.
     Columns other than ``doc_id`` and ``text`` are ignored.
     """
     spark = docs.sparkSession
@@ -75,7 +76,7 @@ def write_token_files(docs: DataFrame, path: str, vocabulary: str) -> None:
     spark.createDataFrame([(digest, dictionary)], "sha256 string, dictionary binary").write.parquet(f"{path}/dictionary")
 
     def blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = word_encoder(vocabulary, True)
+        encoder = word_encoder(vocabulary, True, plain_specials)
         compress = zstandard.ZstdCompressor(level=1, dict_data=zstandard.ZstdCompressionDict(dictionary)).compress
         end = np.array([END_ID], dtype="<u4").tobytes()
         part, block, before, frames, ids_of, counts, held = None, 0, 0, [], [], [], 0
@@ -102,7 +103,7 @@ def write_token_files(docs: DataFrame, path: str, vocabulary: str) -> None:
         if frames:
             yield flush()
 
-    (docs.repartitionByRange(shuffle_partitions(spark), "doc_id").sortWithinPartitions("doc_id")
+    (docs.repartitionByRange(shuffle_partitions(spark), "doc_id").sortWithinPartitions("doc_id", "text")
      .withColumn("part", F.spark_partition_id()).mapInPandas(blocks, _BLOCKS).write.parquet(f"{path}/blocks"))
 
 
