@@ -23,8 +23,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     Without any labelled document no language is known, and every text with a letter stays.
     """
     model = fit_language_model(docs.where(~held_out(F.col("doc_id"))))
-    readable = (F.col("lang_pred") != UNKNOWN) | F.col("text").rlike(r"\p{L}")
-    return identify_languages(docs, model).where(readable).select(docs.columns)
+    readable = (F.col("__lang") != UNKNOWN) | F.col("text").rlike(r"\p{L}")
+    return identify_languages(docs, model, into=("__lang", "__score")).where(readable).select(docs.columns)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -49,12 +49,12 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep every document, with its secrets replaced by a mark."""
-    return redact(find_secrets(docs)).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    return redact(find_secrets(docs, into="__secrets"), secrets="__secrets").withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The pieces of all documents with their place in the training sequences, token ids included."""
-    return pack_documents(docs, vocabulary_path(WORD_VOCABULARY))
+    return pack_documents(docs, vocabulary_path(WORD_VOCABULARY), plain_specials=True)
 
 
 STAGES = [
