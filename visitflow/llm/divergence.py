@@ -24,9 +24,9 @@ from visitflow.llm.tables import read_table, stored
 LEAST_DOCUMENTS = 3
 TOP_TERMS = 200
 # Bytes of the shortest prefix.
-FIRST_PREFIX = 4
+FIRST_PREFIX = 6
 # Counters that a task holds before it passes them on.
-HELD_TERMS = 500_000
+HELD_TERMS = 1_500_000
 # Sources whose distances to all others a task holds at once.
 SOURCE_BLOCK = 256
 
