@@ -27,15 +27,16 @@ def test_curve_gives_the_share_of_good_rows():
 def test_odd_rows_get_a_score(spark):
     schema = "doc_id long, text string, good string, score string"
     plain, loud = "a quiet line of plain words ", "BUY!! NOW!! "
-    rows = [(i if i % 3 else None, t * n, k, "x") for i, (t, n, k) in enumerate(
-        [(plain, 30, "true"), (loud, 30, "false"), (plain, 7, None), (None, 1, "true"), ("", 1, "true")] * 40) if t is not None]
-    docs = spark.createDataFrame([*rows, (7, None, "true", "x"), (7, "é" * 300_000, None, "x")], schema)
-    model = quality.fit_quality_model(docs)
+    kinds = [(plain * 30, "true"), (loud * 30, "false"), (plain * 7, None), (None, "true"), ("", "true")]
+    rows = [(i, t, k, "x") for i, (t, k) in enumerate(kinds * 40)]
+    rows += [(None, plain, "true", "x"), (7, None, "false", "x"), (7, "é" * 300_000, None, "x"), rows[0], rows[0]]
+    docs = spark.createDataFrame(rows, schema)
+    model = quality.fit_quality_model(docs, docs)
     found = [r.score for r in quality.score_quality(docs, model).collect()]
-    assert len(found) == docs.count() and all(0 <= s <= 1 for s in found)
+    assert len(found) == len(rows) and all(0 <= s <= 1 for s in found)
     assert model.scores([plain * 9])[0] > 0.5 > model.scores([loud * 9])[0]
-    unlabelled = quality.fit_quality_model(docs.where("false"))
-    assert unlabelled.scores([plain, None]).tolist() == [0.5, 0.5]
-    assert quality.score_quality(docs.where("false"), model).count() == 0
-    only_good = quality.fit_quality_model(docs.where("good = 'true'"))
-    assert only_good.scores([""])[0] > 0.9
+    none = docs.where("false")
+    assert quality.fit_quality_model(docs, none).scores([plain, None]).tolist() == [0.5, 0.5]
+    assert quality.fit_quality_model(none, docs).scores([plain]).tolist() == [0.5]
+    assert quality.score_quality(none, model).count() == 0
+    assert quality.fit_quality_model(docs, docs.where("good = 'true'")).scores([""])[0] > 0.9

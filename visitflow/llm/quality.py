@@ -17,7 +17,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from visitflow.llm.tables import read_table
+from visitflow.llm.tables import read_table, stored
 
 PIECE_BYTES = 512
 DICTIONARY_BYTES = 112_640
@@ -79,24 +79,26 @@ class CompressionClassifier:
         return 1 / (1 + np.exp(-np.clip(self.slope * self.differences(texts) + self.offset, -30, 30)))
 
 
-def fit_quality_model(labelled: DataFrame) -> CompressionClassifier:
-    """Fit on a bounded sample of ``labelled`` (``doc_id``, ``text``, ``good``).
+def fit_quality_model(docs: DataFrame, labels: DataFrame) -> CompressionClassifier:
+    """Fit on a bounded sample of ``labels`` (``doc_id``, ``good``) and their texts in ``docs``.
 
-    Rows are drawn by a hash of id and text, so rows without an id count too; rows whose text
-    or ``good`` is null are left out. Without both labels every text gets the share of good
-    rows, or one half if there are no rows.
+    Labels are drawn by a hash of the id before any text is read. Rows with a null id or label
+    are left out, as are null texts. Without both labels every text gets the share of good
+    ones, or one half if there are none.
     """
-    rows = labelled.select("doc_id", "text", F.col("good").cast("boolean").alias("good")).dropna(subset=["text", "good"])
-    draw = F.xxhash64("doc_id", "text")
-    counts = {r["good"]: r["n"] for r in rows.groupBy("good").agg(F.count(F.lit(1)).alias("n")).collect()}
+    labels = labels.select("doc_id", F.col("good").cast("boolean").alias("good")).dropna().distinct()
+    counts = {r["good"]: r["n"] for r in labels.groupBy("good").agg(F.count(F.lit(1)).alias("n")).collect()}
     # One bit of the hash parts the texts for the dictionaries from those for the curve; the others
-    # say whether a text is drawn: so many of each label are expected, however many there are.
+    # say whether a label is drawn: so many of each kind are expected, however many there are.
+    draw = F.xxhash64("doc_id")
     even = F.shiftrightunsigned(draw, 1) / F.lit(2.0 ** 63)
     share = F.when(F.col("good"), F.lit(2 * SAMPLE_TEXTS / max(counts.get(True, 0), 1))).otherwise(
         F.lit(2 * SAMPLE_TEXTS / max(counts.get(False, 0), 1)))
+    chosen = stored(labels.where(even < share).withColumn("curve", draw.bitwiseAND(F.lit(1)) == 1), "quality-labels")
+    # A few thousand ids, so their list goes to the texts.
+    drawn = stored(docs.select("doc_id", "text").where("text IS NOT NULL").join(F.broadcast(chosen), "doc_id"), "quality-sample")
     free = F.greatest(F.length("text") - SAMPLE_CHARACTERS, F.lit(0)) + 1
     passage = F.substring("text", (F.lit(1) + F.pmod(draw, free)).cast("int"), F.lit(SAMPLE_CHARACTERS))
-    drawn = rows.where(even < share).withColumn("curve", draw.bitwiseAND(F.lit(1)) == 1)
     passages = drawn.where("NOT curve").select("good", passage.alias("text")).distinct().orderBy("good", "text").collect()
     samples = {kind: [r["text"].encode() for r in passages if r["good"] == kind] for kind in (False, True)}
     model = CompressionClassifier(fit_dictionary(samples[False]), fit_dictionary(samples[True]))
@@ -141,6 +143,6 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality score of every document, learned from the labels of those not held out."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     labels = read_table(spark, data_dir, "labels").where(~held_out(F.col("doc_id")))
-    model = fit_quality_model(docs.join(labels.select("doc_id", (F.col("quality") == 1).alias("good")), "doc_id"))
+    model = fit_quality_model(docs, labels.select("doc_id", (F.col("quality") == 1).alias("good")))
     return score_quality(docs, model).select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score",
                                              (F.col("score") >= GOOD_FROM).cast("int").alias("predicted"))
