@@ -46,6 +46,10 @@ def test_packed_record_reading(spark):
     df = spark.createDataFrame([("a=1|a=2|b=|c=x=y",)], "record string")
     r = df.select(*[read_field(F.col("record"), f).alias(f) for f in ["a", "b", "c", "d"]]).collect()[0]
     assert (r.a, r.b, r.c, r.d) == ("1", None, None, None)
+    odd = spark.createDataFrame([("a=b=",), ("a=",), ("a=b=c",), ("a=|a=c",), ("a=b=c|a=d==",), ("ab=1|a",), ("=x|a==y",), (None,)],
+                                "record string")
+    assert [r.a for r in odd.select(read_field(F.col("record"), "a").alias("a")).collect()] == [
+        "b", None, None, "c", "d", None, None, None]
 
 
 def test_packed_record_rewrite(spark):

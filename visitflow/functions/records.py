@@ -35,17 +35,14 @@ def pack_session_record(session_id: Column, search_keywords: Column, click_categ
 
 
 def read_field(record: Column, field: str) -> Column:
-    """Value of the first piece named ``field``.
+    """Value of the first readable piece named ``field``, NULL when there is none.
 
-    NULL when no piece has that name, when that piece's value is empty, or
-    when that piece holds more than one ``=``.
+    Leaving aside all ``=`` at its end, a readable piece holds exactly one ``=``, between its
+    name and its value: ``a=b=`` reads as ``b``, while ``a=`` and ``a=b=c`` are skipped.
     """
-    pieces = _pieces(record)
-    matching = F.filter(pieces, lambda p: _piece_name(p) == F.lit(field))
-    first = F.get(matching, 0)
-    equals_signs = F.length(first) - F.length(F.regexp_replace(first, "=", ""))
-    value = F.substring(first, F.length(F.lit(field)) + 2, 1 << 30)
-    return F.when((equals_signs == 1) & (F.length(value) > 0), value)
+    trimmed = F.transform(_pieces(record), lambda p: F.rtrim(p, F.lit("=")))
+    matching = F.filter(trimmed, lambda p: (F.size(F.split(p, "=", -1)) == 2) & (_piece_name(p) == F.lit(field)))
+    return F.substring(F.get(matching, 0), F.length(F.lit(field)) + 2, 1 << 30)
 
 
 def replace_field(record: Column, field: str, value: str) -> Column:

@@ -104,10 +104,8 @@ _PACKED = """SELECT session_id, 'sessionid=' || session_id || '|searchKeywords='
 
 
 def _read_field(field: str) -> str:
-    first = f"list_filter(string_split(record, '|'), lambda p: split_part(p, '=', 1) = '{field}')[1]"
-    value = f"substr({first}, {len(field) + 2})"
-    eq = f"(length({first}) - length(replace({first}, '=', '')))"
-    return f"CASE WHEN {eq} = 1 AND length({value}) > 0 THEN {value} END"
+    return (f"list_filter(list_transform(string_split(record, '|'), lambda p: string_split(rtrim(p, '='), '=')), "
+            f"lambda q: len(q) = 2 AND q[1] = '{field}')[1][2]")
 
 
 UNPACK_SESSION_RECORDS_SQL = with_ctes(SESSIONS + [("r", _PACKED)], f"""SELECT {_read_field('sessionid')} AS session_id,
