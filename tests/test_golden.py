@@ -92,7 +92,7 @@ def test_empty_results_are_written_and_read_back(spark, golden):
 
 def test_failed_task_leaves_no_rows_and_stops_no_other(spark, golden, tmp_path, monkeypatch):
     from visitflow.plans import runs
-    from visitflow.sinks.results import RESULT_TABLES, TOP10_SESSION, ParquetTarget, path_exists
+    from visitflow.sinks.results import RESULT_TABLES, TOP10_SESSION, ParquetTarget, read_task_rows
 
     original = runs.result_frame
 
@@ -109,8 +109,8 @@ def test_failed_task_leaves_no_rows_and_stops_no_other(spark, golden, tmp_path,
               runs.run_all_session_tasks(acts, usrs, tsk, target, str(tmp_path / "work")).collect()}
     assert status == {2: "failed", 3: "skipped", 4: "invalid", 5: "done"}
     for table in RESULT_TABLES:
-        assert not path_exists(spark, target.task_path(table, 2))
-    assert path_exists(spark, target.task_path("session_aggr_stat", 5))
+        assert read_task_rows(spark, table, target, [2]).count() == 0
+    assert read_task_rows(spark, "session_aggr_stat", target, [5]).count() == 1
 
     monkeypatch.setattr(runs, "result_frame", original)
     again = {r.task_id: r.status for r in
@@ -175,3 +175,36 @@ def test_frames_stay_valid_when_other_jobs_run(spark, golden):
     top, again = jobs.top_categories_all_tasks(spark, golden), jobs.top_categories_report(spark, golden)
     assert {r.task_id for r in stats.collect()} >= {r.task_id for r in top.collect()}
     assert sorted(report.collect()) == sorted(again.collect())
+
+
+def test_a_stop_at_any_table_leaves_all_earlier_rows(spark, golden, tmp_path, monkeypatch):
+    from visitflow.plans import runs
+    from visitflow.sinks.results import RESULT_TABLES, ParquetTarget, read_task_rows
+
+    acts, usrs, spec = jobs.actions(spark, golden), jobs.users(spark, golden), jobs.spec(spark, golden, 2)
+    target = ParquetTarget(str(tmp_path / "results"))
+    rows = lambda: {t: sorted(map(repr, read_task_rows(spark, t, target, [2]).collect())) for t in RESULT_TABLES}
+    runs.run_session_task(acts, usrs, spec, target, str(tmp_path / "first"))
+    before, write, record = rows(), runs.materialize, runs.record_runs
+    assert all(before.values())
+    for stop in [*RESULT_TABLES, "record"]:  # made-up failures while each table, and at last the run, is written
+        def failing(df, path, stop=stop):
+            written = write(df, path)
+            if f"/{stop}/" in path:
+                raise RuntimeError("made-up failure for the test")
+            return written
+
+        def unrecorded(*args, stop=stop):
+            if stop == "record":
+                raise RuntimeError("made-up failure for the test")
+            record(*args)
+
+        monkeypatch.setattr(runs, "materialize", failing)
+        monkeypatch.setattr(runs, "record_runs", unrecorded)
+        with pytest.raises(RuntimeError):
+            runs.run_session_task(acts.where("false"), usrs, spec, target, str(tmp_path / f"stop-{stop}"))
+        assert rows() == before
+    monkeypatch.setattr(runs, "materialize", write)
+    monkeypatch.setattr(runs, "record_runs", record)
+    runs.run_session_task(acts.where("false"), usrs, spec, target, str(tmp_path / "last"))
+    assert {t: len(r) for t, r in rows().items()} == {t: int(t == "session_aggr_stat") for t in RESULT_TABLES}

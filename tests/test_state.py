@@ -60,7 +60,7 @@ def test_session_table_merges_days_in_any_order(spark, sf001, tmp_path):
     expected_partial = sorted(spark_rows(sessions.session_summary(
         actions.where(F.col("date").isin(days[:3])))), key=repr)
     assert partial == expected_partial
-    upsert.merge_day(actions, base, days[1])  # a repeated day changes nothing
+    upsert.upsert_session_summaries(actions, base, [days[1]])  # a repeated day changes nothing
     upsert.upsert_session_summaries(actions, base, days)
     got = sorted(spark_rows(upsert.read_session_table(spark, base)), key=repr)
     assert got == sorted(spark_rows(sessions.session_summary(actions)), key=repr)
@@ -70,24 +70,19 @@ def _summaries(actions, days):
     return sorted(spark_rows(sessions.session_summary(actions.where(F.col("date").isin(days)))), key=repr)
 
 
-def test_a_merge_stopped_before_its_commit_loses_nothing(spark, sf0001, tmp_path, monkeypatch):
+def test_a_stopped_merge_goes_on_with_the_missing_days(spark, sf0001, tmp_path):
     actions, base = jobs.actions(spark, sf0001), str(tmp_path / "table")
-    days = sorted(r.date for r in actions.select("date").distinct().collect())[:3]
-    upsert.upsert_session_summaries(actions, base, days[:2])
-
-    def stop(*args):
-        raise RuntimeError("stopped")
-
-    with monkeypatch.context() as patched:
-        patched.setattr(upsert, "_commit", stop)
-        with pytest.raises(RuntimeError, match="stopped"):
-            upsert.merge_day(actions, base, days[2])
-    before = upsert.read_session_table(spark, base)
-    assert sorted(spark_rows(before), key=repr) == _summaries(actions, days[:2])
-    after = upsert.upsert_session_summaries(actions, base, days)
+    days = sorted(r.date for r in actions.select("date").distinct().collect())[:4]
+    upsert.upsert_session_summaries(actions, base, days)
+    # As after a stop that left two of the four days unwritten.
+    stopped = str(tmp_path / "stopped")
+    os.makedirs(stopped)
+    for day in days[1:3]:
+        os.rename(f"{base}/date={day}", f"{stopped}/date={day}")
+    assert upsert.merged_days(spark, stopped) == set(days[1:3])
+    assert sorted(spark_rows(upsert.read_session_table(spark, stopped)), key=repr) == _summaries(actions, days[1:3])
+    after = upsert.upsert_session_summaries(actions, stopped, days)
     assert sorted(spark_rows(after), key=repr) == _summaries(actions, days)
-    assert sorted(spark_rows(before), key=repr) == _summaries(actions, days[:2])  # still readable
-    assert not [f for f in os.listdir(f"{base}/_pending") if not f.startswith(".")]
 
 
 def test_a_long_session_does_not_make_merges_rewrite_old_days(spark, tmp_path):
@@ -96,10 +91,10 @@ def test_a_long_session_does_not_make_merges_rewrite_old_days(spark, tmp_path):
             for d in days for i, s in ((1, "crawler"), (2, f"visit-{d}"))]
     actions, base = ingest.typed_actions(spark.createDataFrame(rows, RAW_ACTION_SCHEMA)), str(tmp_path / "table")
     upsert.upsert_session_summaries(actions, base, days[:4])
-    before = upsert._merges(spark, base)[-1].folders
-    upsert.merge_day(actions, base, days[4])
-    after = upsert._merges(spark, base)[-1].folders
-    assert [d for d in days[:4] if before[d] != after[d]] == [days[3]]
+    files = lambda: {d: sorted(os.listdir(f"{base}/date={d}")) for d in days[:4]}
+    before = files()
+    upsert.upsert_session_summaries(actions, base)
+    assert files() == before
     steps = {r.session_id: r.step_length for r in upsert.read_session_table(spark, base).collect()}
     assert steps == {"crawler": 5} | {f"visit-{d}": 1 for d in days}
 
@@ -112,7 +107,7 @@ def test_report_rerun_replaces_rows(spark, sf001):
     assert read_task_rows(spark, SESSION_AGGR_STAT, ParquetTarget(target.base), [2]).count() == 1
 
 
-def test_session_stream_compaction_keeps_latest_versions(spark, sf001, tmp_path):
+def test_session_stream_merges_its_batches(spark, sf001, tmp_path):
     raw = spark.read.schema(RAW_ACTION_SCHEMA).parquet(f"{sf001}/user_visit_action.parquet")
     inbox = str(tmp_path / "inbox")
     days = ["2026-03-10", "2026-03-11", "2026-03-12"]
@@ -124,9 +119,8 @@ def test_session_stream_compaction_keeps_latest_versions(spark, sf001, tmp_path)
         for f in os.listdir(f"{inbox}/p{i}"):
             if f.endswith(".parquet"):
                 os.rename(f"{inbox}/p{i}/{f}", f"{inbox}/flat/{i}-{f}")
-        stream.await_all(stream.start_session_summary(stream.read_action_stream(spark, f"{inbox}/flat"), out, ck,
-                                                      compact_every=1))
-    assert os.path.isdir(f"{out}/compacted")
+        stream.await_all(stream.start_session_summary(stream.read_action_stream(spark, f"{inbox}/flat"), out, ck))
+    assert sorted(os.listdir(out)) == ["batch=0", "batch=1", "batch=2"]
     got = sorted(spark_rows(stream.read_session_summary(spark, out)), key=repr)
     batch = ingest.typed_actions(raw.where(F.col("date").isin(days)))
     assert got == sorted(spark_rows(sessions.session_summary(batch)), key=repr)

@@ -24,7 +24,7 @@ from visitflow.operators import topsessions as ts
 from visitflow.plans import runs, upsert
 from visitflow.plans.materialize import materialize
 from visitflow.plans.tasks import TaskBatch, task_filtered_actions, task_kept_sessions
-from visitflow.schemas import ACTION_COLUMNS, DETAIL_COLUMNS
+from visitflow.schemas import ACTION_COLUMNS, AD_CLICK_SCHEMA, DETAIL_COLUMNS, RAW_ACTION_SCHEMA
 from visitflow.session import pin_time_zone, work_dir
 from visitflow.sinks.results import (SESSION_AGGR_STAT, SESSION_DETAIL, SESSION_RANDOM_EXTRACT, TOP10_CATEGORY,
                                      TOP10_SESSION, ParquetTarget, is_folder)
@@ -602,6 +602,11 @@ def ad_click_counts(spark, data_dir):
     return ads.ad_click_counts(read_ad_clicks(spark, table_path(data_dir, AD_TABLE)), users(spark, data_dir), specs)
 
 
+def ad_order_attribution(spark, data_dir):
+    """Per advertisement, its clicks and the orders credited to it as the last click of the day before."""
+    return ads.ad_order_attribution(read_ad_clicks(spark, table_path(data_dir, AD_TABLE)), actions(spark, data_dir))
+
+
 # ------------------------------------------------------------------ incremental and streaming
 
 def upsert_session_summaries(spark, data_dir, base: str | None = None):
@@ -615,12 +620,12 @@ def _stream_dirs(spark, data_dir, name):
     return f"{root}/out", f"{root}/checkpoint"
 
 
-def _action_stream(spark, data_dir):
+def _action_stream(spark, data_dir, name=ACTION_TABLE, schema=RAW_ACTION_SCHEMA):
     pin_time_zone(spark)
-    table = table_path(data_dir, ACTION_TABLE)
+    table = table_path(data_dir, name)
     if is_folder(spark, table):  # a log stored as part files
-        return stream.read_action_stream(spark, table)
-    return stream.read_action_stream(spark, data_dir, f"{ACTION_TABLE}.parquet")
+        return stream.read_action_stream(spark, table, schema=schema)
+    return stream.read_action_stream(spark, data_dir, f"{name}.parquet", schema=schema)
 
 
 def stream_ingest_user_actions(spark, data_dir):
@@ -653,6 +658,13 @@ def stream_top_categories(spark, data_dir, k=10):
 
 def stream_session_summary(spark, data_dir):
     """Per-session summaries maintained over the log as a stream."""
-    out, ck = _stream_dirs(spark, data_dir, "session-changelog")
+    out, ck = _stream_dirs(spark, data_dir, "session-summary")
     stream.await_all(stream.start_session_summary(_action_stream(spark, data_dir), out, ck))
     return stream.read_session_summary(spark, out)
+
+
+def stream_ad_clicks_last_hour(spark, data_dir):
+    """Each advertisement's clicks of the last hour, every five minutes, over the click log as a stream."""
+    out, ck = _stream_dirs(spark, data_dir, "ad-clicks")
+    stream.await_all(stream.start_ad_clicks(_action_stream(spark, data_dir, AD_TABLE, AD_CLICK_SCHEMA), out, ck))
+    return stream.read_ad_clicks_last_hour(spark, out)

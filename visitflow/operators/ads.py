@@ -1,16 +1,19 @@
-"""Clicks on advertisements, counted for the audience of each ad task."""
+"""Clicks on advertisements: counts per audience and hour, and the orders that follow them."""
 
 from __future__ import annotations
 
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from visitflow.functions.validation import parse_day
+from visitflow.functions.validation import parse_action_time, parse_day
 from visitflow.operators.filters import task_condition
 from visitflow.sources.tasks import TaskSpec
 
+SLOT_MINUTES = 5
+ATTRIBUTION_HOURS = 24
+
 
 def ad_click_counts(clicks: DataFrame, users: DataFrame, specs: list[TaskSpec]) -> DataFrame:
     """Clicks per task, log day, city of the user and advertisement.
@@ -29,3 +32,62 @@ def ad_click_counts(clicks: DataFrame, users: DataFrame, specs: list[TaskSpec])
         tasks.append(F.when(wanted if audience is None else wanted & audience, F.lit(spec.task_id).cast("bigint")))
     return (known.withColumn("task_id", F.explode(F.array_compact(F.array(*tasks))))
             .groupBy("task_id", "date", "city", "ad_id").agg(F.sum("n").alias("click_count")))
+
+
+def timed_clicks(clicks: DataFrame) -> DataFrame:
+    """``user_id``, ``ad_id`` and ``click_time`` of the clicks with a known advertisement and a valid time."""
+    return (clicks.select("user_id", "ad_id", parse_action_time(F.col("click_time")).alias("click_time"))
+            .where("ad_id IS NOT NULL AND click_time IS NOT NULL"))
+
+
+def clicks_per_slot(clicks: DataFrame) -> DataFrame:
+    """Clicks per advertisement and stretch of five minutes (``slot`` is its start)."""
+    slot = F.window("click_time", f"{SLOT_MINUTES} minutes")["start"].alias("slot")
+    return timed_clicks(clicks).groupBy("ad_id", slot).agg(F.count(F.lit(1)).alias("clicks"))
+
+
+def clicks_of_last_hour(slots: DataFrame) -> DataFrame:
+    """Per advertisement and end of a slot, the clicks of the hour before it, where there are any."""
+    ends = F.sequence(F.col("slot") + F.expr(f"INTERVAL {SLOT_MINUTES} MINUTES"), F.col("slot") + F.expr("INTERVAL 1 HOUR"),
+                      F.expr(f"INTERVAL {SLOT_MINUTES} MINUTES"))
+    # Slots are summed first: they are fewer than the clicks, and each counts for twelve hours' ends.
+    return (slots.groupBy("ad_id", "slot").agg(F.sum("clicks").alias("clicks"))
+            .select(F.explode(ends).alias("window_end"), "ad_id", "clicks")
+            .groupBy("window_end", "ad_id").agg(F.sum("clicks").alias("click_count")))
+
+
+def ad_order_attribution(clicks: DataFrame, orders: DataFrame, hours: int = ATTRIBUTION_HOURS) -> DataFrame:
+    """Orders credited to the advertisement that their user clicked last, at most ``hours`` before.
+
+    One row per clicked advertisement, and one with a null ``ad_id`` for the orders credited to
+    none. Repeated clicks and orders count once. Of several clicks in one second the smallest
+    ``ad_id`` gets the order.
+
+    A user's clicks and orders are matched hour by hour, so a very active user is many small
+    groups. What an hour needs from earlier ones is one click: the last before it.
+    """
+    clicks = timed_clicks(clicks).where("user_id IS NOT NULL").distinct()
+    orders = orders.where("order_category_ids IS NOT NULL").distinct().select("user_id", F.col("action_time").alias("at"))
+    hour = F.date_trunc("hour", "at").alias("hour")
+    # The later click wins, then the smaller id: the greatest (time, -id).
+    click = F.struct(F.col("click_time").alias("at"), (-F.col("ad_id")).alias("minus_ad")).alias("click")
+    events = (clicks.select("user_id", F.col("click_time").alias("at"), click, F.lit(0).alias("orders"))
+              .unionByName(orders.where("user_id IS NOT NULL").groupBy("user_id", "at").agg(F.count(F.lit(1)).alias("orders"))
+                           .withColumn("click", F.lit(None).cast("struct<at: timestamp, minus_ad: bigint>")))
+              .withColumn("hour", hour))
+    last = F.max("click").over(Window.partitionBy("user_id", "hour").orderBy("at")
+                               .rangeBetween(Window.unboundedPreceding, Window.currentRow))
+    inside = events.withColumn("last", last).where("orders > 0")
+    before = F.max("latest").over(Window.partitionBy("user_id").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1))
+    carried = (events.groupBy("user_id", "hour").agg(F.max("click").alias("latest"))  # a row per user and hour
+               .select("user_id", "hour", before.alias("carried")))
+    found = F.coalesce("last", "carried")
+    recent = found["at"] >= F.col("at") - F.expr(f"INTERVAL {int(hours)} HOURS")
+    credited = (inside.join(carried, ["user_id", "hour"])
+                .select(F.when(recent, -found["minus_ad"]).alias("ad_id"), "orders")
+                .unionByName(orders.where("user_id IS NULL").select(F.lit(None).cast("bigint").alias("ad_id"), F.lit(1).alias("orders")))
+                .select("ad_id", F.lit(0).alias("clicks"), "orders"))
+    counts = clicks.select("ad_id", F.lit(1).alias("clicks"), F.lit(0).alias("orders"))
+    always = clicks.sparkSession.createDataFrame([(None, 0, 0)], "ad_id bigint, clicks int, orders int")
+    return (credited.unionByName(counts).unionByName(always).groupBy("ad_id")
+            .agg(F.sum("clicks").alias("click_count"), F.sum("orders").alias("order_count")))

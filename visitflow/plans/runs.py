@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from visitflow.plans.materialize import materialize
 from visitflow.plans.tasks import TaskBatch
 from visitflow.sinks.results import (RESULT_TABLES, SESSION_AGGR_STAT, SESSION_DETAIL, SESSION_RANDOM_EXTRACT,
-                                     TOP10_CATEGORY, TOP10_SESSION, JdbcTarget, ParquetTarget, path_exists,
-                                     read_task_rows, write_task_rows)
+                                     TOP10_CATEGORY, TOP10_SESSION, JdbcTarget, ParquetTarget, append_task_rows,
+                                     latest_runs, new_run, read_task_rows, record_runs)
 from visitflow.sources.tasks import TaskSpec, task_specs
 
 log = logging.getLogger(__name__)
@@ -33,27 +33,24 @@ def result_frame(batch: TaskBatch, table: str) -> DataFrame:
     raise ValueError(f"unknown result table {table}")
 
 
-def write_batch(batch: TaskBatch, target, tables: list[str] | None = None) -> dict[str, DataFrame]:
-    """Write the batch's rows of ``tables``; each task's earlier rows are replaced.
+def write_batch(batch: TaskBatch, target: ParquetTarget | JdbcTarget, tables: list[str] | None = None,
+                inputs: dict[int, str] | None = None) -> dict[str, DataFrame]:
+    """Write the batch's rows of ``tables``; they replace each task's earlier rows all at once.
 
-    All results are computed into the batch's work folder before the first one is
-    published, so a failure leaves the earlier rows as they were. The returned frames
-    read that folder and stay valid when a later run replaces the published rows.
+    A stop at any point before the run is recorded leaves the earlier rows of all tables as
+    they were. The returned frames read this run's own files and stay valid when a later run
+    replaces its rows. ``inputs`` may say per task what it was computed from.
     """
-    results = {t: materialize(result_frame(batch, t), f"{batch.work}/result_{t}") for t in tables or RESULT_TABLES}
-    task_ids = [s.task_id for s in batch.specs]
-    for table, rows in results.items():
-        if isinstance(target, JdbcTarget):
-            for t in task_ids:
-                write_task_rows(rows.where(F.col("task_id") == t), table, t, target)
-            continue
-        present = {r.task_id for r in rows.select("task_id").distinct().collect()}  # <= tasks in batch
-        for t in task_ids:
-            if t not in present:  # its stale rows go
-                write_task_rows(rows.where(F.lit(False)), table, t, target)
-        if present:
-            (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("task_id").parquet(target.table_path(table)))
+    tables = tables or RESULT_TABLES
+    if isinstance(target, JdbcTarget):
+        results = {t: materialize(result_frame(batch, t), f"{batch.work}/result_{t}") for t in tables}
+        for table, rows in results.items():
+            append_task_rows(rows, table, target)
+        return results
+    run = new_run()
+    results = {t: materialize(result_frame(batch, t), target.run_path(t, run)) for t in tables}
+    record_runs(batch.spark, target, [(s.task_id, t, run, "done", (inputs or {}).get(s.task_id))
+                                      for s in batch.specs for t in tables])
     return results
 
 
@@ -76,71 +73,60 @@ def run_session_task(actions: DataFrame, users: DataFrame, spec: TaskSpec, targe
     return write_batch(TaskBatch(actions, users, [spec], work, n=n, k=k, seed=seed), target)[SESSION_AGGR_STAT]
 
 
-STATUS_SCHEMA = "task_id bigint, status string, params string"
-
-
 def run_all_session_tasks(actions: DataFrame, users: DataFrame, tasks: DataFrame, target: ParquetTarget,
                           work: str, n: int = 100, k: int = 10, seed: int = 0,
                           chunk_size: int | None = None) -> DataFrame:
     """Run every session task of the queue; one status row per task.
 
     Status is ``done``, ``invalid`` (a session task without a valid date
-    range), ``skipped`` (another task type) or ``failed``. Finished tasks are
-    recorded in ``<target>/_task_status``; a rerun skips them if parameters,
-    conditions and input files are all unchanged. Tasks run as one batch (one scan of the log), or in batches of
-    ``chunk_size`` so that progress is recorded after each; if a batch fails
-    its tasks are retried one by one, so a bad task stops no other and keeps
+    range), ``skipped`` (another task type) or ``failed``. A rerun skips finished tasks
+    if parameters, conditions and input files are all unchanged. Tasks run as one batch (one
+    scan of the log), or in batches of ``chunk_size`` so that progress is recorded after each;
+    if a batch fails its tasks are retried one by one, so a bad task stops no other and keeps
     its earlier rows.
     """
     spark = actions.sparkSession
-    status_path = f"{target.base.rstrip('/')}/_task_status"
     specs = task_specs(tasks)
-    inputs = input_fingerprint(actions, users)
-    keys = {s.task_id: hashlib.sha256(repr((n, k, seed, inputs, s)).encode()).hexdigest() for s in specs}
-    done_before: set[int] = set()
-    if path_exists(spark, status_path):
-        prior = spark.read.schema(STATUS_SCHEMA).parquet(status_path).where(F.col("status") == "done").collect()
-        done_before = {r.task_id for r in prior if r.params == keys.get(r.task_id)}  # one row per task
+    files = input_fingerprint(actions, users)
+    inputs = {s.task_id: hashlib.sha256(repr((n, k, seed, files, s)).encode()).hexdigest() for s in specs}
+    last = {r.task_id: r for r in latest_runs(spark, target).collect()}  # one row per task
     statuses: dict[int, str] = {}
     todo = []
     for s in specs:
+        before = last.get(s.task_id)
         if not s.is_session_task:
             statuses[s.task_id] = "skipped"
         elif not s.valid:
             statuses[s.task_id] = "invalid"
-        elif s.task_id in done_before:
+        elif before is not None and before.status == "done" and before.inputs == inputs[s.task_id]:
             statuses[s.task_id] = "done"
         else:
             todo.append(s)
 
-    def record(ids: list[int], status: str) -> None:
-        for t in ids:
-            statuses[t] = status
-            spark.createDataFrame([(t, status, keys[t])], STATUS_SCHEMA).write.mode("overwrite").parquet(
-                f"{status_path}/task={t}")
+    def run(some: list[TaskSpec], folder: str) -> None:
+        write_batch(TaskBatch(actions, users, some, f"{work}/{folder}", n=n, k=k, seed=seed), target, inputs=inputs)
+        statuses.update({s.task_id: "done" for s in some})
 
     size = chunk_size or max(1, len(todo))
     for start in range(0, len(todo), size):
         chunk = todo[start:start + size]
         try:
-            write_batch(TaskBatch(actions, users, chunk, f"{work}/batch_{start}", n=n, k=k, seed=seed), target)
-            record([s.task_id for s in chunk], "done")
+            run(chunk, f"batch_{start}")
         except Exception:
             log.exception("task batch failed; retrying its tasks one by one")
             for s in chunk:
                 try:
-                    write_batch(TaskBatch(actions, users, [s], f"{work}/task_{s.task_id}", n=n, k=k, seed=seed), target)
-                    record([s.task_id], "done")
+                    run([s], f"task_{s.task_id}")
                 except Exception:
                     log.exception("task %s failed", s.task_id)
                     statuses[s.task_id] = "failed"
-    for t, st in statuses.items():
-        if st != "done":
-            record([t], st)
+    others = [(t, None, new_run(), status, inputs[t]) for t, status in statuses.items() if status != "done"]
+    if others:
+        record_runs(spark, target, others)
 
     # One row per task, fixed here: a later run replaces the tables.
-    done = [t for t, st in statuses.items() if st == "done"]
+    done = [t for t, status in statuses.items() if status == "done"]
     counts = {r.task_id: r.session_count for r in read_task_rows(spark, SESSION_AGGR_STAT, target, done)
               .select("task_id", "session_count").collect()} if done else {}
-    return spark.createDataFrame([(t, st, counts.get(t)) for t, st in sorted(statuses.items())],
+    return spark.createDataFrame([(t, status, counts.get(t)) for t, status in sorted(statuses.items())],
                                  "task_id bigint, status string, session_count bigint")

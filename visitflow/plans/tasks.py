@@ -152,18 +152,20 @@ class TaskBatch:
 
     def daily_touches(self) -> DataFrame:
         """Click, order and pay mentions per (log day, session, category)."""
-        return (explode_category_touches(self.actions, "date")
-                .groupBy("date", "session_id", "category_id").agg(*kind_count_columns()))
+        return self._once("daily_touches", lambda: explode_category_touches(self.actions, "date")
+                          .groupBy("date", "session_id", "category_id").agg(*kind_count_columns()))
 
-    def _kept_touches(self) -> DataFrame:
-        """Daily touches of each task's kept sessions within its range."""
+    def _kept_touches(self, touches: DataFrame) -> DataFrame:
+        """Those of some daily touches that lie in a task's kept sessions and range."""
         ranges = F.broadcast(self.task_ranges)  # one row per task in the batch
         pairs = self.kept_sessions().select("task_id", "session_id").join(ranges, "task_id")
-        return self.daily_touches().join(pairs, "session_id").where(F.col("date").between(F.col("start_date"), F.col("end_date")))
+        return touches.join(pairs, "session_id").where(F.col("date").between(F.col("start_date"), F.col("end_date")))
 
     def page_visits(self, pages: DataFrame) -> DataFrame:
         """When each task's kept sessions were on one of ``pages`` (``task_id``, ``page_id``) within its range."""
-        visits = self.actions.select("session_id", "date", "page_id", "action_time").distinct()
+        # The pages of all flows are few, and most of the log is on others.
+        visits = (self.actions.join(F.broadcast(pages.select("page_id").distinct()), "page_id", "left_semi")
+                  .select("session_id", "date", "page_id", "action_time").distinct())
         pairs = self.kept_sessions().select("task_id", "session_id").join(F.broadcast(self.task_ranges), "task_id")
         return (visits.join(pairs, "session_id").where(F.col("date").between(F.col("start_date"), F.col("end_date")))
                 .join(pages, ["task_id", "page_id"], "left_semi")
@@ -182,8 +184,9 @@ class TaskBatch:
     def sample(self) -> DataFrame:
         """Sampled sessions per task: task_id and the session's enriched columns."""
         hours = sum(24 * _days(s) for s in self.specs)
-        return stratified_session_sample(self.kept_sessions(), self.n, self.seed, by=["task_id"],
-                                         expected_hours=hours).select("task_id", *ENRICHED_SESSION_COLUMNS)
+        return self._once("sample", lambda: stratified_session_sample(
+            self.kept_sessions(), self.n, self.seed, by=["task_id"], expected_hours=hours)
+            .select("task_id", *ENRICHED_SESSION_COLUMNS))
 
     def sample_rows(self) -> DataFrame:
         """The session_random_extract layout."""
@@ -195,7 +198,8 @@ class TaskBatch:
 
     def category_activity(self) -> DataFrame:
         """Click, order and pay counts per (task, touched category)."""
-        return self._once("category_activity", lambda: self._kept_touches().groupBy("task_id", "category_id").agg(
+        return self._once("category_activity", lambda: self._kept_touches(self.daily_touches())
+                          .groupBy("task_id", "category_id").agg(
             *[F.sum(f"{kind}_count").alias(f"{kind}_count") for kind in ("click", "order", "pay")]))
 
     def top_categories(self) -> DataFrame:
@@ -211,16 +215,19 @@ class TaskBatch:
             "pay_count")
 
     def top_sessions(self) -> DataFrame:
-        """For each task's leading category, its k sessions with most clicks."""
-        top = F.broadcast(self.top_categories().select("task_id", "category_id"))  # <= tasks * k rows
-        clicks = (self._kept_touches().where(F.col("click_count") > 0)
-                  .join(top, ["task_id", "category_id"], "left_semi")
-                  .groupBy("task_id", "category_id", "session_id").agg(F.sum("click_count").alias("click_count")))
-        order = Window.partitionBy("task_id", "category_id").orderBy(F.col("click_count").desc(),
-                                                                     F.col("session_id").asc())
-        return (clicks.withColumn("__rn", F.row_number().over(order))
-                .where(F.col("__rn") <= F.lit(self.k))
-                .select("task_id", "category_id", "session_id", "click_count"))
+        """For each task's leading categories, the k sessions with most clicks."""
+        def build():
+            top = F.broadcast(self.top_categories().select("task_id", "category_id"))  # <= tasks * k rows
+            # Only clicks on a leading category of any task meet the sessions.
+            leading = (self.daily_touches().where(F.col("click_count") > 0)
+                       .join(F.broadcast(top.select("category_id").distinct()), "category_id", "left_semi"))
+            clicks = (self._kept_touches(leading).join(top, ["task_id", "category_id"], "left_semi")
+                      .groupBy("task_id", "category_id", "session_id").agg(F.sum("click_count").alias("click_count")))
+            order = Window.partitionBy("task_id", "category_id").orderBy(F.col("click_count").desc(),
+                                                                         F.col("session_id").asc())
+            return (clicks.withColumn("__rn", F.row_number().over(order)).where(F.col("__rn") <= F.lit(self.k))
+                    .select("task_id", "category_id", "session_id", "click_count"))
+        return self._once("top_sessions", build)
 
     def detail(self) -> DataFrame:
         """Every in-range action of each task's sampled (origin ``sample``) and top (``top``) sessions.

@@ -1,110 +1,52 @@
 """Keep a stored session-summary table current by merging in one log day at a time.
 
-Every session lies in the partition of its latest merged log day. A new day therefore
-rewrites only the partitions of the sessions it continues, usually that of the day
-before, and sessions that run for weeks move along with the log.
-
-A merge writes into a folder of its own and then adds one row to ``_merges``: the day,
-and the folders that make up the table from then on. That row is the commit. Before it
-readers see the earlier table, and a merge stopped at any point is simply run again.
-Replaced folders are left in place for readers that still use them. One writer at a
-time may merge into a table.
+The table holds partial summaries, one row per session and log day, partitioned by day.
+Merging a day writes its partition; a session that goes on gets a row in the new day and
+leaves the earlier ones alone. Readers merge a session's days with one aggregate. Any
+order of days gives the same table, and a stopped merge is simply run again.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from visitflow.operators.scans import scan_actions_by_date
 from visitflow.operators.sessions import daily_session_partials, sessions_from_partials
 from visitflow.schemas import SESSION_COLUMNS
-from visitflow.sinks.results import path_exists, remove_folder
+from visitflow.sinks.results import path_exists
 
-_SESSIONS = ("session_id string, user_id bigint, start_time timestamp, end_time timestamp, visit_length bigint, "
-             "step_length bigint, search_keywords array<string>, click_category_ids array<bigint>, last_day date")
-_MERGES = "version bigint, day date, folders map<date, string>"
+PARTIAL_SCHEMA = ("session_id string, user_id bigint, start_time timestamp, end_time timestamp, step_length bigint, "
+                  "search_keywords array<string>, click_category_ids array<bigint>, date date")
 
 
-def _merges(spark: SparkSession, base: str) -> list:
-    """Finished merges, oldest first; one row per log day."""
-    path = f"{base}/_merges"
-    if not path_exists(spark, path):
-        return []
-    return sorted(spark.read.schema(_MERGES).parquet(path).collect(), key=lambda r: r.version)
+def _partials(spark: SparkSession, base: str) -> DataFrame:
+    if not path_exists(spark, base):
+        return spark.createDataFrame([], PARTIAL_SCHEMA)
+    return spark.read.schema(PARTIAL_SCHEMA).parquet(base)
 
 
 def merged_days(spark: SparkSession, base: str) -> set[dt.date]:
-    return {r.day for r in _merges(spark, base)}
-
-
-def _commit(spark: SparkSession, base: str, version: int, day: dt.date, folders: dict[dt.date, str]) -> None:
-    """Make ``folders`` the table. A single small file, which appears whole or not at all."""
-    spark.createDataFrame([(version, day, folders)], _MERGES).coalesce(1).write.mode("append").parquet(f"{base}/_merges")
-
-
-def _stored(spark: SparkSession, base: str, folders: dict[dt.date, str]) -> DataFrame:
-    return spark.read.schema(_SESSIONS).parquet(*[f"{base}/{f}" for f in folders.values()])
+    """The log days in the table: one value per day."""
+    return {r.date for r in _partials(spark, base).select("date").distinct().collect()}
 
 
-def merge_day(actions: DataFrame, base: str, day: dt.date, partials: DataFrame | None = None) -> bool:
-    """Merge log day ``day`` of typed ``actions`` into the table under ``base``.
+def upsert_session_summaries(actions: DataFrame, base: str, days: list[dt.date] | None = None) -> DataFrame:
+    """Merge the log days of typed ``actions`` (or only ``days``) into the table under ``base`` and return it.
 
-    ``partials`` may hold precomputed per-(session, day) partial summaries
-    covering the day. Returns False when the day had already been merged.
+    Days that were merged before are left as they are, so a rerun goes on with the first one missing.
     """
     spark = actions.sparkSession
-    done = _merges(spark, base)
-    if day in {r.day for r in done}:
-        return False
-    folders = dict(done[-1].folders) if done else {}
-    if partials is None:
-        partials = daily_session_partials(scan_actions_by_date(actions, day, day))
-    changed = partials.where(F.col("date") == F.lit(day)).withColumnRenamed("date", "last_day")
-    touched = []
-    if folders:
-        # Only ids and days are read here, and at most one value per merged day returns.
-        continued = _stored(spark, base, folders).join(changed.select("session_id"), "session_id", "left_semi")
-        touched = [r.last_day for r in continued.select("last_day").distinct().collect()]
-    if touched:
-        old = _stored(spark, base, {d: folders[d] for d in touched})
-        changed = changed.unionByName(old.drop("visit_length"))
-    target = f"sessions/{uuid.uuid4().hex}"
-    (sessions_from_partials(changed, latest=["last_day"]).withColumn("part", F.col("last_day"))
-     .write.partitionBy("part").parquet(f"{base}/{target}"))
-    written = spark.read.schema(f"{_SESSIONS}, part date").parquet(f"{base}/{target}").select("part").distinct()
-    folders = {d: f for d, f in folders.items() if d not in touched}
-    folders |= {r.part: f"{target}/part={r.part}" for r in written.collect()}
-    _commit(spark, base, len(done) + 1, day, folders)
-    return True
-
-
-def upsert_session_summaries(actions: DataFrame, base: str, days: list[dt.date] | None = None) -> DataFrame:
-    """Merge each log day (all days of ``actions`` when not given) and return the table."""
-    spark = actions.sparkSession
-    if days is None:
-        # The distinct log days: one value per day of the log.
-        days = sorted(r.date for r in actions.select("date").distinct().collect())
-    done = merged_days(spark, base)
-    todo = [d for d in days if d not in done]
-    if todo:
-        # One scan of the log for every pending day; each merge then reads the files of its own day.
-        pending = f"{base}/_pending/{uuid.uuid4().hex}"
-        partials = daily_session_partials(actions.where(F.col("date").isin(todo)))
-        partials.write.partitionBy("date").parquet(pending)
-        partials = spark.read.schema(partials.schema).parquet(pending)
-        for day in todo:
-            merge_day(actions, base, day, partials)
-        remove_folder(spark, pending)
+    done = sorted(merged_days(spark, base))
+    todo = actions.where(~F.col("date").isin(done)) if done else actions
+    if days is not None:
+        todo = todo.where(F.col("date").isin(days))
+    (daily_session_partials(todo).repartition("date", F.pmod(F.xxhash64("session_id"), F.lit(64)))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("date").parquet(base))
     return read_session_table(spark, base)
 
 
 def read_session_table(spark: SparkSession, base: str) -> DataFrame:
-    """The table after the latest finished merge; without any, an empty one."""
-    done = _merges(spark, base)
-    if not done or not done[-1].folders:
-        return spark.createDataFrame([], _SESSIONS).select(*SESSION_COLUMNS)
-    return _stored(spark, base, done[-1].folders).select(*SESSION_COLUMNS)
+    """One summary per session over all merged days."""
+    return sessions_from_partials(_partials(spark, base)).select(*SESSION_COLUMNS)

@@ -6,12 +6,12 @@ so a stop and restart neither loses nor repeats input.
 
 * Ingestion appends typed rows through the file sink, whose commit log makes
   each micro-batch exactly-once; invalid rows go to a quarantine sink.
-* Running aggregates keep their state in the state store and, after every
-  micro-batch, write their current result with ``foreachBatch``. Small,
-  bounded results (outcome counts, category counts, the top ten) overwrite a
-  result folder with the complete state; per-session summaries, whose number
-  grows with the log, append only the sessions a micro-batch changed, keyed by
-  batch id, and readers take each session's latest version.
+* Small, bounded running aggregates (outcome counts, category counts, the top ten)
+  keep their state in the state store and overwrite a result folder after every
+  micro-batch.
+* Results that grow with the log (session summaries, advertisement clicks) need no
+  state: every micro-batch writes partial results of its own rows to its own folder,
+  overwritten if the batch is replayed, and readers merge them with one aggregate.
 
 No watermark is set: late rows must still count, however late they arrive.
 """
@@ -21,21 +21,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from visitflow.functions.validation import OUTCOMES
+from visitflow.operators.ads import SLOT_MINUTES, clicks_of_last_hour, clicks_per_slot
 from visitflow.operators.categories import explode_category_touches, kind_count_columns, ranking_order
 from visitflow.operators.ingest import outcome_count_columns, quarantined_actions, typed_actions, with_outcome
-from visitflow.operators.sessions import interest_set_columns
+from visitflow.operators.sessions import daily_session_partials, sessions_from_partials
 from visitflow.schemas import ACTION_COLUMNS, RAW_ACTION_SCHEMA, SESSION_COLUMNS
 
-# Large keyed state (one entry per open session) belongs in RocksDB, not on the JVM heap.
-ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
 
 def read_action_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet",
-                       max_files_per_trigger: int | None = None) -> DataFrame:
-    """The raw action log as a stream of Parquet files arriving in ``folder``."""
-    reader = spark.readStream.schema(RAW_ACTION_SCHEMA).option("pathGlobFilter", file_glob)
+                       max_files_per_trigger: int | None = None, schema: StructType = RAW_ACTION_SCHEMA) -> DataFrame:
+    """The raw action log (or a log with another ``schema``) as a stream of Parquet files arriving in ``folder``."""
+    reader = spark.readStream.schema(schema).option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(folder)
@@ -101,83 +100,32 @@ def start_top_categories(raw_stream: DataFrame, output: str, checkpoint: str, k:
                     .option("checkpointLocation", checkpoint), once).start()
 
 
-def start_session_summary(raw_stream: DataFrame, output: str, checkpoint: str, once: bool = True,
-                          compact_every: int = 50) -> StreamingQuery:
-    """Per-session summaries; each micro-batch appends the sessions it changed.
-
-    Changed rows go to ``output/changes/batch=<id>``, overwritten if the batch
-    is replayed after a failure, so every batch is written exactly once.
-    Every ``compact_every`` batches the latest version of each session is
-    written to ``output/compacted/upto=<id>``, so readers merge one compacted
-    table and the few batches after it instead of the whole changelog.
-    """
-    spark = raw_stream.sparkSession
-    if spark.conf.get("spark.sql.streaming.stateStore.providerClass", "") != ROCKSDB_PROVIDER:
-        spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
-    rolled = typed_actions(raw_stream).groupBy("session_id").agg(
-        F.min("user_id").alias("user_id"),
-        F.min("action_time").alias("start_time"),
-        F.max("action_time").alias("end_time"),
-        F.count(F.lit(1)).alias("step_length"),
-        *interest_set_columns(),
-    )
-
+def _write_partials(stream: DataFrame, partial, output: str, checkpoint: str, once: bool, every: str) -> StreamingQuery:
+    """Write ``partial(rows)`` of every micro-batch to ``output/batch=<id>``."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{output}/changes/batch={batch_id}")
-        if compact_every and batch_id > 0 and batch_id % compact_every == 0:
-            compact_session_summary(batch.sparkSession, output)
-
-    return _trigger(rolled.writeStream.outputMode("update").foreachBatch(write)
-                    .option("checkpointLocation", checkpoint), once).start()
-
+        partial(batch).write.mode("overwrite").parquet(f"{output}/batch={batch_id}")
+    writer = stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    return (writer.trigger(availableNow=True) if once else writer.trigger(processingTime=every)).start()
 
-_VERSIONED = [c for c in SESSION_COLUMNS if c not in ("session_id", "visit_length")]
 
+def start_session_summary(raw_stream: DataFrame, output: str, checkpoint: str, once: bool = True) -> StreamingQuery:
+    """Partial summaries of the sessions in each micro-batch, per log day."""
+    return _write_partials(typed_actions(raw_stream), daily_session_partials, output, checkpoint, once, "1 minute")
 
-def _latest_compaction(spark: SparkSession, output: str) -> int | None:
-    from visitflow.sinks.results import path_exists
-    folder = f"{output}/compacted"
-    if not path_exists(spark, folder):
-        return None
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    done = [st.getPath().getName() for st in fs.listStatus(path)
-            if st.isDirectory() and st.getPath().getName().startswith("upto=")
-            and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS"))]
-    return max((int(n.split("=", 1)[1]) for n in done), default=None)
 
-
-def _session_versions(spark: SparkSession, output: str) -> tuple[DataFrame, int | None]:
-    upto = _latest_compaction(spark, output)
-    changes = spark.read.parquet(f"{output}/changes").select("session_id", *_VERSIONED, "batch")
-    if upto is None:
-        return changes, None
-    compacted = (spark.read.parquet(f"{output}/compacted/upto={upto}")
-                 .select("session_id", *_VERSIONED, F.lit(upto).alias("batch")))
-    return compacted.unionByName(changes.where(F.col("batch") > upto)), upto
-
-
-def _latest_versions(versions: DataFrame) -> DataFrame:
-    latest = versions.groupBy("session_id").agg(F.max_by(F.struct(*_VERSIONED), F.col("batch")).alias("s"))
-    return latest.select("session_id", "s.*")
+def read_session_summary(spark: SparkSession, output: str) -> DataFrame:
+    """One summary per session over all micro-batches so far."""
+    return sessions_from_partials(spark.read.parquet(output)).select(*SESSION_COLUMNS)
 
 
-def compact_session_summary(spark: SparkSession, output: str) -> None:
-    """Write the latest version of every session up to the newest batch."""
-    versions, _ = _session_versions(spark, output)
-    newest = versions.agg(F.max("batch")).first()[0]
-    if newest is not None:
-        _latest_versions(versions.where(F.col("batch") <= newest)).write.mode("overwrite").parquet(
-            f"{output}/compacted/upto={newest}")
+def start_ad_clicks(raw_stream: DataFrame, output: str, checkpoint: str, once: bool = True) -> StreamingQuery:
+    """Clicks of each micro-batch per advertisement and five minutes."""
+    return _write_partials(raw_stream, clicks_per_slot, output, checkpoint, once, f"{SLOT_MINUTES} minutes")
 
 
-def read_session_summary(spark: SparkSession, output: str) -> DataFrame:
-    """The latest version of every session written by the summary stream."""
-    versions, _ = _session_versions(spark, output)
-    flat = _latest_versions(versions)
-    return flat.withColumn("visit_length", F.unix_seconds("end_time") - F.unix_seconds("start_time")) \
-        .select(*SESSION_COLUMNS)
+def read_ad_clicks_last_hour(spark: SparkSession, output: str) -> DataFrame:
+    """Per advertisement and every five minutes, its clicks in the hour before; late clicks are in their hours."""
+    return clicks_of_last_hour(spark.read.parquet(output))
 
 
 def await_all(queries: list[StreamingQuery] | StreamingQuery) -> None:
