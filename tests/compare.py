@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-TABLES = ["user_visit_action", "user_info", "task"]
+TABLES = ["user_visit_action", "user_info", "task", "ad_click_log"]
 
 
 def data_root() -> str:

@@ -4,7 +4,7 @@ import pytest
 
 from tests.compare import diff, duck
 from visitflow import jobs
-from visitflow.operators import funnel, ingest
+from visitflow.operators import ads, funnel, ingest, visits
 from visitflow.operators import reference_sql as whole_log
 from visitflow.plans import tasks as task_plans
 from visitflow.sources import tasks as task_sources
@@ -81,6 +81,10 @@ CASES = [
     (jobs.session_sample_all_tasks, task_plans.SESSION_SAMPLE_ALL_TASKS_SQL),
     (jobs.top_sessions_all_tasks, task_plans.TOP_SESSIONS_ALL_TASKS_SQL),
     (jobs.run_all_session_tasks, task_plans.RUN_ALL_SESSION_TASKS_SQL),
+    (jobs.user_visits, visits.USER_VISITS_SQL),
+    (jobs.time_to_first_payment, visits.TIME_TO_FIRST_PAYMENT_SQL),
+    (jobs.ad_order_attribution, ads.AD_ORDER_ATTRIBUTION_SQL),
+    (jobs.stream_ad_clicks_last_hour, ads.AD_CLICKS_LAST_HOUR_SQL),
 ]
 
 

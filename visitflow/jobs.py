@@ -16,8 +16,8 @@ import logging
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from visitflow.operators import (ads, approx, behaviour, categories, funnel, ingest, labels, pageflow, products, profiles,
-                                 records, sampling, scans, sessions)
+from visitflow.operators import (ads, approx, behaviour, categories, forecast, funnel, ingest, keywords, labels, pageflow,
+                                 paths, products, profiles, records, sampling, scans, sessions, visits)
 from visitflow.operators import filters as flt
 from visitflow.operators import stats as st
 from visitflow.operators import topsessions as ts
@@ -438,6 +438,40 @@ def user_retention(spark, data_dir):
     return behaviour.user_retention(actions(spark, data_dir))
 
 
+def user_visits(spark, data_dir, idle_minutes=30):
+    """Each user's actions cut into visits wherever ``idle_minutes`` pass without one."""
+    return visits.user_visits(actions(spark, data_dir), idle_minutes)
+
+
+def time_to_first_payment(spark, data_dir):
+    """Per day since a user's first visit: the estimated share of users that have paid by then."""
+    return visits.time_to_first_payment(actions(spark, data_dir))
+
+
+def keyword_corrections(spark, data_dir):
+    """Keywords that are other spellings or misspellings of a more common one."""
+    return keywords.keyword_corrections(actions(spark, data_dir))
+
+
+def frequent_page_paths(spark, data_dir, min_share=0.05):
+    """Page paths that at least ``min_share`` of all sessions follow."""
+    acts = actions(spark, data_dir)
+    total = acts.agg(F.count_distinct("session_id")).first()[0]
+    sequences = materialize(paths.page_sequences(acts, total, min_share), work_dir(spark, "page-sequences"))
+    return paths.frequent_page_paths(sequences, total, min_share)
+
+
+def page_contributions(spark, data_dir):
+    """Per page: how likely a session on it is to pay, and its part in all payments."""
+    return paths.page_contributions(materialize(paths.page_transitions(actions(spark, data_dir)),
+                                                work_dir(spark, "page-transitions")))
+
+
+def payment_forecast(spark, data_dir, as_of="2026-03-23 00:00:00"):
+    """Per user, the estimated chance of a payment within the week from ``as_of``."""
+    return forecast.payment_forecast(actions(spark, data_dir), dt.datetime.fromisoformat(as_of))
+
+
 def category_activity_by_day(spark, data_dir):
     """Click, order and pay counts per (log day, category)."""
     return categories.category_activity_by_day(actions(spark, data_dir))

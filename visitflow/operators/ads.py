@@ -8,9 +8,28 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from visitflow.functions.validation import parse_action_time, parse_day
+from visitflow.functions.sqltext import with_ctes
 from visitflow.operators.filters import task_condition
+from visitflow.operators.ingest import TYPED_ACTIONS_SQL
 from visitflow.sources.tasks import TaskSpec
 
+# Clicks with a user, an advertisement and a valid time.
+_CLICKS_SQL = """SELECT user_id, ad_id, CAST(try_strptime(click_time, '%Y-%m-%d %H:%M:%S') AS TIMESTAMP) AS t FROM ad_click_log
+WHERE ad_id IS NOT NULL AND try_strptime(click_time, '%Y-%m-%d %H:%M:%S') IS NOT NULL
+  AND regexp_full_match(click_time, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{1,2}:[0-9]{2}:[0-9]{2}')"""
+
+AD_ORDER_ATTRIBUTION_SQL = with_ctes([("a", TYPED_ACTIONS_SQL), ("c", f"SELECT DISTINCT * FROM ({_CLICKS_SQL}) WHERE user_id IS NOT NULL"),
+                                      ("o", "SELECT DISTINCT * FROM a WHERE order_category_ids IS NOT NULL"),
+                                      ("k", "SELECT user_id, t, min(ad_id) AS ad_id FROM c GROUP BY user_id, t"),
+                                      ("m", """SELECT CASE WHEN k.t >= o.action_time - INTERVAL 24 HOUR THEN k.ad_id END AS ad_id
+FROM o ASOF LEFT JOIN k ON o.user_id = k.user_id AND o.action_time >= k.t"""),
+                                      ("n", "SELECT ad_id, count(*) AS click_count FROM c GROUP BY ad_id UNION ALL SELECT NULL, 0")],
+                                     """SELECT n.ad_id, n.click_count, (SELECT count(*) FROM m WHERE m.ad_id IS NOT DISTINCT FROM n.ad_id) AS order_count
+FROM n""")
+
+AD_CLICKS_LAST_HOUR_SQL = with_ctes([("c", _CLICKS_SQL)], """SELECT time_bucket(INTERVAL 5 MINUTE, t) + CAST(5 * i AS INTEGER) * INTERVAL 1 MINUTE AS window_end,
+       ad_id, count(*) AS click_count FROM c, range(1, 13) r(i) GROUP BY ALL""")
+
 SLOT_MINUTES = 5
 ATTRIBUTION_HOURS = 24
 
