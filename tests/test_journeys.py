@@ -145,11 +145,12 @@ def test_orders_go_to_the_last_click_of_the_day_before(spark):
 
 def test_forecast_beats_one_share_for_all_and_reads_nothing_later(spark, sf001):
     actions, as_of = jobs.actions(spark, sf001), dt.datetime(2026, 3, 23)
-    made = {r.user_id: r.pay_chance for r in forecast.payment_forecast(actions, as_of).collect()}
-    before = forecast.payment_forecast(actions.where("action_time < '2026-03-23'"), as_of).collect()
+    estimate = lambda rows: forecast.payment_forecast(forecast.user_behaviour(rows, as_of)).collect()
+    made = {r.user_id: r.pay_chance for r in estimate(actions)}
+    before = estimate(actions.where("action_time < '2026-03-23'"))
     assert {r.user_id for r in before} == set(made) and all(abs(r.pay_chance - made[r.user_id]) < 1e-6 for r in before)
     payers = {r.user_id for r in actions.where("action_time >= '2026-03-23' AND action_time < '2026-03-30' AND "
                                                "pay_category_ids IS NOT NULL").select("user_id").distinct().collect()}
     chance, paid = np.array(list(made.values())), np.array([u in payers for u in made], float)
     assert ((chance - paid) ** 2).mean() < 0.98 * paid.var() and len(made) > 1000
-    assert forecast.payment_forecast(actions.where("false"), as_of).count() == 0
+    assert estimate(actions.where("false")) == []

@@ -469,7 +469,8 @@ def page_contributions(spark, data_dir):
 
 def payment_forecast(spark, data_dir, as_of="2026-03-23 00:00:00"):
     """Per user, the estimated chance of a payment within the week from ``as_of``."""
-    return forecast.payment_forecast(actions(spark, data_dir), dt.datetime.fromisoformat(as_of))
+    behaviour = forecast.user_behaviour(actions(spark, data_dir), dt.datetime.fromisoformat(as_of))
+    return forecast.payment_forecast(materialize(behaviour, work_dir(spark, "user-behaviour")))
 
 
 def category_activity_by_day(spark, data_dir):

@@ -20,32 +20,39 @@ def _instant(at: dt.datetime) -> Column:
     return F.lit(at.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp")
 
 
-def user_features(actions: DataFrame, as_of: dt.datetime) -> DataFrame:
-    """``user_id`` and ``features`` of every user known before ``as_of``; the id itself is no feature."""
-    late = F.col("action_time") >= _instant(as_of - LOOK_BACK)
-    per_session = (actions.where(F.col("user_id").isNotNull() & (F.col("action_time") < _instant(as_of)))
-                   .groupBy("user_id", "session_id")
-                   .agg(F.max("action_time").alias("last"), F.count_if(late).alias("actions"),
-                        F.max(late & F.col("pay_category_ids").isNotNull()).alias("paid")))
-    users = per_session.groupBy("user_id").agg(
-        F.count_if(F.col("actions") > 0).alias("sessions"), F.count_if("paid").alias("paid_sessions"),
-        F.count_if(F.col("last") >= _instant(as_of - HORIZON)).alias("recent_sessions"), F.sum("actions").alias("actions"))
-    return VectorAssembler(inputCols=FEATURES, outputCol="features").transform(
-        users.select("user_id", *[F.log1p(c).alias(c) for c in FEATURES])).select("user_id", "features")
-
-
-def payment_forecast(actions: DataFrame, as_of: dt.datetime) -> DataFrame:
-    """``pay_chance`` of every user known at ``as_of``: the estimated chance of a payment in the seven days from then.
-
-    The estimate is learned one week earlier: from what users had done by then, and whether
-    they paid in the week up to ``as_of``. Nothing later is read. Where nobody or everybody paid
-    in that week, or nobody was known before it, each user gets that share, or one half.
+def user_behaviour(actions: DataFrame, as_of: dt.datetime) -> DataFrame:
+    """One row per user known before ``as_of``: what it did up to then, and up to one week earlier.
+
+    ``now`` and ``before`` hold the features at either time (``before`` is null for users not yet
+    known then), and ``paid`` says whether the user paid in the week between. One pass over the log.
+    """
+    cuts = {"now": as_of, "before": as_of - HORIZON}
+    paid, time = F.col("pay_category_ids").isNotNull(), F.col("action_time")
+    sessions, users = [], []
+    for name, cut in cuts.items():
+        recent = (time >= _instant(cut - LOOK_BACK)) & (time < _instant(cut))
+        sessions += [F.count_if(recent).alias(f"{name}_actions"), F.max(recent & paid).alias(f"{name}_paid"),
+                     F.max(recent & (time >= _instant(cut - HORIZON))).alias(f"{name}_recent")]
+        users.append(F.when(F.min("first") < _instant(cut), F.struct(*[F.log1p(c).alias(n) for n, c in zip(FEATURES, (
+            F.count_if(F.col(f"{name}_actions") > 0), F.count_if(f"{name}_recent"), F.count_if(f"{name}_paid"),
+            F.sum(f"{name}_actions")))])).alias(name))
+    week = time >= _instant(as_of - HORIZON)
+    return (actions.where(F.col("user_id").isNotNull() & (time < _instant(as_of))).groupBy("user_id", "session_id")
+            .agg(F.min(time).alias("first"), F.max(week & paid).alias("paid"), *sessions)
+            .groupBy("user_id").agg(*users, F.max("paid").alias("paid")))
+
+
+def payment_forecast(behaviour: DataFrame) -> DataFrame:
+    """``pay_chance`` of every user: the estimated chance of a payment in the seven days to come.
+
+    ``behaviour`` comes from :func:`user_behaviour` and is read several times. The estimate is
+    learned one week earlier: from what users had done by then, and whether they paid in the week
+    that followed. Where nobody or everybody paid in that week, or nobody was known before it,
+    each user gets that share, or one half.
     """
-    week = (F.col("action_time") >= _instant(as_of - HORIZON)) & (F.col("action_time") < _instant(as_of))
-    payers = (actions.where(week & F.col("pay_category_ids").isNotNull() & F.col("user_id").isNotNull())
-              .select("user_id").distinct().withColumn("label", F.lit(1.0)))
-    learned = user_features(actions, as_of - HORIZON).join(payers, "user_id", "left").fillna(0.0, ["label"])
-    now = user_features(actions, as_of)
+    vectors = lambda df, name: VectorAssembler(inputCols=FEATURES, outputCol="features").transform(
+        df.where(F.col(name).isNotNull()).select("user_id", f"{name}.*", F.col("paid").cast("double").alias("label")))
+    learned, now = vectors(behaviour, "before"), vectors(behaviour, "now")
     share = learned.agg(F.avg("label").alias("share")).first()["share"]
     if share is None or share in (0.0, 1.0):
         return now.select("user_id", F.lit(0.5 if share is None else share).alias("pay_chance"))
