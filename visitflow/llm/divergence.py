@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from visitflow.llm.tables import read_table, stored
+from visitflow.session import work_dir
 
 LEAST_DOCUMENTS = 3
 TOP_TERMS = 200
@@ -97,7 +98,8 @@ def frequent_terms(counted: DataFrame, least: int = LEAST_DOCUMENTS) -> DataFram
         if alive is not None:
             width = F.lit(FIRST_PREFIX << level - 1)
             rows = rows.withColumn("parent", F.substring("prefix", F.lit(1), width)).join(alive, ["lang", "parent"], "left_semi")
-        sums = (rows.groupBy("lang", "prefix", "whole", "source")
+        # Tasks have counted already: one shuffle brings their counts together for both sums.
+        sums = (rows.repartition("lang", "prefix").groupBy("lang", "prefix", "whole", "source")
                 .agg(F.sum("documents").alias("documents"), F.sum("occurrences").alias("occurrences"))
                 .groupBy("lang", "prefix", "whole")
                 .agg(F.sum("documents").alias("documents"), F.collect_list(F.struct("source", "occurrences")).alias("sources"))
@@ -114,7 +116,9 @@ def frequent_terms(counted: DataFrame, least: int = LEAST_DOCUMENTS) -> DataFram
 
 def _share(count: str, total: str, terms: str) -> str:
     """1 + floor(10^9 (count + 1) / (total + terms)), exact at any size."""
-    return f"1 + cast(1000000000 * cast({count} + 1 AS decimal(20,0)) AS decimal(38,0)) div cast({total} + {terms} AS decimal(20,0))"
+    large = f"cast(1000000000 * cast({count} + 1 AS decimal(20,0)) AS decimal(38,0)) div cast({total} + {terms} AS decimal(20,0))"
+    # Up to nine billion occurrences the product fits a long, which is much faster to divide.
+    return f"1 + if({count} < 9000000000, 1000000000 * ({count} + 1) div ({total} + {terms}), {large})"
 
 
 def _distances(terms: DataFrame) -> DataFrame:
@@ -166,7 +170,10 @@ def source_divergence(docs: DataFrame, least: int = LEAST_DOCUMENTS, top: int =
     Columns other than ``lang``, ``source`` and ``text`` are ignored.
     """
     docs = docs.select(*[F.coalesce(c, F.lit("")).alias(c) for c in ("lang", "source", "text")])
-    counted = stored(count_prefixes(docs), "terms-counted")
+    # In a folder per level: each level reads its own rows only.
+    path = work_dir(docs.sparkSession, "terms-counted")
+    count_prefixes(docs).write.partitionBy("level").parquet(path)
+    counted = docs.sparkSession.read.schema(_COUNTED).parquet(path)
     terms = stored(frequent_terms(counted, least), "terms-kept")
     totals = terms.select("lang", F.explode("sources").alias("s")).groupBy("lang", "s.source").agg(F.sum("s.occurrences").alias("total"))
     sizes = terms.groupBy("lang").agg(F.count(F.lit(1)).alias("terms"))
