@@ -36,6 +36,9 @@ RULES = (
     SecretRule("hex", r"[0-9a-f]{16,}", 0, 16),
 )
 
+# A list of more than this share of all texts grows too long to be sent to them: texts and list meet by a shuffle.
+LISTED_SHARE = 0.01
+
 _LEDGER = "blob string, rule string, version int, spans array<struct<start: bigint, end: bigint>>"
 
 
@@ -71,11 +74,13 @@ def _to_scan(docs: DataFrame, key: str, ledger: str, rules: tuple[SecretRule, ..
     plan = stored(versions.join(first, "blob").select("path", "blob", left.alias("rules")), "secret-plan")
     scan, whole = F.size("rules") > 0, F.size("rules") == len(rules)
     # The shorter list is looked up: texts to scan in a later run, texts to leave out in a first one.
-    # Stored apart, so that a short one is sent to the texts instead of moving them.
-    counts = plan.agg(F.count_if(scan).alias("scan"), F.count_if(~whole).alias("partly")).first()
+    counts = plan.agg(F.count(F.lit(1)).alias("all"), F.count_if(scan).alias("scan"), F.count_if(~whole).alias("partly")).first()
     few = counts["scan"] < counts["partly"]
+    # Stored apart, so that its own size decides whether it is sent to the texts.
     listed = stored(plan.where(scan if few else ~whole), "secret-plan").withColumnsRenamed(
         {"path": "__path", "blob": "__address", "rules": "__rules"})
+    if min(counts["scan"], counts["partly"]) > LISTED_SHARE * counts["all"]:
+        listed = listed.hint("merge")
     joined = docs.join(listed, F.col(key).eqNullSafe(F.col("__path")) & (F.col("__blob") == F.col("__address")), "left")
     return joined.withColumn("__rules", F.coalesce("__rules", none if few else names)).drop("__path", "__address")
 
@@ -122,17 +127,17 @@ def find_secrets(docs: DataFrame, key: str = "doc_id", ledger: str | None = None
                          for r in rules])
     columns = [c for c in columns or docs.columns if c != into]
     scanned = _to_scan(docs, key, ledger, rules).withColumn("__matches", matches)
-    scanned = stored(scanned.select(*columns, "__blob", "__rules", "__matches",
-                                    ((F.size("__matches") > 0) | (F.size("__rules") < len(rules))).alias("__open")), "secret-scan")
+    scanned = stored(scanned.select(*columns, "__blob", "__rules", "__matches"), "secret-scan")
     _record(scanned, ledger, rules)
+    looked_up = (F.size("__matches") > 0) | (F.size("__rules") < len(rules))
     order = F.create_map(*[F.lit(x) for i, r in enumerate(rules) for x in (r.name, i)])
     spans = F.transform("spans", lambda s: F.struct(s["start"].alias("start"), order[F.col("rule")].alias("number"),
                                                     s["end"].alias("end"), F.col("rule").alias("rule")))
     found = stored(_ledger_rows(spark, ledger, rules).where(F.size("spans") > 0).groupBy(F.col("blob").alias("__blob"))
                    .agg(F.array_sort(F.flatten(F.collect_list(spans))).alias("__secrets")), "secret-findings")
     nothing = F.array().cast("array<struct<start: bigint, number: int, end: bigint, rule: string>>")
-    clean = scanned.where("NOT __open").select(*columns, nothing.alias(into))
-    return clean.unionByName(scanned.where("__open").join(found, "__blob", "left")
+    clean = scanned.where(~looked_up).select(*columns, nothing.alias(into))
+    return clean.unionByName(scanned.where(looked_up).join(found, "__blob", "left")
                              .select(*columns, F.coalesce("__secrets", nothing).alias(into)))
 
 
