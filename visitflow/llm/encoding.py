@@ -26,7 +26,7 @@ BYTE_VOCABULARY = "byte_bpe_50k.json"
 # Words kept per worker process; with their ids they take some 50 MB.
 CACHED_WORDS = 1_000_000
 # Texts are encoded together up to so many characters.
-CHUNK_CHARACTERS = 4_000_000
+CHUNK_CHARACTERS = 2_000_000
 
 
 def vocabulary_path(name: str, folder: str | None = None) -> str:
