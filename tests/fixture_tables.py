@@ -1,6 +1,7 @@
 """A tiny hand-made clickstream covering the edge cases of the session analysis.
 
-All rows are made up for the tests.
+The rows are made up for the tests, in the documented layout of the tables; the parameters of one
+task follow a documented example.
 """
 
 from __future__ import annotations
