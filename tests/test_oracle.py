@@ -4,7 +4,7 @@ import pytest
 
 from tests.compare import diff, duck
 from visitflow import jobs
-from visitflow.operators import ads, funnel, ingest, visits
+from visitflow.operators import ads, funnel, ingest, outliers, visits
 from visitflow.operators import reference_sql as whole_log
 from visitflow.plans import tasks as task_plans
 from visitflow.sources import tasks as task_sources
@@ -45,10 +45,12 @@ CASES = [
     (jobs.bucket_shares, whole_log.BUCKET_SHARES_SQL),
     (jobs.daily_session_stats, whole_log.DAILY_SESSION_STATS_SQL),
     (jobs.session_stats_by_city, whole_log.SESSION_STATS_BY_CITY_SQL),
+    (jobs.session_stats_by_segment, whole_log.SESSION_STATS_BY_SEGMENT_SQL),
     (jobs.stratified_session_sample, whole_log.STRATIFIED_SESSION_SAMPLE_SQL),
     (jobs.top_categories, whole_log.TOP_CATEGORIES_SQL),
     (jobs.stream_top_categories, whole_log.TOP_CATEGORIES_SQL),
     (jobs.category_activity_by_day, whole_log.CATEGORY_ACTIVITY_BY_DAY_SQL),
+    (jobs.unusual_category_days, outliers.UNUSUAL_CATEGORY_DAYS_SQL),
     (jobs.category_reach, whole_log.CATEGORY_REACH_SQL),
     (jobs.stream_category_activity, whole_log.WHOLE_LOG_CATEGORY_ACTIVITY_SQL),
     (jobs.user_value_profile, whole_log.USER_VALUE_PROFILE_SQL),

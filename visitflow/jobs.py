@@ -16,8 +16,8 @@ import logging
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from visitflow.operators import (ads, approx, behaviour, categories, forecast, funnel, ingest, keywords, labels, pageflow,
-                                 paths, products, profiles, records, sampling, scans, sessions, visits)
+from visitflow.operators import (ads, approx, behaviour, categories, forecast, funnel, ingest, keywords, labels, outliers,
+                                 pageflow, paths, products, profiles, records, sampling, scans, sessions, visits)
 from visitflow.operators import filters as flt
 from visitflow.operators import stats as st
 from visitflow.operators import topsessions as ts
@@ -406,6 +406,11 @@ def session_stats_by_city(spark, data_dir):
     return st.session_stats_by_city(enrich_sessions(spark, data_dir))
 
 
+def session_stats_by_segment(spark, data_dir):
+    """Session count and bucket shares for every mix of age band, city and sex, with subtotals."""
+    return st.session_stats_by_segment(enrich_sessions(spark, data_dir))
+
+
 def stratified_session_sample(spark, data_dir, n=100, seed=DEFAULT_SEED):
     """A reproducible proportional sample of all sessions by start hour."""
     sample = sampling.stratified_session_sample(session_summary(spark, data_dir), n, seed)
@@ -478,6 +483,12 @@ def category_activity_by_day(spark, data_dir):
     return categories.category_activity_by_day(actions(spark, data_dir))
 
 
+def unusual_category_days(spark, data_dir):
+    """Days on which a category's clicks are far from its usual level."""
+    daily = outliers.category_clicks_by_day(actions(spark, data_dir))
+    return outliers.unusual_category_days(materialize(daily, work_dir(spark, "category-days")))
+
+
 def category_reach(spark, data_dir):
     """Per category: distinct sessions and users that touched it, and clicking sessions."""
     return categories.category_reach(actions(spark, data_dir))

@@ -141,6 +141,15 @@ SESSION_STATS_BY_CITY_SQL = with_ctes(
     ENRICHED + [("c", f"SELECT city, count(*) AS session_count, {BUCKET_COUNTS} FROM e GROUP BY city")],
     f"SELECT city, session_count, {bucket_share_columns()} FROM c")
 
+SESSION_STATS_BY_SEGMENT_SQL = with_ctes(ENRICHED + [
+    ("g", """SELECT * REPLACE (CASE WHEN lower(trim(sex)) IN ('male', 'm') THEN 'male'
+       WHEN lower(trim(sex)) IN ('female', 'f') THEN 'female' END AS sex),
+       CASE WHEN age BETWEEN 1 AND 120 THEN CAST(age // 10 * 10 AS INTEGER) END AS age_band FROM e"""),
+    ("c", f"""SELECT concat_ws(', ', CASE WHEN grouping(age_band) = 0 THEN 'age_band' END,
+       CASE WHEN grouping(city) = 0 THEN 'city' END, CASE WHEN grouping(sex) = 0 THEN 'sex' END) AS grouped_by,
+       age_band, city, sex, count(*) AS session_count, {BUCKET_COUNTS} FROM g GROUP BY CUBE (age_band, city, sex)""")],
+    f"SELECT grouped_by, age_band, city, sex, session_count, {bucket_share_columns()} FROM c WHERE session_count > 0")
+
 
 def quota_ctes(source: str, keys: str = "", n: int = 100) -> list[tuple[str, str]]:
     """Per (keys, day, hour) sample quotas over sessions of relation ``source``."""

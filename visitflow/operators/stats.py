@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from visitflow.functions.buckets import (BUCKET_LABELS, DURATION_BUCKETS, bucket_count_columns,
                                          half_up_share)
 
+SEGMENT_COLUMNS = ["age_band", "city", "sex"]
 STAT_COLUMNS = ["session_count", *BUCKET_LABELS]
 
 
@@ -73,3 +74,23 @@ def daily_session_stats(sessions: DataFrame) -> DataFrame:
 def session_stats_by_city(enriched: DataFrame) -> DataFrame:
     """Bucket statistics per home city exactly as stored (NULL is its own group)."""
     return bucket_stats(enriched, ["city"])
+
+
+def session_stats_by_segment(enriched: DataFrame) -> DataFrame:
+    """Bucket statistics for every mix of age band, home city and sex, with all subtotals.
+
+    ``grouped_by`` lists the attributes that a row tells apart; the others are NULL in it, and
+    it is empty in the grand total. An attribute that is listed and NULL is unknown: an age
+    outside 1 to 120, or a sex not written as male, female, m or f in any case. ``age_band`` is
+    the first age of ten. Cities stay as stored. Sessions are counted once, per full mix; only
+    these few counts are added up to subtotals. Without sessions there are no rows.
+    """
+    sex = F.lower(F.trim("sex"))
+    mixes = _counts(enriched.select(
+        F.when(F.col("age").between(1, 120), F.floor(F.col("age") / 10) * 10).cast("int").alias("age_band"), "city",
+        F.when(sex.isin("male", "m"), "male").when(sex.isin("female", "f"), "female").alias("sex"),
+        "visit_length", "step_length"), SEGMENT_COLUMNS)
+    told_apart = F.concat_ws(", ", *[F.when(F.grouping(c) == 0, c) for c in SEGMENT_COLUMNS])
+    totals = mixes.cube(*SEGMENT_COLUMNS).agg(
+        told_apart.alias("grouped_by"), *[F.sum(f"`{c}`").alias(c) for c in STAT_COLUMNS])
+    return _shares(totals, ["grouped_by", *SEGMENT_COLUMNS])
