@@ -133,11 +133,11 @@ class ByteTagger:
             return result
         windows, counts = byte_windows([texts[i] for i in known])
         sums = np.empty((windows.shape[1], len(self.languages)))
-        for at in range(0, windows.shape[1], 4096):
-            some = np.ascontiguousarray(windows[:, at:at + 4096])
+        for at in range(0, windows.shape[1], 1024):
+            some = np.ascontiguousarray(windows[:, at:at + 1024])
             probabilities = self.position_probabilities(some)
             probabilities *= (some != 0)[:, None]  # padding has no vote
-            sums[at:at + 4096] = probabilities.sum(axis=0).T
+            sums[at:at + 1024] = probabilities.sum(axis=0).T
         totals = np.add.reduceat(sums, np.cumsum([0, *counts[:-1]]), axis=0)
         shares = totals / totals.sum(axis=1, keepdims=True)
         for i, share in zip(known, shares):
