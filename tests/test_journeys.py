@@ -154,3 +154,14 @@ def test_forecast_beats_one_share_for_all_and_reads_nothing_later(spark, sf001):
     chance, paid = np.array(list(made.values())), np.array([u in payers for u in made], float)
     assert ((chance - paid) ** 2).mean() < 0.98 * paid.var() and len(made) > 1000
     assert estimate(actions.where("false")) == []
+
+
+def test_forecast_is_a_formula_without_the_model_in_it(spark):
+    features = lambda n: (float(n), float(n % 3), float(n % 2), float(n))
+    rows = [(n, features(n), features(n + 1), n % 3 == 0) for n in range(60)]
+    kind = "struct<sessions:double,recent_sessions:double,paid_sessions:double,actions:double>"
+    made = forecast.payment_forecast(spark.createDataFrame(rows, f"user_id long, before {kind}, now {kind}, paid boolean"))
+    assert "UDF" not in made._jdf.queryExecution().toString()
+    chance = {r.user_id: r.pay_chance for r in made.collect()}
+    assert len(chance) == 60 and all(0 < c < 1 for c in chance.values())
+    assert min(chance[n] for n in range(60) if n % 3 == 2) > max(chance[n] for n in range(60) if n % 3 == 1)

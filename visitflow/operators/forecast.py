@@ -5,8 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -48,13 +47,16 @@ def payment_forecast(behaviour: DataFrame) -> DataFrame:
     ``behaviour`` comes from :func:`user_behaviour` and is read several times. The estimate is
     learned one week earlier: from what users had done by then, and whether they paid in the week
     that followed. Where nobody or everybody paid in that week, or nobody was known before it,
-    each user gets that share, or one half.
+    each user gets that share, or one half. The result is a plain formula of the learned weights:
+    a fitted model holds on to its training session, which does not always reach the executors.
     """
-    vectors = lambda df, name: VectorAssembler(inputCols=FEATURES, outputCol="features").transform(
-        df.where(F.col(name).isNotNull()).select("user_id", f"{name}.*", F.col("paid").cast("double").alias("label")))
-    learned, now = vectors(behaviour, "before"), vectors(behaviour, "now")
+    learned = behaviour.where(F.col("before").isNotNull()).select(
+        array_to_vector(F.array(*[F.col(f"before.{c}").cast("double") for c in FEATURES])).alias("features"),
+        F.col("paid").cast("double").alias("label"))
+    now = behaviour.where(F.col("now").isNotNull()).select("user_id", "now.*")
     share = learned.agg(F.avg("label").alias("share")).first()["share"]
     if share is None or share in (0.0, 1.0):
         return now.select("user_id", F.lit(0.5 if share is None else share).alias("pay_chance"))
     model = LogisticRegression(regParam=0.001, maxIter=50).fit(learned)
-    return model.transform(now).select("user_id", vector_to_array("probability")[1].alias("pay_chance"))
+    score = sum((F.lit(float(w)) * F.col(c) for w, c in zip(model.coefficients, FEATURES)), F.lit(float(model.intercept)))
+    return now.select("user_id", (1 / (1 + F.exp(-score))).alias("pay_chance"))
