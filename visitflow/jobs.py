@@ -22,10 +22,10 @@ from visitflow.operators import filters as flt
 from visitflow.operators import stats as st
 from visitflow.operators import topsessions as ts
 from visitflow.plans import runs, upsert
-from visitflow.plans.materialize import materialize
+from visitflow.plans.materialize import materialize, materialize_log
 from visitflow.plans.tasks import TaskBatch, task_filtered_actions, task_kept_sessions
 from visitflow.schemas import ACTION_COLUMNS, AD_CLICK_SCHEMA, DETAIL_COLUMNS, RAW_ACTION_SCHEMA
-from visitflow.session import pin_time_zone, work_dir
+from visitflow.session import pin_time_zone, small_tasks, work_dir
 from visitflow.sinks.results import (SESSION_AGGR_STAT, SESSION_DETAIL, SESSION_RANDOM_EXTRACT, TOP10_CATEGORY,
                                      TOP10_SESSION, ParquetTarget, is_folder)
 from visitflow.sources.tables import (ACTION_TABLE, AD_TABLE, REPORT_TASK_TABLE, TASK_TABLE, USER_TABLE, read_ad_clicks,
@@ -639,7 +639,8 @@ def page_conversion_rates(spark, data_dir):
     batch = _batch(spark, data_dir, specs)
     flows = materialize(pageflow.page_flows(queue.where(F.col("task_id").isin([s.task_id for s in specs]))),
                         f"{batch.work}/flows")
-    return pageflow.page_conversion_rates(materialize(batch.page_visits(flows), f"{batch.work}/visits"), flows, batch.work)
+    visits = materialize_log(batch.page_visits(flows), f"{batch.work}/visits")
+    return pageflow.page_conversion_rates(visits, flows, batch.work)
 
 
 def ad_click_counts(spark, data_dir):

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from visitflow.functions.validation import INTEGER_PATTERN
-from visitflow.plans.materialize import materialize
+from visitflow.plans.materialize import materialize_log
 from visitflow.sources.tasks import PARAM_TYPE
 
 
@@ -35,8 +35,8 @@ def page_conversion_rates(visits: DataFrame, flows: DataFrame, work: str) -> Dat
         here = visits.join(page, ["task_id", "page_id"])
         if reached is not None:
             here = here.join(reached, ["task_id", "session_id"]).where("action_time > reached_at")
-        reached = materialize(here.groupBy("task_id", "session_id").agg(F.min("action_time").alias("reached_at")),
-                              f"{work}/reached-{position}")
+        reached = materialize_log(here.groupBy("task_id", "session_id").agg(F.min("action_time").alias("reached_at")),
+                                  f"{work}/reached-{position}")
         some = reached.groupBy("task_id").agg(F.count(F.lit(1)).alias("n")).withColumn("position", F.lit(position))
         counts = some if counts is None else counts.unionByName(some)
     pages = (flows.join(counts, ["task_id", "position"], "left")

@@ -8,7 +8,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from visitflow.session import small_tasks
+
 
 def materialize(df: DataFrame, path: str) -> DataFrame:
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def materialize_log(df: DataFrame, path: str) -> DataFrame:
+    """As :func:`materialize`, for what is computed from the action log: a larger log gets more tasks."""
+    with small_tasks(df.sparkSession):
+        return materialize(df, path)

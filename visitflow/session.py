@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import hashlib
+import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -12,6 +15,12 @@ from pyspark.sql import SparkSession
 # formats them as UTC so day and hour boundaries never shift.
 SESSION_TIME_ZONE = "UTC"
 
+# The log is stored compactly: its rows take many times as much memory once they are sorted.
+TASK_BYTES = {"spark.sql.files.maxPartitionBytes": 32 << 20,
+              "spark.sql.adaptive.advisoryPartitionSizeInBytes": 16 << 20}
+# Small ones are joined, so that only a large log makes use of them all.
+SHUFFLE_PARTITIONS = 1000
+
 _PRIVATE_ROOTS: dict[str, str] = {}
 
 
@@ -40,6 +49,34 @@ def pin_time_zone(spark: SparkSession) -> None:
         spark.conf.set("spark.sql.session.timeZone", SESSION_TIME_ZONE)
 
 
+def _byte_count(setting: str) -> int:
+    number, unit = re.fullmatch(r"(\d+)\s*([kmgtp]?)i?b?", setting.strip().lower()).groups()
+    return int(number) << 10 * " kmgtp".index(unit or " ")
+
+
+@contextmanager
+def small_tasks(spark: SparkSession) -> Iterator[None]:
+    """Queries that run in this block get more tasks for a larger log, not larger ones.
+
+    Each task takes up to ``TASK_BYTES`` of files or shuffled rows, so its memory does not grow
+    with the log. Smaller sizes set for the session stay, and all its settings are put back.
+    """
+    wanted = {key: str(size) for key, size in TASK_BYTES.items() if _byte_count(spark.conf.get(key)) > size}
+    if int(spark.conf.get("spark.sql.shuffle.partitions")) < SHUFFLE_PARTITIONS:
+        wanted["spark.sql.adaptive.coalescePartitions.initialPartitionNum"] = str(SHUFFLE_PARTITIONS)
+    before = {key: spark.conf.get(key, None) for key in wanted}
+    try:
+        for key, value in wanted.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 def shared_root(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and intermediate tables.
 
