@@ -33,7 +33,7 @@ from visitflow.operators.scans import scan_actions_by_date
 from visitflow.operators.sessions import (daily_session_partials, enrich_sessions, session_summary,
                                           sessions_from_partials)
 from visitflow.operators.stats import bucket_stats
-from visitflow.plans.materialize import materialize
+from visitflow.plans.materialize import materialize_log
 from visitflow.schemas import ACTION_COLUMNS, DETAIL_COLUMNS, ENRICHED_SESSION_COLUMNS, USER_ATTRIBUTES
 from visitflow.sources.tasks import TaskSpec
 
@@ -108,7 +108,7 @@ class TaskBatch:
 
     def _once(self, name: str, build) -> DataFrame:
         if name not in self._cache:
-            self._cache[name] = materialize(build(), f"{self.work}/{name}")
+            self._cache[name] = materialize_log(build(), f"{self.work}/{name}")
         return self._cache[name]
 
     def kept_sessions(self) -> DataFrame:
