@@ -119,8 +119,10 @@ def ingest_user_actions(spark: SparkSession, data_dir: str, output: str | None =
     out = output or work_dir(spark, "ingest", key=data_dir)
     obs = Observation("ingest")
     checked = ingest.checked_actions(raw_actions(spark, data_dir))
-    (checked.observe(obs, F.count(F.lit(1)).alias("read"), F.count_if(F.col("outcome") == "valid").alias("valid"))
-     .write.mode("overwrite").partitionBy("outcome", "date").parquet(f"{out}/log"))
+    counted = checked.observe(obs, F.count(F.lit(1)).alias("read"),
+                              F.count_if(F.col("outcome") == "valid").alias("valid"))
+    with small_tasks(spark):  # each task sorts its rows by folder
+        counted.write.mode("overwrite").partitionBy("outcome", "date").parquet(f"{out}/log")
     read, valid = obs.get["read"], obs.get["valid"]
     log.info("ingest: %s rows read, %s valid, %s quarantined", read, valid, read - valid)
     spark.createDataFrame([(read, valid, read - valid)],
