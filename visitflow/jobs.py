@@ -140,8 +140,8 @@ def dedupe_user_actions(spark, data_dir, output: str | None = None):
     """Distinct typed actions, written once; the number of removed copies is logged and stored."""
     out = output or work_dir(spark, "dedupe", key=data_dir)
     seen, kept_rows = Observation("dedupe_input"), Observation("dedupe_output")
-    ingest.dedupe_user_actions(actions(spark, data_dir), seen, kept_rows).write.mode("overwrite").parquet(f"{out}/actions")
-    kept = spark.read.parquet(f"{out}/actions").select(*ACTION_COLUMNS)
+    kept = materialize_log(ingest.dedupe_user_actions(actions(spark, data_dir), seen, kept_rows),
+                           f"{out}/actions").select(*ACTION_COLUMNS)
     removed = seen.get["input_rows"] - kept_rows.get["output_rows"]
     log.info("dedupe: %s repeated copies removed", removed)
     spark.createDataFrame([(removed,)], "removed_copies bigint").write.mode("overwrite").parquet(f"{out}/counts")
