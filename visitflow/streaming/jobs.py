@@ -29,6 +29,7 @@ from visitflow.operators.categories import explode_category_touches, kind_count_
 from visitflow.operators.ingest import outcome_count_columns, quarantined_actions, typed_actions, with_outcome
 from visitflow.operators.sessions import daily_session_partials, sessions_from_partials
 from visitflow.schemas import ACTION_COLUMNS, RAW_ACTION_SCHEMA, SESSION_COLUMNS
+from visitflow.session import small_tasks
 
 
 def read_action_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet",
@@ -51,7 +52,8 @@ def start_ingest(raw_stream: DataFrame, output: str, quarantine: str, checkpoint
                      .option("checkpointLocation", f"{checkpoint}/valid").outputMode("append"), once)
     bad = _trigger(quarantined_actions(raw_stream).writeStream.format("parquet")
                    .option("checkpointLocation", f"{checkpoint}/quarantine").outputMode("append"), once)
-    return [valid.start(output), bad.start(quarantine)]
+    with small_tasks(raw_stream.sparkSession):  # a stream keeps the settings it was started with
+        return [valid.start(output), bad.start(quarantine)]
 
 
 def read_ingested(spark: SparkSession, output: str) -> DataFrame:
