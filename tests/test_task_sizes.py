@@ -1,6 +1,7 @@
 """Larger inputs get more tasks, not larger ones."""
 
 from visitflow import session
+from visitflow.operators.keywords import keyword_corrections
 from visitflow.plans.materialize import materialize_log
 
 
@@ -24,3 +25,11 @@ def test_smaller_sizes_of_the_session_stay(spark):
         assert spark.conf.get(key) == "5m"
     finally:
         spark.conf.unset(key) if before is None else spark.conf.set(key, before)
+
+
+def test_shortened_keywords_are_sorted_once(spark):
+    searches = spark.createDataFrame([("tea",), ("tea",), ("tee",), ("Tea",), ("coffee",)], "search_keyword string")
+    found = keyword_corrections(searches)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert sum("Sort [rest" in line for line in plan.splitlines()) == 1
+    assert {r.keyword: r.suggestion for r in found.collect()} == {"tee": "tea", "Tea": "tea"}

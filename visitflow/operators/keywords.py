@@ -68,14 +68,17 @@ def keyword_corrections(actions: DataFrame) -> DataFrame:
     rests = F.transform(F.sequence(F.lit(0), F.length("spelling")), lambda i: F.struct(
         i.alias("place"), F.get("hashes", 2 * i).alias("rest"), F.get("hashes", 2 * i + 1).alias("check")))
     listed = (spellings.withColumn("hashes", hashed("spelling")).select("spelling", "best", F.explode(rests).alias("e"))
-              .select("spelling", "best", "e.*"))
+              .select("spelling", "best", "e.*").repartition("rest", "check"))  # serves both windows
     same_rest, same_place = Window.partitionBy("rest", "check"), Window.partitionBy("rest", "check", "place")
     is_whole = F.col("place") == 0
-    near = (listed.withColumn("whole", F.min(F.when(is_whole, F.col("best"))).over(same_rest))
+    # The narrower window comes first: its order also serves the wider one. Most shortened spellings
+    # meet nothing more common and are left out; the whole one stands for them.
+    near = (listed.withColumn("replaced", F.min("best").over(same_place))
+            .withColumn("whole", F.min(F.when(is_whole, F.col("best"))).over(same_rest))
             .withColumn("longer", F.min(F.when(~is_whole, F.col("best"))).over(same_rest))
-            .withColumn("replaced", F.min("best").over(same_place))
-            .groupBy("spelling").agg(F.min(F.when(is_whole, F.least("best", "longer")).otherwise(
-                F.least("whole", "replaced"))).alias("best")))
+            .withColumn("found", F.when(is_whole, F.least("best", "longer")).otherwise(F.least("whole", "replaced")))
+            .where(is_whole | (F.col("found") < F.col("best")))
+            .groupBy("spelling").agg(F.min("found").alias("best")))
     return (spelled.join(near, "spelling").where(-F.col("best.minus_count") > F.col("search_count"))
             .select("keyword", "search_count", F.col("best.keyword").alias("suggestion"),
                     (-F.col("best.minus_count")).alias("suggestion_count")))
