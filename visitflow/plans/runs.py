@@ -8,7 +8,7 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from visitflow.plans.materialize import materialize_log
+from visitflow.plans.materialize import materialize_log as materialize
 from visitflow.plans.tasks import TaskBatch
 from visitflow.sinks.results import (RESULT_TABLES, SESSION_AGGR_STAT, SESSION_DETAIL, SESSION_RANDOM_EXTRACT,
                                      TOP10_CATEGORY, TOP10_SESSION, JdbcTarget, ParquetTarget, append_task_rows,
@@ -43,12 +43,12 @@ def write_batch(batch: TaskBatch, target: ParquetTarget | JdbcTarget, tables: li
     """
     tables = tables or RESULT_TABLES
     if isinstance(target, JdbcTarget):
-        results = {t: materialize_log(result_frame(batch, t), f"{batch.work}/result_{t}") for t in tables}
+        results = {t: materialize(result_frame(batch, t), f"{batch.work}/result_{t}") for t in tables}
         for table, rows in results.items():
             append_task_rows(rows, table, target)
         return results
     run = new_run()
-    results = {t: materialize_log(result_frame(batch, t), target.run_path(t, run)) for t in tables}
+    results = {t: materialize(result_frame(batch, t), target.run_path(t, run)) for t in tables}
     record_runs(batch.spark, target, [(s.task_id, t, run, "done", (inputs or {}).get(s.task_id))
                                       for s in batch.specs for t in tables])
     return results
